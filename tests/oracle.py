@@ -36,12 +36,12 @@ def norm(v, digits: int = 9):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(sorted(((k, norm(x, digits)) for k, x in v.items()), key=lambda kv: str(kv[0])))
     return v
 
 
@@ -62,4 +62,4 @@ def assert_same(df, sql, data_dir, digits=9):
     want = rows_of_sql(duck(data_dir), sql, digits)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+    assert not bad, f"{len(bad)} rows differ, first: {str(bad[:2])[:1500]}"
