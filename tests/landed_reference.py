@@ -1,0 +1,170 @@
+"""Plain-Python statements of the landed-response queries, used as a
+brute-force check on small tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import re
+
+MAIN = {"languages": ["matchedUser"], "solved": ["acSubmissionNum"], "profile": ["data", "matchedUser"],
+        "calendar": ["data", "matchedUser"], "skills": ["data", "matchedUser"],
+        "contest": ["data", "userContestRankingHistory"],
+        "progress": ["data", "userProfileUserQuestionProgressV2"],
+        "daily": ["data", "activeDailyCodingChallengeQuestion"], "solution": ["data", "question", "solution"]}
+
+
+def parse(body):
+    if body is None:
+        return "failed", None
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "malformed", None
+    errs = doc.get("errors") if isinstance(doc, dict) else None
+    if isinstance(errs, list) and errs:
+        return "error", doc
+    return "ok", doc
+
+
+def dig(doc, *path):
+    for p in path:
+        if not isinstance(doc, dict):
+            return None
+        doc = doc.get(p)
+    return doc
+
+
+def landing(rows):
+    out = []
+    for rid, fam, key, _, body in rows:
+        st, doc = parse(body)
+        msg = None
+        if st == "error":
+            first = doc["errors"][0]
+            msg = first.get("message") if isinstance(first, dict) else None
+            if msg is not None and not isinstance(msg, str):
+                msg = json.dumps(msg)
+        has = st == "ok" and fam in MAIN and dig(doc, *MAIN[fam]) is not None
+        out.append((rid, fam, key, st, msg, has))
+    return out
+
+
+def _first(arr, label, field="count"):
+    for it in arr or []:
+        if isinstance(it, dict) and it.get("difficulty") == label:
+            return it.get(field)
+    return None
+
+
+def solved(rows):
+    out = []
+    for rid, fam, key, _, body in rows:
+        if fam != "solved":
+            continue
+        st, doc = parse(body)
+        vals = []
+        for arr in ("totalSubmissionNum", "acSubmissionNum"):
+            for lv in ("Easy", "Medium", "Hard"):
+                v = _first(dig(doc, arr), lv) if st == "ok" else None
+                vals.append(v if v is not None else 0)
+        out.append((rid, key, *vals))
+    return out
+
+
+def languages(rows):
+    out = []
+    for rid, fam, key, _, body in rows:
+        if fam != "languages":
+            continue
+        st, doc = parse(body)
+        if st != "ok":
+            continue
+        items = dig(doc, "matchedUser", "languageProblemCount")
+        for i, it in enumerate(items or []):
+            it = it or {}
+            name = it.get("languageName")
+            n = it.get("problemsSolved")
+            out.append((rid, i, key, name if name is not None else "Unknown", n if n is not None else 0))
+    return out
+
+
+def calendar(rows):
+    out = {}
+    for rid, fam, key, _, body in rows:
+        if fam not in ("profile", "calendar"):
+            continue
+        st, doc = parse(body)
+        if st != "ok":
+            continue
+        text = (dig(doc, "data", "matchedUser", "submissionCalendar") if fam == "profile"
+                else dig(doc, "data", "matchedUser", "userCalendar", "submissionCalendar"))
+        if not isinstance(text, str):
+            continue
+        try:
+            cal = json.loads(text)
+        except ValueError:
+            continue
+        if not isinstance(cal, dict):
+            continue
+        for k, n in cal.items():
+            if not re.fullmatch(r"[+-]?[0-9]+", k) or n is None or not isinstance(n, int):
+                continue
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=int(k) // 86400)
+            out[(rid, fam, key, day)] = out.get((rid, fam, key, day), 0) + n
+    return [(*k, v) for k, v in out.items()]
+
+
+def contest_history(rows):
+    out = []
+    for rid, fam, key, _, body in rows:
+        if fam != "contest":
+            continue
+        st, doc = parse(body)
+        if st != "ok":
+            continue
+        for i, e in enumerate(dig(doc, "data", "userContestRankingHistory") or []):
+            e = e or {}
+            c = e.get("contest") or {}
+            out.append((rid, i, key, e.get("attended"), e.get("rating"), e.get("ranking"), e.get("trendDirection"),
+                        e.get("problemsSolved"), e.get("totalProblems"), e.get("finishTimeInSeconds"),
+                        c.get("title"), c.get("startTime")))
+    return out
+
+
+def skills(rows):
+    out = []
+    for rid, fam, key, _, body in rows:
+        if fam != "skills":
+            continue
+        st, doc = parse(body)
+        t = dig(doc, "data", "matchedUser", "tagProblemCounts") if st == "ok" else None
+        if t is None:
+            continue
+        for tier in ("advanced", "intermediate", "fundamental"):
+            for i, it in enumerate(t.get(tier) or []):
+                it = it or {}
+                out.append((rid, tier, i, key, it.get("tagName"), it.get("tagSlug"), it.get("problemsSolved")))
+    return out
+
+
+def progress(rows):
+    out = []
+    names = ("numAcceptedQuestions", "numFailedQuestions", "numUntouchedQuestions", "userSessionBeatsPercentage")
+    for rid, fam, key, _, body in rows:
+        if fam != "progress":
+            continue
+        st, doc = parse(body)
+        p = dig(doc, "data", "userProfileUserQuestionProgressV2") if st == "ok" else None
+        if p is None:
+            continue
+        labels = []
+        for n in names:
+            for it in p.get(n) or []:
+                lab = (it or {}).get("difficulty")
+                if lab is not None and lab not in labels:
+                    labels.append(lab)
+        for lab in labels:
+            out.append((rid, lab, key, _first(p.get(names[0]), lab), _first(p.get(names[1]), lab),
+                        _first(p.get(names[2]), lab), _first(p.get(names[3]), lab, "percentage")))
+    return out
