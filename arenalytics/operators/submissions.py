@@ -81,3 +81,7 @@ LEVEL_SQL = ("CASE upper(difficulty) WHEN 'EASY' THEN 'Easy' WHEN 'MEDIUM' THEN
 JOINED_CTE = UNIQUE_SUBMISSIONS_CTE + f""",
 cat AS (SELECT question_id, title_slug, {LEVEL_SQL} AS level FROM problems),
 j AS (SELECT sd.*, cat.level, cat.question_id FROM sd JOIN cat USING (title_slug))"""
+
+FIRST_LANDED_COPY_SQL = """
+SELECT * FROM submissions
+QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY landed_at) = 1"""
