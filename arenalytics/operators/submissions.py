@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenalytics.functions.time import epoch_day, epoch_seconds, epoch_ts
@@ -12,13 +12,14 @@ LEVELS = ("Easy", "Medium", "Hard")
 
 def unique_submissions(submissions: DataFrame) -> DataFrame:
     """One row per submission_id: its first-landed copy (later copies may have
-    lost a field such as ``lang``). An aggregate keyed by the id, so the
-    shuffle spreads evenly whatever the skew of users or problems, with a
-    map-side partial step; columns unused downstream are pruned from it."""
-    others = [c for c in submissions.columns if c not in ("submission_id", "landed_at")]
-    return submissions.groupBy("submission_id").agg(
-        *[F.min_by(c, "landed_at").alias(c) for c in others],
-        F.min("landed_at").alias("landed_at"))
+    lost a field such as ``lang``; rows equal in id and landing time are
+    copies). A ranking window on the id with a limit of one row, so Spark
+    keeps one row per id before and after the shuffle, the shuffle spreads
+    evenly whatever the skew of users or problems, and columns unused
+    downstream are pruned below it. String values stay out of aggregate
+    buffers, which would force sort-based aggregation."""
+    w = Window.partitionBy("submission_id").orderBy("landed_at")
+    return submissions.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def is_accepted(status: str = "status_display") -> Column:
