@@ -12,8 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenalytics.functions.numbers import int_text
+from arenalytics.functions.text import usable_name
+from arenalytics.operators.reports import _INT, drop_header_users
 from arenalytics.operators.submissions import (
+    JOINED_CTE,
     LEVELS,
+    UNIQUE_SUBMISSIONS_CTE,
     catalog,
     joined_submissions,
     submitted_at,
@@ -342,7 +347,6 @@ def problem_popularity_rank(submissions: DataFrame, problems: DataFrame) -> Data
 
 def top_solvers_by_country(submissions: DataFrame, users: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` users per country by distinct accepted problems."""
-    from arenalytics.functions.text import usable_name
     s = with_time(unique_submissions(submissions)).where("accepted")
     solved = s.groupBy("username").agg(F.count_distinct("title_slug").alias("problems_solved"))
     countries = users.where(usable_name("username")).select("country", "username").distinct()
@@ -355,8 +359,6 @@ def top_solvers_by_country(submissions: DataFrame, users: DataFrame, top: int =
 def stats_drift(solved_stats: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Stored attempted/accepted counts per user and level against the same
     counts recomputed from submissions."""
-    from arenalytics.functions.numbers import int_text
-    from arenalytics.operators.reports import drop_header_users
     stored = drop_header_users(solved_stats).groupBy("username").agg(*[
         F.max(int_text(c, "long")).alias(c)
         for c in ("easy", "medium", "hard", "ac_easy", "ac_medium", "ac_hard")])
@@ -379,8 +381,6 @@ def stats_drift(solved_stats: DataFrame, submissions: DataFrame, problems: DataF
 
 
 # Reference SQL (DuckDB). Each states the result of the query of the same name.
-from arenalytics.operators.reports import _INT
-from arenalytics.operators.submissions import JOINED_CTE, UNIQUE_SUBMISSIONS_CTE
 
 _TAGS_CTE = """tags AS (SELECT title_slug,
     unnest(list_distinct(list_transform(topic_tags, lambda t: t.slug))) AS tag_slug FROM problems)"""

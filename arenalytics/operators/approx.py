@@ -1,7 +1,8 @@
 """Approximate distinct counts and ranks for very large inputs.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``),
-which merges map-side and never shuffles the (group, user) pairs. Groups
+Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``), which
+merges map-side into a compact binary sketch and never shuffles the (group,
+user) pairs. Groups
 whose estimate is small are then counted exactly, so small counts are exact
 while the pair shuffle stays bounded by the number of small groups times the
 exactness threshold.
@@ -12,21 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalytics.operators.reports import drop_header_users
 from arenalytics.functions.text import usable_name
+from arenalytics.operators.activity import question_progress
+from arenalytics.operators.reports import drop_header_users
 
-# Relative standard deviation of the sketch; 1% keeps a 5% bound at five sigma.
-DEFAULT_RSD = 0.01
+# Sketch size: 2^14 buckets, about 0.8% relative standard error, so a 5%
+# bound holds at six standard errors.
+DEFAULT_LG_K = 14
 # Groups estimated below this are counted exactly (true counts under 100 stay exact).
 EXACT_BELOW = 1000
 
 
 def hybrid_distinct(df: DataFrame, group: str, value: str, out: str,
-                    rsd: float = DEFAULT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+                    lg_k: int = DEFAULT_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Distinct ``value`` per ``group``: the sketch estimate, replaced by the
     exact count for groups estimated under ``exact_below``. NULL values are
     not counted; every group present in ``df`` gets a row."""
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    est = df.groupBy(group).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)).alias("_est"))
     small = est.where(F.col("_est") < exact_below).select(group)
     # Small groups are at most as many as groups; the planner broadcasts them when small.
     exact = (df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
@@ -36,18 +40,18 @@ def hybrid_distinct(df: DataFrame, group: str, value: str, out: str,
     return res
 
 
-def approx_popular_languages(language_stats: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_popular_languages(language_stats: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users per language (groups as the exact report)."""
     rows = drop_header_users(language_stats).select(
         "languagename", F.when(usable_name("username"), F.col("username")).alias("username"))
-    return hybrid_distinct(rows, "languagename", "username", "user_count", rsd)
+    return hybrid_distinct(rows, "languagename", "username", "user_count", lg_k)
 
 
-def approx_distinct_solvers(submissions: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_solvers(submissions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users with an accepted submission per problem. The
     count is of users, so repeated rows of a submission need no dedupe."""
     acc = submissions.where(F.col("status_display") == "Accepted").select("title_slug", "username")
-    return hybrid_distinct(acc, "title_slug", "username", "solvers", rsd)
+    return hybrid_distinct(acc, "title_slug", "username", "solvers", lg_k)
 
 
 def approx_percent_beaten(submissions: DataFrame, problems: DataFrame) -> DataFrame:
@@ -55,6 +59,5 @@ def approx_percent_beaten(submissions: DataFrame, problems: DataFrame) -> DataFr
     fewer. The share comes from the histogram of accepted counts per level,
     which is bounded by the catalog size, so it is exact at any scale and no
     per-user sort or sketch is needed."""
-    from arenalytics.operators.activity import question_progress
     return question_progress(submissions, problems).select("username", "difficulty", "accepted",
                                                            "beats_percentage")

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arenalytics.operators.submissions import level_label
+from arenalytics.operators.submissions import LEVEL_SQL, level_label
+from arenalytics.session import checkpoint_root
 
 SIMILAR_SCHEMA = "array<struct<title:string,titleSlug:string,difficulty:string>>"
 PROBLEM_COLUMNS = ("question_id", "frontend_id", "title", "title_slug", "difficulty", "is_paid_only")
@@ -95,12 +96,13 @@ def similar_problem_groups(spark: SparkSession, problems: DataFrame, max_rounds:
     """Connected families of problems through similar-question links: each
     problem gets the smallest question_id of its family and the family size.
 
-    Minimum-label propagation: every round each problem takes the smallest
-    label among itself and its neighbours, until no label changes. Each round
-    is a join and an aggregate; the labels are checkpointed to the shared
-    checkpoint folder so lineage stays short.
+    Minimum-label propagation with pointer jumping: every round each problem
+    takes the smallest label among itself and its neighbours, then the label
+    of its label, until no label changes. Labels are always members of the
+    problem's own family and never grow, so the fixed point is the family's
+    smallest id. Each round is two joins and an aggregate; labels are
+    checkpointed to the shared checkpoint folder so lineage stays short.
     """
-    from arenalytics.session import checkpoint_root
     checkpoint_root(spark)
     edges = similar_links(problems).checkpoint()
     labels = problems.select(F.col("question_id").alias("node"),
@@ -109,12 +111,14 @@ def similar_problem_groups(spark: SparkSession, problems: DataFrame, max_rounds:
         offered = (edges.join(labels, edges["src"] == labels["node"])
                    .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        hooked = labels.join(best, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label"))
+        jumps = hooked.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
+        new = (hooked.join(jumps, hooked["label"] == jumps["via"], "left")
+               .select("node", "old", F.least("label", F.coalesce("via_label", "label")).alias("label"))
                .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             break
     else:
@@ -123,9 +127,6 @@ def similar_problem_groups(spark: SparkSession, problems: DataFrame, max_rounds:
     return labels.join(sizes, "label").select(F.col("node").alias("question_id"),
                                               F.col("label").alias("group_id"), "group_size")
 
-
-from arenalytics.operators.submissions import LEVEL_SQL
-
 CATALOG_COUNTS_SQL = f"""
 SELECT {LEVEL_SQL} AS difficulty, count(*) AS count FROM problems GROUP BY 1
 UNION ALL SELECT 'All', count(*) FROM problems"""
