@@ -356,6 +356,28 @@ def top_solvers_by_country(submissions: DataFrame, users: DataFrame, top: int =
     return ranked.select("country", F.col("country_rank").cast("int"), "username", "problems_solved")
 
 
+def country_activity_summary(submissions: DataFrame, users: DataFrame) -> DataFrame:
+    """Per country of the user list: users with submissions, submissions,
+    accepted submissions, acceptance rate and the mean number of distinct
+    problems solved per active user, recomputed from events rather than
+    from the stored stats. A user listed in several countries counts in each.
+
+    Events are reduced to one row per user first, so the join and the
+    country grouping work on users, not on submissions.
+    """
+    s = with_time(unique_submissions(submissions))
+    per_user = s.groupBy("username").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("a"),
+        F.count_distinct(F.when(F.col("accepted"), F.col("title_slug"))).alias("solved"))
+    countries = users.where(usable_name("username")).select("country", "username").distinct()
+    out = per_user.join(countries, "username").groupBy("country").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("n").alias("submissions"),
+        F.sum("a").alias("accepted_submissions"), F.avg("solved").alias("avg_problems_solved"))
+    return out.select("country", "active_users", "submissions", "accepted_submissions",
+                      (F.col("accepted_submissions") * F.lit(100.0) / F.col("submissions")).alias("acceptance_rate"),
+                      "avg_problems_solved")
+
+
 def stats_drift(solved_stats: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Stored attempted/accepted counts per user and level against the same
     counts recomputed from submissions."""
@@ -535,3 +557,12 @@ SELECT stl.username, stl.difficulty, stl.sa AS stored_attempted, coalesce(comp.c
        coalesce(stl.sa = coalesce(comp.ca, 0) AND stl.sc = coalesce(comp.cc, 0), false) AS matches
 FROM stl JOIN users USING (username)
 LEFT JOIN comp ON comp.username = stl.username AND comp.level = stl.difficulty"""
+
+COUNTRY_ACTIVITY_SUMMARY_SQL = f"""WITH {UNIQUE_SUBMISSIONS_CTE},
+pu AS (SELECT username, count(*) AS n, count(*) FILTER (WHERE accepted) AS a,
+              count(DISTINCT CASE WHEN accepted THEN title_slug END) AS solved FROM s GROUP BY 1),
+uc AS (SELECT DISTINCT country, username FROM ranked_users
+       WHERE username IS NOT NULL AND username NOT IN ('', 'N/A', 'NA', 'None', 'null'))
+SELECT uc.country, count(*) AS active_users, sum(n) AS submissions, sum(a) AS accepted_submissions,
+       100.0 * sum(a) / sum(n) AS acceptance_rate, avg(solved) AS avg_problems_solved
+FROM pu JOIN uc USING (username) GROUP BY uc.country"""

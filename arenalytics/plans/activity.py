@@ -84,3 +84,7 @@ def top_solvers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.stats_drift(_t(spark, data_dir, "solved_stats"), _t(spark, data_dir, "submissions"),
                          _t(spark, data_dir, "problems"))
+
+
+def country_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.country_activity_summary(_t(spark, data_dir, "submissions"), _t(spark, data_dir, "ranked_users"))

@@ -23,6 +23,7 @@ CASES = [
     ("problem_popularity_rank", A.PROBLEM_POPULARITY_RANK_SQL),
     ("top_solvers_by_country", A.TOP_SOLVERS_BY_COUNTRY_SQL),
     ("stats_drift", A.STATS_DRIFT_SQL),
+    ("country_activity_summary", A.COUNTRY_ACTIVITY_SUMMARY_SQL),
 ]
 
 
