@@ -63,9 +63,10 @@ def duplicate_user_report(users: DataFrame) -> DataFrame:
     return out.where(F.col("rows") > 1)
 
 
-def merge_batches(*batches: DataFrame) -> DataFrame:
+def merge_batches(*batches: DataFrame, drop_repeated_headers: bool = True) -> DataFrame:
     """Concatenate the language stats of several runs, keep repeats, drop rows
-    equal to the CSV header and read the count as an integer."""
+    equal to the CSV header (unless told not to) and read the count as an
+    integer."""
     if not batches:
         raise ValueError("give at least one batch")
     merged = batches[0]
@@ -73,7 +74,9 @@ def merge_batches(*batches: DataFrame) -> DataFrame:
         merged = merged.unionByName(b)
     header = ((F.col("username") == "username") & (F.col("languagename") == "languageName")
               & (F.col("problemssolved") == "problemsSolved"))
-    return merged.where(~F.coalesce(header, F.lit(False))).select(
+    if drop_repeated_headers:
+        merged = merged.where(~F.coalesce(header, F.lit(False)))
+    return merged.select(
         "username", "languagename", int_text("problemssolved").alias("problemssolved"))
 
 
