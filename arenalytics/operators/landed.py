@@ -163,9 +163,13 @@ def calendar_days(texts: DataFrame) -> DataFrame:
             .select("response_id", "family", F.col("req_key").alias("username"), "day", "submissions"))
 
 
-def submission_calendar(responses: DataFrame) -> DataFrame:
-    """Calendar text of usable profile and calendar responses, by UTC day."""
-    return calendar_days(_calendar_texts(responses))
+def submission_calendar(responses: DataFrame, parse: bool = True) -> DataFrame:
+    """Calendar text of usable profile and calendar responses, by UTC day;
+    with ``parse=False`` the calendar text itself, one row per response."""
+    texts = _calendar_texts(responses)
+    if not parse:
+        return texts.select("response_id", "family", F.col("req_key").alias("username"), "calendar")
+    return calendar_days(texts)
 
 
 def full_profiles(responses: DataFrame) -> DataFrame:
@@ -194,13 +198,15 @@ def _iso_date(c: Column) -> Column:
 
 
 def daily_problems(responses: DataFrame, date: str | None = None,
-                   base_url: str = "https://site.example") -> DataFrame:
+                   base_url: str = "https://site.example", raw: bool = False) -> DataFrame:
     """One row per usable daily-challenge response: date, question link and
-    the problem's fields."""
+    the problem's fields; with ``raw=True`` the payload as landed."""
     rows = usable(responses, "daily").where(F.col("doc.data.activeDailyCodingChallengeQuestion").isNotNull())
     d = "doc.data.activeDailyCodingChallengeQuestion."
     if date is not None:
         rows = rows.where(F.col(d + "date") == date)
+    if raw:
+        return rows.select("response_id", F.col("doc.data").alias("data"))
     q = d + "question."
     return rows.select(
         "response_id", _iso_date(F.col(d + "date")).alias("date"),

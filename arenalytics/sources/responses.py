@@ -140,3 +140,15 @@ def latest_per_key(df: DataFrame, keys=("family", "req_key")) -> DataFrame:
     cols = [c for c in df.columns if c not in keys]
     order = F.struct("fetched_at", "response_id")
     return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in cols])
+
+
+def read_payloads(spark, path: str, family: str, fmt: str = "parquet"):
+    """Read landed responses of one family from ``path`` and split them into
+    usable rows (typed payload in ``doc``) and the rest (failed, malformed or
+    error rows with their status and first error message)."""
+    rows = classify(spark.read.format(fmt).load(path).where(F.col("family") == family))
+    rows = rows.withColumn("doc", F.from_json("body", SCHEMAS[family]))
+    data = rows.where(F.col("status") == "ok").drop("error_message")
+    errors = rows.where(F.col("status") != "ok").select("response_id", "family", "req_key", "fetched_at",
+                                                        "status", "error_message")
+    return data, errors

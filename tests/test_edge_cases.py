@@ -175,3 +175,28 @@ def test_result_does_not_depend_on_partitions(spark, data_root):
     many = sorted(tuple(r) for r in A.question_progress(subs.repartition(7), probs).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == many
+
+
+def test_read_payloads_splits_errors(spark, scratch):
+    from arenalytics.sources.responses import read_payloads
+    df = _resp(spark, [("languages", "a", json.dumps({"matchedUser": {"languageProblemCount": []}})),
+                       ("languages", "b", json.dumps({"errors": [{"message": "rate limited"}]})),
+                       ("languages", "c", None), ("solved", "d", "{}")])
+    df.write.parquet(f"{scratch}/landed")
+    data, errors = read_payloads(spark, f"{scratch}/landed", "languages")
+    assert [r.req_key for r in data.collect()] == ["a"]
+    got = sorted((r.req_key, r.status, r.error_message) for r in errors.collect())
+    assert got == [("b", "error", "rate limited"), ("c", "failed", None)]
+
+
+def test_append_stats_csv_has_no_header_rows(spark, scratch):
+    from arenalytics.sources.csv import append_stats
+    lang = spark.createDataFrame([("u", "Go", 3, "extra")], "username string, languagename string, "
+                                 "problemssolved int, other string")
+    solved = spark.createDataFrame([("u", 1, 2, 3, 1, 1, 1)], "username string, easy int, medium int, hard int, "
+                                   "ac_easy int, ac_medium int, ac_hard int")
+    for _ in range(2):
+        append_stats(lang, solved, f"{scratch}/lang", f"{scratch}/solved", fmt="csv")
+    back = spark.read.option("header", True).csv(f"{scratch}/lang")
+    assert back.columns == ["username", "languagename", "problemssolved"]
+    assert back.where("username = 'username'").count() == 0 and back.count() == 2
