@@ -246,24 +246,31 @@ def first_accept_effort(submissions: DataFrame) -> DataFrame:
     """Per user and solved problem: failed tries before the first accept and
     seconds from the first try to it.
 
-    Two aggregations and an equi-join instead of a window per (user, problem),
-    so a hot user on a hot problem is handled by partial aggregation and AQE's
-    skew-join split rather than by one oversized sort.
+    No event is joined back and no window spans a whole (user, problem)
+    history: tries before a day's first accept are counted inside (user,
+    problem, day) windows, then a window over the pair's active days (one row
+    per day) adds the tries of the days before the first accepted day.
     """
+    key = F.struct("sec", "submission_id")
     s = (with_time(unique_submissions(submissions)).where(F.col("sec").isNotNull())
-         .select("username", "title_slug", "submission_id", "sec", "accepted"))
-    firsts = (s.groupBy("username", "title_slug")
-              .agg(F.min(F.when(F.col("accepted"), F.struct("sec", "submission_id"))).alias("fa"),
-                   F.min("sec").alias("first_sec"))
-              .where(F.col("fa").isNotNull()))
-    before = (s.join(firsts.select("username", "title_slug", "fa"), ["username", "title_slug"])
-              .where(F.struct("sec", "submission_id") < F.col("fa"))
-              .groupBy("username", "title_slug").agg(F.count(F.lit(1)).alias("attempts_before")))
-    out = firsts.join(before, ["username", "title_slug"], "left")
-    return out.select("username", "title_slug",
-                      F.timestamp_seconds(F.col("fa.sec")).alias("first_accepted_at"),
-                      F.coalesce("attempts_before", F.lit(0)).cast("long").alias("attempts_before"),
-                      (F.col("fa.sec") - F.col("first_sec")).cast("long").alias("seconds_to_accept"))
+         .select("username", "title_slug", "submission_id", "sec", "day", "accepted"))
+    w_day = Window.partitionBy("username", "title_slug", "day")
+    s = s.withColumn("day_first_acc", F.min(F.when(F.col("accepted"), key)).over(w_day))
+    daily = s.groupBy("username", "title_slug", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.min("day_first_acc").alias("fa"),
+        F.count_if(F.col("day_first_acc").isNotNull() & (key < F.col("day_first_acc"))).alias("before_in_day"),
+        F.min("sec").alias("day_first_sec"))
+    pair = Window.partitionBy("username", "title_slug")
+    daily = (daily
+             .withColumn("n_before", F.coalesce(F.sum("n").over(
+                 pair.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("first_sec", F.min("day_first_sec").over(pair)))
+    firsts = (daily.where(F.col("fa").isNotNull()).groupBy("username", "title_slug")
+              .agg(F.min(F.struct("day", "fa", "n_before", "before_in_day", "first_sec")).alias("r")))
+    return firsts.select("username", "title_slug",
+                         F.timestamp_seconds(F.col("r.fa.sec")).alias("first_accepted_at"),
+                         (F.col("r.n_before") + F.col("r.before_in_day")).cast("long").alias("attempts_before"),
+                         (F.col("r.fa.sec") - F.col("r.first_sec")).cast("long").alias("seconds_to_accept"))
 
 
 def user_activity_summary(submissions: DataFrame) -> DataFrame:
