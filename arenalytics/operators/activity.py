@@ -409,7 +409,7 @@ def stats_drift(solved_stats: DataFrame, submissions: DataFrame, problems: DataF
         & (F.col("stored_accepted") == F.col("computed_accepted")), F.lit(False)))
 
 
-# Reference SQL (DuckDB). Each states the result of the query of the same name.
+# Expected-result SQL (DuckDB). Each states the result of the query of the same name.
 
 _TAGS_CTE = """tags AS (SELECT title_slug,
     unnest(list_distinct(list_transform(topic_tags, lambda t: t.slug))) AS tag_slug FROM problems)"""

@@ -60,7 +60,7 @@ def submitted_at() -> Column:
     return epoch_ts(F.col("sec")).alias("submitted_at")
 
 
-# Reference SQL building blocks (DuckDB).
+# Expected-result SQL building blocks (DuckDB).
 UNIQUE_SUBMISSIONS_CTE = """
 s AS (
   SELECT *,

@@ -109,7 +109,7 @@ def enrich_slice(spark: SparkSession, users: DataFrame, solved_flat: DataFrame,
     return solved, languages
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 USER_LOOKUP_SOLVED_SQL = "SELECT username, easy, ac_easy FROM solved_stats"
 
 DUPLICATE_USER_REPORT_SQL = """

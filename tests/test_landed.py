@@ -1,7 +1,7 @@
 import pytest
 
 from arenalytics.plans import landed as P
-from tests import landed_reference as ref
+from tests import landed_expected as ref
 from tests.oracle import duck, norm, rows_of_spark, _key
 
 

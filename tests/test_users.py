@@ -4,7 +4,7 @@ import pytest
 
 from arenalytics.operators import users as U
 from arenalytics.plans import users as P
-from tests import landed_reference as ref
+from tests import landed_expected as ref
 from tests.oracle import assert_same, duck
 
 SQL_CASES = [
