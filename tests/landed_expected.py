@@ -168,3 +168,126 @@ def progress(rows):
             out.append((rid, lab, key, _first(p.get(names[0]), lab), _first(p.get(names[1]), lab),
                         _first(p.get(names[2]), lab), _first(p.get(names[3]), lab, "percentage")))
     return out
+
+
+def health(rows):
+    fams = {}
+    for rid, fam, key, _, body in rows:
+        st, doc = parse(body)
+        f = fams.setdefault(fam, {"n": 0, "keys": {}, "ok": 0, "error": 0, "failed": 0, "malformed": 0, "msgs": {}})
+        f["n"] += 1
+        f[st] += 1
+        f["keys"][key] = f["keys"].get(key, 0) + 1
+        if st == "error":
+            first = doc["errors"][0]
+            msg = first.get("message") if isinstance(first, dict) else None
+            if msg is not None:
+                f["msgs"][msg] = f["msgs"].get(msg, 0) + 1
+    out = []
+    for fam, f in fams.items():
+        top = min(f["msgs"].items(), key=lambda kv: (-kv[1], kv[0].encode()))[0] if f["msgs"] else None
+        out.append((fam, f["n"], len(f["keys"]), f["ok"], f["error"], f["failed"], f["malformed"],
+                    sum(1 for v in f["keys"].values() if v > 1), top))
+    return out
+
+
+def _calendar_of(text):
+    if not isinstance(text, str):
+        return None
+    try:
+        cal = json.loads(text)
+    except ValueError:
+        return None
+    return cal if isinstance(cal, dict) else None
+
+
+def _days(cal):
+    out = {}
+    for k, n in cal.items():
+        if re.fullmatch(r"[+-]?[0-9]+", k) and isinstance(n, int) and not isinstance(n, bool):
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=int(k) // 86400)
+            out[day] = out.get(day, 0) + n
+    return out
+
+
+def unique_submissions(subs):
+    """subs: (submission_id, username, title_slug, status_display, submitted_epoch, landed_at)."""
+    first = {}
+    for r in subs:
+        if r[0] not in first or r[5] < first[r[0]][5]:
+            first[r[0]] = r
+    return list(first.values())
+
+
+def _day_of(epoch):
+    if epoch is None or not re.fullmatch(r"[+-]?[0-9]+", epoch):
+        return None
+    return dt.date(1970, 1, 1) + dt.timedelta(days=int(epoch) // 86400)
+
+
+def calendar_consistency(rows, subs):
+    latest = {}
+    for rid, fam, key, fetched, body in rows:
+        if fam != "profile":
+            continue
+        st, doc = parse(body)
+        cal = _calendar_of(dig(doc, "data", "matchedUser", "submissionCalendar")) if st == "ok" else None
+        if cal is None:
+            continue
+        if key not in latest or (fetched, rid) > latest[key][0]:
+            latest[key] = ((fetched, rid), cal)
+    daily = {}
+    for r in unique_submissions(subs):
+        d = _day_of(r[4])
+        if d is not None:
+            daily[(r[1], d)] = daily.get((r[1], d), 0) + 1
+    out = []
+    for key, (_, cal) in latest.items():
+        days = _days(cal)
+        if not days:
+            continue
+        lo, hi = min(days), max(days)
+        comp = {d: n for (u, d), n in daily.items() if u == key and lo <= d <= hi}
+        for d in set(days) | set(comp):
+            a, b = days.get(d, 0), comp.get(d, 0)
+            out.append((key, d, a, b, a == b))
+    return out
+
+
+def daily_solvers(rows, subs):
+    latest = {}
+    for rid, fam, key, fetched, body in rows:
+        if fam != "daily":
+            continue
+        st, doc = parse(body)
+        d = dig(doc, "data", "activeDailyCodingChallengeQuestion") if st == "ok" else None
+        if d is None:
+            continue
+        try:
+            date = dt.date.fromisoformat(d.get("date"))
+        except (TypeError, ValueError):
+            continue
+        if date not in latest or (fetched, rid) > latest[date][0]:
+            latest[date] = ((fetched, rid), dig(d, "question", "titleSlug"))
+    acc = [r for r in unique_submissions(subs) if r[3] == "Accepted"]
+    out = []
+    for date, (_, slug) in latest.items():
+        hits = [r for r in acc if r[2] == slug and _day_of(r[4]) == date]
+        out.append((date, slug, len({r[1] for r in hits}), len(hits)))
+    return out
+
+
+def year_calendars(rows):
+    out = []
+    for rid, fam, key, _, body in rows:
+        if fam != "calendar":
+            continue
+        st, doc = parse(body)
+        c = dig(doc, "data", "matchedUser", "userCalendar") if st == "ok" else None
+        if c is None:
+            continue
+        badges = c.get("dccBadges")
+        cal = _calendar_of(c.get("submissionCalendar"))
+        out.append((rid, key, c.get("activeYears"), c.get("streak"), c.get("totalActiveDays"),
+                    len(badges) if isinstance(badges, list) else None, len(cal) if cal is not None else None))
+    return out

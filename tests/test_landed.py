@@ -43,3 +43,18 @@ def test_landed_brute_force(spark, data_root, name, fn, which):
 def test_landed_runs(spark, data_root, name):
     df = getattr(P, name)(spark, f"{data_root}/odd")
     assert df.count() >= 0
+
+
+def _subs(data_dir):
+    return duck(data_dir).execute("SELECT submission_id, username, title_slug, status_display, submitted_epoch, "
+                                  "landed_at FROM submissions").fetchall()
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_health_and_calendars_brute_force(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    rows = _rows(data_dir)
+    _same(P.response_health_summary(spark, data_dir), ref.health(rows))
+    _same(P.landed_year_calendar(spark, data_dir), ref.year_calendars(rows))
+    _same(P.calendar_consistency(spark, data_dir), ref.calendar_consistency(rows, _subs(data_dir)))
+    _same(P.daily_question_solvers(spark, data_dir), ref.daily_solvers(rows, _subs(data_dir)))
