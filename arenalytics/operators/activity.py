@@ -385,6 +385,20 @@ def country_activity_summary(submissions: DataFrame, users: DataFrame) -> DataFr
                       "avg_problems_solved")
 
 
+def hourly_activity_profile(submissions: DataFrame) -> DataFrame:
+    """Submissions, distinct users, accepts and acceptance rate per ISO
+    weekday (1 = Monday) and UTC hour of day, over all time. 168 groups at
+    most; the distinct-user count shuffles on (slot, user) first, so the
+    busiest hour is not one task."""
+    s = with_time(unique_submissions(submissions)).where(F.col("sec").isNotNull())
+    weekday = (F.dayofweek("day") + F.lit(5)) % 7 + 1
+    hour = F.floor(F.pmod(F.col("sec"), F.lit(86400)) / 3600).cast("int")
+    out = s.groupBy(weekday.cast("int").alias("weekday"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("submissions"), F.count_distinct("username").alias("users"),
+        F.count_if("accepted").alias("accepted_submissions"))
+    return out.withColumn("acceptance_rate", F.col("accepted_submissions") * F.lit(100.0) / F.col("submissions"))
+
+
 def stats_drift(solved_stats: DataFrame, submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Stored attempted/accepted counts per user and level against the same
     counts recomputed from submissions."""
@@ -573,3 +587,10 @@ uc AS (SELECT DISTINCT country, username FROM ranked_users
 SELECT uc.country, count(*) AS active_users, sum(n) AS submissions, sum(a) AS accepted_submissions,
        100.0 * sum(a) / sum(n) AS acceptance_rate, avg(solved) AS avg_problems_solved
 FROM pu JOIN uc USING (username) GROUP BY uc.country"""
+
+HOURLY_ACTIVITY_PROFILE_SQL = f"""WITH {UNIQUE_SUBMISSIONS_CTE}
+SELECT CAST(isodow(day) AS INTEGER) AS weekday, CAST((((sec % 86400) + 86400) % 86400) // 3600 AS INTEGER) AS hour,
+       count(*) AS submissions, count(DISTINCT username) AS users,
+       count(*) FILTER (WHERE accepted) AS accepted_submissions,
+       100.0 * count(*) FILTER (WHERE accepted) / count(*) AS acceptance_rate
+FROM sd WHERE sec IS NOT NULL GROUP BY 1, 2"""

@@ -88,3 +88,7 @@ def stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.country_activity_summary(_t(spark, data_dir, "submissions"), _t(spark, data_dir, "ranked_users"))
+
+
+def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.hourly_activity_profile(_t(spark, data_dir, "submissions"))

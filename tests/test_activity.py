@@ -24,6 +24,7 @@ CASES = [
     ("top_solvers_by_country", A.TOP_SOLVERS_BY_COUNTRY_SQL),
     ("stats_drift", A.STATS_DRIFT_SQL),
     ("country_activity_summary", A.COUNTRY_ACTIVITY_SUMMARY_SQL),
+    ("hourly_activity_profile", A.HOURLY_ACTIVITY_PROFILE_SQL),
 ]
 
 
