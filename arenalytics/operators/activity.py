@@ -215,9 +215,12 @@ def parse_year(year) -> int:
     raise ValueError(f"year must be a whole number, got {year!r}")
 
 
-def year_calendar(submissions: DataFrame, year) -> DataFrame:
+def year_calendar(submissions: DataFrame, year, badges: DataFrame | None = None) -> DataFrame:
     """Per user: years with activity (all time), and for ``year`` the active
-    days and the longest run of consecutive active days inside the year."""
+    days and the longest run of consecutive active days inside the year.
+
+    ``badges`` (username, badge, awarded_on date), when given, adds the
+    user's badges awarded in the year, oldest first, as ``badges``."""
     year = parse_year(year)
     days = _active_days(submissions)
     years = days.groupBy("username").agg(
@@ -226,9 +229,17 @@ def year_calendar(submissions: DataFrame, year) -> DataFrame:
     stats = (_runs(in_year).groupBy("username")
              .agg(F.sum("length").alias("total_active_days"), F.max("length").alias("streak")))
     out = years.join(stats, "username", "left")
-    return out.select("username", "active_years",
-                      F.coalesce("total_active_days", F.lit(0)).cast("int").alias("total_active_days"),
-                      F.coalesce("streak", F.lit(0)).cast("int").alias("streak"))
+    out = out.select("username", "active_years",
+                     F.coalesce("total_active_days", F.lit(0)).cast("int").alias("total_active_days"),
+                     F.coalesce("streak", F.lit(0)).cast("int").alias("streak"))
+    if badges is None:
+        return out
+    # A user holds a handful of badges a year, so the per-user list is small.
+    held = (badges.where(F.year("awarded_on") == year).groupBy("username")
+            .agg(F.sort_array(F.collect_list(F.struct("awarded_on", "badge"))).alias("b")))
+    return (out.join(held, "username", "left")
+            .withColumn("badges", F.coalesce(F.transform("b", lambda x: x["badge"]), F.array().cast("array<string>")))
+            .drop("b"))
 
 
 def activity_streaks(submissions: DataFrame) -> DataFrame:

@@ -172,19 +172,28 @@ def submission_calendar(responses: DataFrame, parse: bool = True) -> DataFrame:
     return calendar_days(texts)
 
 
-def full_profiles(responses: DataFrame) -> DataFrame:
+def full_profiles(responses: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Accepted counts beside catalog totals per level (by position),
     ranking, points, reputation, parsed calendar, recent submissions and
-    the raw stats of each usable profile response."""
+    the raw stats of each usable profile response.
+
+    The totals come from the payload's ``allQuestionsCount``; when
+    ``totals`` (difficulty, count, as from ``catalog_counts``) is given they
+    come from it instead, each as a scalar subquery over its one row."""
     p = _profiles(responses)
     a = F.col("m.submitStats.acSubmissionNum")
     q = F.col("doc.data.allQuestionsCount")
+    if totals is None:
+        tot = [F.get(q, i)["count"] for i in range(4)]
+    else:
+        tot = [totals.where(F.col("difficulty") == lv).select(F.max("count").cast("int")).scalar()
+               for lv in ("All", "Easy", "Medium", "Hard")]
     return p.select(
         "response_id", F.col("req_key").alias("username"),
-        F.get(a, 0)["count"].alias("totalSolved"), F.get(q, 0)["count"].alias("totalQuestions"),
-        F.get(a, 1)["count"].alias("easySolved"), F.get(q, 1)["count"].alias("totalEasy"),
-        F.get(a, 2)["count"].alias("mediumSolved"), F.get(q, 2)["count"].alias("totalMedium"),
-        F.get(a, 3)["count"].alias("hardSolved"), F.get(q, 3)["count"].alias("totalHard"),
+        F.get(a, 0)["count"].alias("totalSolved"), tot[0].alias("totalQuestions"),
+        F.get(a, 1)["count"].alias("easySolved"), tot[1].alias("totalEasy"),
+        F.get(a, 2)["count"].alias("mediumSolved"), tot[2].alias("totalMedium"),
+        F.get(a, 3)["count"].alias("hardSolved"), tot[3].alias("totalHard"),
         F.col("m.profile.ranking").alias("ranking"), F.col("m.contributions.points").alias("contributionPoint"),
         F.col("m.profile.reputation").alias("reputation"),
         F.from_json("m.submissionCalendar", "map<string,int>").alias("submissionCalendar"),

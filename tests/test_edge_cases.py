@@ -200,3 +200,21 @@ def test_append_stats_csv_has_no_header_rows(spark, scratch):
     back = spark.read.option("header", True).csv(f"{scratch}/lang")
     assert back.columns == ["username", "languagename", "problemssolved"]
     assert back.where("username = 'username'").count() == 0 and back.count() == 2
+
+
+def test_year_calendar_with_badges(spark):
+    base = 1735689600
+    s = _subs(spark, [("u", "p", "Accepted", base), ("v", "p", "Accepted", base)])
+    badges = spark.createDataFrame([("u", "Daily Badge 2", dt.date(2025, 3, 1)), ("u", "Daily Badge 1", dt.date(2025, 2, 1)),
+                                    ("u", "Old", dt.date(2024, 1, 1))], "username string, badge string, awarded_on date")
+    got = {r.username: r.badges for r in A.year_calendar(s, 2025, badges).collect()}
+    assert got == {"u": ["Daily Badge 1", "Daily Badge 2"], "v": []}
+
+
+def test_full_profiles_with_separate_totals(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    resp = spark.read.parquet(f"{d}/api_responses.parquet")
+    totals = C.catalog_counts(spark.read.parquet(f"{d}/problems.parquet"))
+    want = {r.difficulty: r["count"] for r in totals.collect()}
+    rows = L.full_profiles(resp, totals).collect()
+    assert rows and all(r.totalQuestions == want["All"] and r.totalEasy == want["Easy"] for r in rows)
