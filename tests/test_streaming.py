@@ -77,3 +77,14 @@ def test_stream_incremental_enrichment(spark, data_root, scratch):
     resp = read_table(spark, data_dir, "api_responses")
     assert rows_of_spark(got) == rows_of_spark(L.flatten_solved_stats(resp))
     assert rows_of_spark(spark.read.parquet(lo)) == rows_of_spark(L.flatten_language_stats(resp))
+
+
+def test_stream_daily_counts_with_bounded_copy_state(spark, data_root, scratch):
+    # Copies of a submission land at most about three weeks apart in these tables.
+    data_dir = f"{data_root}/odd"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    got = _two_runs(spark, "submissions", data_dir, scratch, "landed_at",
+                    lambda d: SS.run_daily_submission_counts(spark, d, out, ck, copy_window="30 days",
+                                                             files_per_batch=1))
+    want = A.daily_submission_counts(read_table(spark, data_dir, "submissions"))
+    assert rows_of_spark(got) == rows_of_spark(want)
