@@ -88,3 +88,15 @@ def test_stream_daily_counts_with_bounded_copy_state(spark, data_root, scratch):
                                                              files_per_batch=1))
     want = A.daily_submission_counts(read_table(spark, data_dir, "submissions"))
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_upsert_log_compaction_keeps_current_rows(spark, scratch):
+    from arenalytics.streaming.sinks import UpsertLog
+    log = UpsertLog(f"{scratch}/log", ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    new = log.compact_into(spark, f"{scratch}/log2")
+    assert sorted(tuple(r) for r in new.current(spark).collect()) == [("a", 2), ("b", 1)]
+    assert spark.read.parquet(f"{scratch}/log2").select("batch_id").distinct().count() == 1
+    new.write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
+    assert sorted(tuple(r) for r in new.current(spark).collect()) == [("a", 2), ("b", 3)]
