@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,16 +55,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder path below the checkpoint root, unique to this call."""
     root = checkpoint_root(spark)
     return "/".join([root, "arenalytics-work", *parts, uuid.uuid4().hex])
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_os_path(path), exist_ok=True)
