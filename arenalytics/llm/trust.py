@@ -113,11 +113,10 @@ def judge(pages: DataFrame, rules: Sequence[Rule], *, key: str = "page_id", url:
     both = edges.select(F.lit("trust").alias("kind"), "source", "target", "n").union(
         edges.select(F.lit("distrust"), F.col("target"), F.col("source"), F.col("n")))
     allowed, blocked = hosts.agg(F.sum("allowed"), F.sum("blocked")).first()
-    seeds = hosts.where("allowed > 0").select(F.lit("trust").alias("kind"), "host", (F.col("allowed") / F.lit(float(allowed or 1))).alias("weight")).union(
-        hosts.where("blocked > 0").select(F.lit("distrust"), "host", F.col("blocked") / F.lit(float(blocked or 1))))
-    kinds = spread(both, seeds).groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
-    totals = kinds.agg(F.sum("trust"), F.sum("distrust")).first()
-    scores = kinds.select("host", *((F.col(k) / F.lit(total or 1.0)).alias(k) for k, total in zip(("trust", "distrust"), totals)))
+    ruled_pages = F.lit(float((allowed or 0) + (blocked or 0)))
+    seeds = hosts.where("allowed > 0").select(F.lit("trust").alias("kind"), "host", (F.col("allowed") / ruled_pages).alias("weight")).union(
+        hosts.where("blocked > 0").select(F.lit("distrust"), "host", F.col("blocked") / ruled_pages))
+    scores = spread(both, seeds).groupBy("host").agg(*(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")))
     joined = ruled.join(scores, "host", "left").withColumns({k: F.coalesce(k, F.lit(0.0)) for k in ("trust", "distrust")})
     verdict = F.coalesce(F.col("allow"), F.col("distrust") <= ratio * F.col("trust"))
     return joined.select("page_id", "host", "path", "rule", F.when(verdict, "allow").otherwise("block").alias("verdict"), "trust", "distrust")
