@@ -10,16 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalytics.llm import contamination, documents, languages, tokens
+from arenalytics.llm import contamination, documents, languages, passages, similarity, tokens
 from arenalytics.session import work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told."""
+    """Keep documents whose language can be told: those with a letter."""
     model = languages.fit(docs)
     return languages.identify(docs, model).where(F.col("lang_pred") != languages.UNDETERMINED).select(docs.columns)
 
 
+def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take out passages that an earlier document has; a document with hardly a word left goes.
+
+    A column ``n_chars`` follows the text.
+    """
+    found = passages.drop_repeats(docs)
+    touched = F.col("n_removed") > 0
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(touched, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return found.where(~touched | (passages.words_in(F.col("text")) >= passages.LEAST_WORDS)).select(docs.columns)
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies, and every row without an id."""
+    others = similarity.near_copies(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that benchmark items don't contaminate."""
     found = contamination.find(docs, documents.read(spark, data_dir, "benchmark"))
@@ -33,6 +51,8 @@ def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("language", known_language),
+    ("passages", without_repeats),
+    ("copies", without_copies),
     ("benchmarks", without_benchmarks),
     ("tokens", as_tokens),
 ]
