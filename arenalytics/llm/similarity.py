@@ -2,7 +2,8 @@
 
 Two sets of shingles can only be similar enough if they share one of the first
 few in an order that holds for all sets. The order puts shingles of one text
-first, which nothing can share, so most texts have no candidates at all. Sets
+first, which nothing can share, then those of few and those of many texts; so
+most texts have no candidates at all, and the others few. Sets
 with equal prefixes and sizes form one group; groups are filtered by size and
 by where they first meet, and only then are their members compared.
 
@@ -28,7 +29,10 @@ from arenalytics.session import work_path
 WORDS, SIMILAR = 5, 80
 
 #: Texts whose shingles are counted in one group, and the slots of its part of the marks (both as powers of two).
-COUNTED, SLOTS = 12, 22
+COUNTED, SLOTS = 12, 21
+
+#: A shingle is rarer than another if fewer of these numbers of texts are below its own.
+LEVELS = (1, 4, 64)
 
 #: At most so many slots are marked altogether, as a power of two; beyond it, shingles share slots, which costs time only.
 MOST_SLOTS = 30
@@ -81,11 +85,11 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
 
 
 def shared_marks(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, int]:
-    """A bitmap in which the slot of every shingle that several texts have is set, and the bits of a slot's number.
+    """How common each shingle is, as a level of two bits in the slot of its hash, and the bits of a slot's number.
 
     Shingles are dealt by hash to groups whose number grows with the texts, so
-    that each fits a task. The bitmap's size is bounded; more shared shingles
-    than slots only make it tell less.
+    that each fits a task. The number of slots is bounded; more shared shingles
+    than slots only make the levels tell less.
     """
     parts = max(4, (docs.count() >> COUNTED).bit_length())
     bits = min(MOST_SLOTS, parts + SLOTS)
@@ -98,10 +102,11 @@ def shared_marks(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, in
             gathered.clear()
             places = np.searchsorted(found, np.arange(1 << parts, dtype=np.uint64) << np.uint64(64 - parts))
             short = (found >> np.uint64(32 - parts)).astype(np.uint32)
-            cut = [(short[a:b], counts[a:b] > 1) for a, b in zip(places, [*places[1:], len(found)])]
+            counts = np.minimum(counts, 255).astype(np.uint8)
+            cut = [slice(a, b) for a, b in zip(places, [*places[1:], len(found)])]
             return pa.RecordBatch.from_pydict({
-                "part": pa.array(range(1 << parts), pa.int32()), "once": pa.array([h[~more].tobytes() for h, more in cut], pa.binary()),
-                "more": pa.array([h[more].tobytes() for h, more in cut], pa.binary())})
+                "part": pa.array(range(1 << parts), pa.int32()), "hashes": pa.array([short[own].tobytes() for own in cut], pa.binary()),
+                "counts": pa.array([counts[own].tobytes() for own in cut], pa.binary())})
 
         n = 0
         for part in batches.pieces(rows, text):
@@ -114,15 +119,20 @@ def shared_marks(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, in
         yield passed_on()
 
     def mark(table: pa.Table) -> pa.Table:
-        once, more = (np.frombuffer(b"".join(table[name].to_pylist()), np.uint32) for name in ("once", "more"))
-        found, counts = np.unique(np.concatenate([once, more, more]), return_counts=True)
-        slots = np.zeros(1 << bits - parts, bool)
-        slots[found[counts > 1] >> np.uint32(32 - bits + parts)] = True
-        return pa.table({"part": table["part"][:1], "slots": pa.array([np.packbits(slots).tobytes()], pa.binary())})
-
-    marked = docs.select(text).mapInArrow(deal, "part int, once binary, more binary").where(
-        "length(once) + length(more) > 0").groupBy("part").applyInArrow(mark, "part int, slots binary")
-    marks = np.zeros((1 << parts, 1 << bits - parts - 3), np.uint8)
+        hashes, counts = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("hashes", np.uint32), ("counts", np.uint8)))
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        levels = np.searchsorted(LEVELS, np.add.reduceat(counts[order], firsts, dtype=np.int64)).astype(np.uint8)
+        slots = np.zeros(1 << bits - parts, np.uint8)
+        for level in range(1, len(LEVELS) + 1):  # where shingles share a slot, the most common one counts
+            slots[hashes[firsts[levels == level]] >> np.uint32(32 - bits + parts)] = level
+        packed = slots[0::4] | slots[1::4] << 2 | slots[2::4] << 4 | slots[3::4] << 6
+        return pa.table({"part": table["part"][:1], "slots": pa.array([packed.tobytes()], pa.binary())})
+
+    marked = docs.select(text).mapInArrow(deal, "part int, hashes binary, counts binary").where(
+        "length(hashes) > 0").groupBy("part").applyInArrow(mark, "part int, slots binary")
+    marks = np.zeros((1 << parts, 1 << bits - parts - 2), np.uint8)
     for row in marked.toLocalIterator():
         marks[row.part] = np.frombuffer(row.slots, np.uint8)
     return marks.ravel(), bits
@@ -130,9 +140,9 @@ def shared_marks(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, in
 
 def signatures(docs: DataFrame, marks: np.ndarray, bits: int, *, text: str, words: int, similar: int) -> DataFrame:
     """Give each row of ``docs`` (``doc_id`` and a text) its ``n`` shingles, their digest ``a``, ``b``, how many are its
-    ``own``, and, if others can be similar, the shared ``tokens`` of its prefix and all ``shingles``."""
+    ``own`` and how many not among the most common (``rare``), and, if others can be similar, the shared ``tokens`` of its prefix and all ``shingles``."""
     shared = docs.sparkSession.sparkContext.broadcast(marks)
-    names = ("n", "a", "b", "own", "tokens", "shingles")
+    names = ("n", "a", "b", "own", "rare", "tokens", "shingles")
 
     def sign(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = shared.value
@@ -140,17 +150,17 @@ def signatures(docs: DataFrame, marks: np.ndarray, bits: int, *, text: str, word
             out: list[list] = [[] for _ in names]
             for found in shingle_sets(part.column(text), words):
                 slots = found >> np.uint64(64 - bits)
-                common = (marked[slots >> np.uint64(3)] >> (7 - (slots & np.uint64(7))).astype(np.uint8)) & 1 == 1
-                n, own = len(found), len(found) - int(common.sum())
-                prefix = n - -(-similar * n // 100) + 1
-                tokens = found[common][:max(0, prefix - own)].view(np.int64) if n else found.view(np.int64)
+                levels = (marked[slots >> np.uint64(2)] >> ((slots & np.uint64(3)) * np.uint64(2)).astype(np.uint8)) & 3
+                n, own, rare = len(found), int((levels == 0).sum()), int((levels < len(LEVELS)).sum())
+                prefix = n - -(-similar * n // 100) + 1 if n else 0
+                tokens = found[np.argsort(levels, kind="stable")[own:max(own, prefix)]].view(np.int64)
                 digest = [int(_mixed(found + np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for seed in (1, 2)]
-                for column, value in zip(out, (n, *digest, own, tokens, found.view(np.int64) if len(tokens) else tokens)):
+                for column, value in zip(out, (n, *digest, own, rare, tokens, found.view(np.int64) if len(tokens) else tokens)):
                     column.append(value)
-            kinds = (*[pa.int64()] * 4, *[pa.list_(pa.int64())] * 2)
+            kinds = (*[pa.int64()] * 5, *[pa.list_(pa.int64())] * 2)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(out, kinds))], ["doc_id", *names])
 
-    return docs.mapInArrow(sign, "doc_id long, n long, a long, b long, own long, tokens array<long>, shingles array<long>")
+    return docs.mapInArrow(sign, "doc_id long, n long, a long, b long, own long, rare long, tokens array<long>, shingles array<long>")
 
 
 def _may_link(x: str, y: str, similar: int) -> Column:
@@ -183,15 +193,15 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 
     # Equal sets are one; the smallest id stands for it.
     classes = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("set_id")).checkpoint()
-    sets = rows.where("size(tokens) > 0").select("doc_id", "n", "own", "tokens").join(
+    sets = rows.where("size(tokens) > 0").select("doc_id", "n", "own", "rare", "tokens").join(
         classes.select(F.col("set_id").alias("doc_id")), "doc_id").distinct()
     members = sets.withColumn("group", F.xxhash64("n", "own", "tokens")).checkpoint()
-    leaders = members.groupBy("group").agg(F.min("doc_id").alias("leader"), F.min("n").alias("n"), F.min("own").alias("own"), F.first("tokens").alias("tokens"))
-    at = (F.posexplode("tokens").alias("k", "token"), "n", "own")
+    leaders = members.groupBy("group").agg(F.min("doc_id").alias("leader"), F.min("n").alias("n"), F.min("own").alias("own"), F.min("rare").alias("rare"), F.first("tokens").alias("tokens"))
+    at = (F.posexplode("tokens").alias("k", "token"), "n", "own", "rare")
     entries = leaders.select("group", "leader", *at).withColumn("place", F.col("own") + F.col("k"))
 
-    # First round: in each bucket, everything against the group with the fewest shingles of its own.
-    hubs = entries.groupBy("token").agg(F.min(F.struct("own", "group", "leader", "n", "place")).alias("hub"), F.count("*").alias("held")).where(
+    # First round: in each bucket, everything against the group with the fewest rare shingles, which is nearest to the rest.
+    hubs = entries.groupBy("token").agg(F.min(F.struct("rare", "group", "leader", "n", "place")).alias("hub"), F.count("*").alias("held")).where(
         "held > 1").select("token", "hub.*")
     near = entries.alias("e").join(hubs.alias("h"), "token").where((F.col("e.group") != F.col("h.group")) & _may_link("e", "h", similar)).select(
         F.col("e.group").alias("group"), F.col("h.leader").alias("y")).distinct()
@@ -203,7 +213,7 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     # Second round: what shares a bucket but not yet a component, and was not compared.
     placed = members.select("doc_id", *at).withColumn("place", F.col("own") + F.col("k")).join(
         labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("token").agg(F.min(F.struct("own", "doc_id", "component")).component.alias("main"), F.min("component").alias("low"),
+    mixed = placed.groupBy("token").agg(F.min(F.struct("rare", "doc_id", "component")).component.alias("main"), F.min("component").alias("low"),
                                         F.max("component").alias("high")).where("low < high").select("token", "main")
     apart = placed.join(mixed, "token").checkpoint()
     left = apart.where("component <> main").alias("s").join(apart.alias("o"), "token").where(
