@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalytics.llm import documents
-from arenalytics.session import work_path
+from arenalytics.llm.narrowing import split_by_slot
+from arenalytics.session import checkpoint_root, work_path
 
 #: A chunk ends after one line in so many, on average; a line of so many words is a chunk; smaller chunks than this stay.
 LINES, LONG_LINE, LEAST_WORDS = 3, 40, 20
@@ -52,6 +53,7 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     document and stay alike. A column ``n_removed`` of ``docs`` is replaced.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     version = F.xxhash64(F.col(text))
     path = work_path(spark, "chunks")
     cut = docs.select(F.col(doc_id).alias("id"), version.alias("version"), F.posexplode(chunks_of(F.col(text), lines, long_line)).alias("k", "chunk"))
@@ -62,17 +64,20 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     place = F.struct("id", "version", "k")
     firsts = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("hash", "first"))
     # One text for each repeated hash, with which the others are compared.
+    chunks, _ = split_by_slot(chunks, F.col("hash"), firsts, F.col("hash"))
     kept = chunks.join(firsts, "hash").where(place == F.col("first")).groupBy("hash").agg(
         F.first("first").alias("first"), F.first("chunk").alias("kept"))
     repeats = chunks.join(kept, "hash").where((place != F.col("first")) & (F.col("chunk") == F.col("kept")))
-    removed = repeats.groupBy("id", "version").agg(F.collect_set("k").alias("removed"))
-    rest = docs.drop("n_removed").withColumn("version", version).alias("d").join(
+    removed = repeats.groupBy("id", "version").agg(F.collect_set("k").alias("removed")).checkpoint()
+    docs = docs.drop("n_removed")
+    touched, others = split_by_slot(docs, version, removed, F.col("version"))
+    rest = touched.withColumn("version", version).alias("d").join(
         removed.alias("r"), F.col(f"d.{doc_id}").eqNullSafe(F.col("r.id")) & (F.col("d.version") == F.col("r.version")), "left")
     left = F.array_join(F.filter(chunks_of(F.col(f"d.{text}"), lines, long_line), lambda chunk, k: ~F.array_contains("r.removed", k)), "\n")
-    return rest.select(
-        *(F.when(F.col("r.removed").isNull(), F.col(f"d.{c}")).otherwise(left).alias(c) if c == text else F.col(f"d.`{c}`")
-          for c in docs.columns if c != "n_removed"),
+    cleaned = rest.select(
+        *(F.when(F.col("r.removed").isNull(), F.col(f"d.{c}")).otherwise(left).alias(c) if c == text else F.col(f"d.`{c}`") for c in docs.columns),
         F.coalesce(F.size("r.removed"), F.lit(0)).alias("n_removed"))
+    return cleaned.unionByName(others.withColumn("n_removed", F.lit(0)))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
