@@ -64,12 +64,13 @@ def host_edges(pages: DataFrame, hosts: DataFrame, html: str) -> DataFrame:
     """Weighted edges ``source``, ``target`` between hosts.
 
     A link in a page to another host counts one. A subdomain and its parent, if
-    both have pages, vouch for each other as one link each way would.
+    both have pages, vouch for each other as one link each way would; a domain
+    of one label, such as ``org``, is nobody's parent.
     """
     links = F.regexp_extract_all(F.col(html), F.lit(r"""(?i)\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""), F.lit(1))
     linked = (pages.select("host", F.explode(links).alias("url")).select("host", host_of(F.concat(F.lit("x:"), F.regexp_replace("url", "^[a-zA-Z]+:", ""))).alias("to"))
               .where((F.col("host") != "") & (F.col("to") != "") & (F.col("host") != F.col("to"))).groupBy("host", "to").agg(F.count("*").alias("n")))
-    parents = hosts.select("host", F.regexp_replace("host", r"^[^.]*\.?", "").alias("to")).join(
+    parents = hosts.select("host", F.regexp_replace("host", r"^[^.]*\.?", "").alias("to")).where(F.col("to").contains(".")).join(
         hosts.select(F.col("host").alias("to")), "to")
     both = parents.select("host", "to").union(parents.select("to", "host")).withColumn("n", F.lit(1).cast("long"))
     return linked.union(both).groupBy(F.col("host").alias("source"), F.col("to").alias("target")).agg(F.sum("n").alias("n"))
