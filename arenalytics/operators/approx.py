@@ -2,10 +2,7 @@
 
 Distinct counts use the DataSketches HLL sketch (``hll_sketch_agg``), which
 merges map-side into a compact binary sketch and never shuffles the (group,
-user) pairs. Groups
-whose estimate is small are then counted exactly, so small counts are exact
-while the pair shuffle stays bounded by the number of small groups times the
-exactness threshold.
+user) pairs. The sketch keeps small sets as they are, so small counts are exact.
 """
 
 from __future__ import annotations
@@ -20,38 +17,27 @@ from arenalytics.operators.reports import drop_header_users
 # Sketch size: 2^14 buckets, about 0.8% relative standard error, so a 5%
 # bound holds at six standard errors.
 DEFAULT_LG_K = 14
-# Groups estimated below this are counted exactly (true counts under 100 stay exact).
-EXACT_BELOW = 1000
-
-
-def hybrid_distinct(df: DataFrame, group: str, value: str, out: str,
-                    lg_k: int = DEFAULT_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``value`` per ``group``: the sketch estimate, replaced by the
-    exact count for groups estimated under ``exact_below``. NULL values are
-    not counted; every group present in ``df`` gets a row."""
-    est = df.groupBy(group).agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(group)
-    # Small groups are at most as many as groups; the planner broadcasts them when small.
-    exact = (df.join(small, df[group].eqNullSafe(small[group]), "left_semi")
-             .groupBy(group).agg(F.count_distinct(value).alias("_exact")))
-    res = est.join(exact, est[group].eqNullSafe(exact[group]), "left").select(
-        est[group].alias(group), F.coalesce("_exact", "_est").cast("long").alias(out))
-    return res
+
+
+def sketched_distinct(df: DataFrame, group: str, value: str, out: str, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Estimated distinct ``value`` per ``group``. NULL values are not counted;
+    every group present in ``df`` gets a row."""
+    return df.groupBy(group).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0)).cast("long").alias(out))
 
 
 def approx_popular_languages(language_stats: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users per language (groups as the exact report)."""
     rows = drop_header_users(language_stats).select(
         "languagename", F.when(usable_name("username"), F.col("username")).alias("username"))
-    return hybrid_distinct(rows, "languagename", "username", "user_count", lg_k)
+    return sketched_distinct(rows, "languagename", "username", "user_count", lg_k)
 
 
 def approx_distinct_solvers(submissions: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users with an accepted submission per problem. The
     count is of users, so repeated rows of a submission need no dedupe."""
     acc = submissions.where(F.col("status_display") == "Accepted").select("title_slug", "username")
-    return hybrid_distinct(acc, "title_slug", "username", "solvers", lg_k)
+    return sketched_distinct(acc, "title_slug", "username", "solvers", lg_k)
 
 
 def approx_percent_beaten(submissions: DataFrame, problems: DataFrame) -> DataFrame:

@@ -81,9 +81,10 @@ def problem_details(problems: DataFrame, title_slug: str | None = None,
 
 
 def similar_links(problems: DataFrame) -> DataFrame:
-    """Undirected links (src, dst) between catalog problems, both directions."""
+    """Undirected links (src, dst) between catalog problems, both directions.
+    Text that is not a JSON list gives none."""
     ids = problems.select(F.col("question_id").alias("dst"), F.col("title_slug").alias("slug"))
-    items = problems.select(
+    items = problems.where(F.ltrim("similar_questions").startswith("[")).select(
         F.col("question_id").alias("src"),
         F.explode(F.from_json("similar_questions", SIMILAR_SCHEMA)).alias("item"))
     one_way = (items.join(ids, F.col("item.titleSlug") == F.col("slug"))
@@ -92,7 +93,7 @@ def similar_links(problems: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def similar_problem_groups(spark: SparkSession, problems: DataFrame, max_rounds: int = 100) -> DataFrame:
+def similar_problem_groups(spark: SparkSession, problems: DataFrame) -> DataFrame:
     """Connected families of problems through similar-question links: each
     problem gets the smallest question_id of its family and the family size.
 
@@ -107,7 +108,7 @@ def similar_problem_groups(spark: SparkSession, problems: DataFrame, max_rounds:
     edges = similar_links(problems).checkpoint()
     labels = problems.select(F.col("question_id").alias("node"),
                              F.col("question_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (edges.join(labels, edges["src"] == labels["node"])
                    .select(F.col("dst").alias("node"), F.col("label").alias("offer")))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
@@ -121,8 +122,6 @@ def similar_problem_groups(spark: SparkSession, problems: DataFrame, max_rounds:
         labels = new.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("similar-problem families did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("question_id"),
                                               F.col("label").alias("group_id"), "group_size")

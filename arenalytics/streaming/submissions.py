@@ -2,10 +2,9 @@
 per submission and the newest submissions per user.
 
 Repeated landings of a submission are removed with streaming
-``dropDuplicates`` on ``submission_id``. By default its state keeps every id
-(partitioned across the state store), which is exact however far apart the
-copies land; ``copy_window`` bounds the state with a watermark on
-``landed_at`` when the largest gap between copies is known.
+``dropDuplicates`` on ``submission_id``. Its state keeps every id (partitioned
+across the state store), which is exact however far apart the copies land and
+drops no late row.
 """
 
 from __future__ import annotations
@@ -25,10 +24,8 @@ def read_submissions(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def dedupe_stream(stream: DataFrame, copy_window: str | None = None) -> DataFrame:
-    if copy_window is None:
-        return stream.dropDuplicates(["submission_id"])
-    return stream.withWatermark("landed_at", copy_window).dropDuplicatesWithinWatermark(["submission_id"])
+def dedupe_stream(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(["submission_id"])
 
 
 def _upsert(log: UpsertLog):
@@ -38,9 +35,9 @@ def _upsert(log: UpsertLog):
 
 
 def run_daily_submission_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                copy_window: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Submissions per user and UTC day, kept current as submissions land."""
-    s = dedupe_stream(read_submissions(spark, landing_dir, files_per_batch), copy_window)
+    s = dedupe_stream(read_submissions(spark, landing_dir, files_per_batch))
     day = epoch_day(epoch_seconds("submitted_epoch"))
     counts = (s.where(day.isNotNull()).groupBy("username", day.alias("day"))
               .agg(F.count(F.lit(1)).alias("submissions")))
@@ -51,9 +48,9 @@ def run_daily_submission_counts(spark: SparkSession, landing_dir: str, out_dir:
 
 
 def run_problem_acceptance(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           copy_window: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Submissions, accepts and acceptance rate per problem, kept current."""
-    s = dedupe_stream(read_submissions(spark, landing_dir, files_per_batch), copy_window)
+    s = dedupe_stream(read_submissions(spark, landing_dir, files_per_batch))
     acc = F.coalesce(F.col("status_display") == "Accepted", F.lit(False))
     counts = s.groupBy("title_slug").agg(F.count(F.lit(1)).alias("submitted"), F.count_if(acc).alias("accepted"))
     log = UpsertLog(out_dir, ["title_slug"])

@@ -80,6 +80,23 @@ def test_csv_missing_tokens(spark, scratch):
     assert tuple(rows[1]) == ("-", " spaced ", 'say "hi"\nthere', None, "中国", None, 1, 2)
 
 
+def test_csv_types_keep_every_value(spark, scratch):
+    # Made-up ids and codes that look like numbers but would not survive as such.
+    with open(f"{scratch}/t.csv", "w", encoding="utf-8") as f:
+        f.write("id,code,whole,part\n99999999999999999999,10d,7,1.5\n12,20f,-8,2\n")
+    got = read_csv_table(spark, f"{scratch}/t.csv").orderBy("whole").collect()
+    assert [tuple(r) for r in got] == [("12", "20f", -8, 2.0), ("99999999999999999999", "10d", 7, 1.5)]
+
+
+def test_similar_questions_that_are_no_list_link_nothing(spark):
+    # Made-up problems: the first links by a list, the third has a bare object.
+    item = '{"title": "B", "titleSlug": "b", "difficulty": "Easy"}'
+    problems = spark.createDataFrame([(1, "a", f" [{item}]"), (2, "b", None), (3, "c", item)],
+                                     "question_id long, title_slug string, similar_questions string")
+    got = {r.question_id: (r.group_id, r.group_size) for r in C.similar_problem_groups(spark, problems).collect()}
+    assert got == {1: (1, 2), 2: (1, 2), 3: (3, 1)}
+
+
 def test_boolean_text(spark):
     df = spark.createDataFrame([("True",), ("0",), ("",), (None,), ("yes",), ("1",)], "Is_Accepted string")
     assert [r.is_accepted for r in normalize_table(df).collect()] == [True, False, None, None, None, True]

@@ -79,13 +79,12 @@ def test_stream_incremental_enrichment(spark, data_root, scratch):
     assert rows_of_spark(spark.read.parquet(lo)) == rows_of_spark(L.flatten_language_stats(resp))
 
 
-def test_stream_daily_counts_with_bounded_copy_state(spark, data_root, scratch):
-    # Copies of a submission land at most about three weeks apart in these tables.
+def test_stream_daily_counts_keep_late_rows(spark, data_root, scratch):
+    # With one file a batch, copies and late rows land in a later batch than what they belong to.
     data_dir = f"{data_root}/odd"
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     got = _two_runs(spark, "submissions", data_dir, scratch, "landed_at",
-                    lambda d: SS.run_daily_submission_counts(spark, d, out, ck, copy_window="30 days",
-                                                             files_per_batch=1))
+                    lambda d: SS.run_daily_submission_counts(spark, d, out, ck, files_per_batch=1))
     want = A.daily_submission_counts(read_table(spark, data_dir, "submissions"))
     assert rows_of_spark(got) == rows_of_spark(want)
 
