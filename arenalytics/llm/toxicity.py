@@ -3,7 +3,8 @@
 Only documents carry labels, so token labels are derived: words found in many
 contexts of toxic documents and hardly in others are offensive there. The field
 learns a weight for each such word and for staying in or out of a span. The
-chance of a document is that at least one of its tagged words is toxic.
+evidence of a document's words adds up, and labelled documents tell how much of
+it makes a document toxic: one word that clean texts also have does not.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from arenalytics.llm import batches, documents, sampling
 SAMPLE, WORDS, WINDOWS = 20_000, 1_000, 8_000
 
 #: The share of toxic texts that an offensive word occurs in at least.
-SHARE = 0.04
+SHARE = 0.01
+
+#: Evidence beyond this adds nothing to a document's score.
+MOST_EVIDENCE = 25.0
 
 #: Words on either side of the middle of a window.
 REACH = 10
@@ -38,7 +42,7 @@ PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32 if 65
 
 
 def offensive_words(rows: DataFrame, limit: int) -> tuple[list[bytes], float]:
-    """Words that mark toxic rows of ``text`` and ``toxic``, and the share of toxic rows without any of them.
+    """Words that mark toxic rows of ``text`` and ``toxic``, and the share of toxic rows.
 
     What counts is the number of toxic texts with the word, or that of distinct
     words before it if there are fewer: neither many copies of one text nor a
@@ -76,12 +80,18 @@ def offensive_words(rows: DataFrame, limit: int) -> tuple[list[bytes], float]:
 @dataclass(frozen=True)
 class Field:
     """Log weight of the toxic tag for each word and for any other word, log weights of the moves between tags, and
-    the chance that a document without a known word is toxic."""
+    how the evidence of a document turns into the log odds that it is toxic."""
 
     words: dict[bytes, int]
     tags: np.ndarray
     moves: np.ndarray
-    prior: float
+    base: float = 0.0
+    slope: float = 1.0
+
+    def score(self, chances: np.ndarray) -> float:
+        """The chance that a document with these marginals is toxic."""
+        evidence = min(MOST_EVIDENCE, float(-np.log1p(-np.minimum(chances, 0.9999)).sum()))
+        return float(1 / (1 + np.exp(-self.base - self.slope * evidence)))
 
     def chances(self, places: list[int], found: list[int], length: int) -> np.ndarray:
         """The marginal probability of the toxic tag at the given places of a text of ``length`` words.
@@ -159,18 +169,29 @@ def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str =
                 starts = [0, *(i - REACH for i, word in enumerate(found) if word)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([hash((doc, i)) for i in range(len(starts))]), pa.array([toxic] * len(starts)),
-                     pa.array([any(found)] * len(starts)), pa.array([found[i:i + 2 * REACH + 1] for i in starts], pa.list_(pa.int32()))],
-                    ["place", "toxic", "known", "window"])
+                     pa.array([found[i:i + 2 * REACH + 1] for i in starts], pa.list_(pa.int32()))],
+                    ["place", "toxic", "window"])
 
-    learnt = rows.mapInArrow(windows, "place long, toxic boolean, known boolean, window array<int>")
+    learnt = rows.mapInArrow(windows, "place long, toxic boolean, window array<int>")
     taken = learnt.orderBy("place").limit(WINDOWS).toPandas()
     if not len(taken):
-        return Field({}, np.zeros(1), np.zeros((2, 2)), share)
+        return Field({}, np.zeros(1), np.zeros((2, 2)), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     found = np.stack(taken["window"].to_numpy())
     tags, moves = fit_field(found, (found > 0) & taken["toxic"].to_numpy()[:, None], len(words))
-    unknown = taken[~taken["known"]]
-    prior = (float(unknown["toxic"].sum()) + share) / (len(unknown) + 1)
-    return Field(numbers, tags, moves, prior)
+    # With the plain field a score's log odds are the evidence itself.
+    plain = tag(rows.select("toxic", "text"), Field(numbers, tags, moves)).select(
+        F.col("toxic").cast("double"), F.log(F.col("score") / (1 - F.col("score"))).alias("evidence")).toPandas()
+    return Field(numbers, tags, moves, *calibrate(plain["evidence"].to_numpy(), plain["toxic"].to_numpy()))
+
+
+def calibrate(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 1e-2, steps: int = 30) -> tuple[float, float]:
+    """Fit the log odds of being toxic as a line over the evidence."""
+    terms, weights = np.stack([np.ones(len(evidence)), evidence], 1), np.zeros(2)
+    for _ in range(steps):
+        chances = 1 / (1 + np.exp(-np.clip(terms @ weights, -30, 30)))
+        curve = (terms * (chances * (1 - chances))[:, None]).T @ terms + penalty * np.eye(2)
+        weights += np.linalg.solve(curve, terms.T @ (toxic - chances) - penalty * weights)
+    return float(weights[0]), float(weights[1])
 
 
 def tag(docs: DataFrame, field: Field, *, text: str = "text") -> DataFrame:
@@ -190,12 +211,12 @@ def tag(docs: DataFrame, field: Field, *, text: str = "text") -> DataFrame:
             for raw in batches.raw_texts(part.column(text)):
                 plain = raw.translate(PLAIN)
                 words = plain.split()
-                scores.append(field.prior)
+                scores.append(field.score(np.zeros(0)))
                 found.append([])
                 if not field.words.keys().isdisjoint(words):
                     places = [i for i, word in enumerate(words) if word in field.words]
                     chances = field.chances(places, [field.words[words[i]] for i in places], len(words))
-                    scores[-1] = 1 - (1 - field.prior) * float(np.prod(1 - chances))
+                    scores[-1] = field.score(chances)
                     wanted = {place: float(p) for place, p in zip(places, chances) if p > 0.5}
                     found[-1] = [{"start": len(raw[:m.start()].decode()), "end": len(raw[:m.end()].decode()), "probability": wanted[i]}
                                  for i, m in enumerate(re.finditer(rb"[^ ]+", plain)) if i in wanted]

@@ -21,7 +21,7 @@ def test_toxic_documents_and_their_words(spark, sf001):
 
 def test_marginals_equal_those_of_every_tagging():
     """A run of other words, passed by a power of one matrix, weighs the same as word by word."""
-    field = toxicity.Field({b"x": 1}, np.array([-2.0, 1.5]), np.array([[0.3, -0.4], [0.2, 0.6]]), 0.1)
+    field = toxicity.Field({b"x": 1}, np.array([-2.0, 1.5]), np.array([[0.3, -0.4], [0.2, 0.6]]))
     words, sums = [0, 1, 0, 0, 1], np.zeros((5, 2))
     for tags in np.ndindex(*[2] * 5):
         weight = sum(field.moves[a, b] + b * field.tags[w] for a, b, w in zip((0, *tags), tags, words))
