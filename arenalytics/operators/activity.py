@@ -46,6 +46,13 @@ def _per_problem(joined: DataFrame) -> DataFrame:
                  F.sum(F.col("accepted").cast("long")).alias("a")))
 
 
+def _tried_problems(submissions: DataFrame) -> DataFrame:
+    """One row per (user, problem) and whether it was ever accepted. Repeated
+    landings of a submission change nothing here, so they stay in."""
+    return (with_time(submissions).groupBy("username", "title_slug")
+            .agg(F.max("accepted").alias("solved")))
+
+
 def _level_struct(level: str | None, count, subs, ac_count, ac_subs):
     return F.struct(F.lit(level if level else "All").alias("difficulty"),
                     count.alias("count"), subs.alias("submissions"),
@@ -96,8 +103,7 @@ def skill_stats(submissions: DataFrame, problems: DataFrame, tag_tiers: DataFram
     Accepted (user, problem) pairs are made distinct before the tags are
     exploded, so the explode works on solved problems, not on raw events.
     """
-    solved = (with_time(unique_submissions(submissions)).where("accepted")
-              .select("username", "title_slug").distinct())
+    solved = with_time(submissions).where("accepted").select("username", "title_slug").distinct()
     tiers = tag_tiers.select("tag_slug", "tag_name", "tier")
     tagged = solved.join(_tag_slugs(problems), "title_slug").join(tiers, "tag_slug")
     return (tagged.groupBy("username", "tag_slug", "tier", "tag_name")
@@ -124,11 +130,11 @@ def question_progress(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Per user and level: problems accepted, failed (tried, never accepted),
     untouched (rest of the catalog level) and percent of users beaten.
     Law: accepted + failed + untouched = catalog count of the level."""
-    pp = _per_problem(joined_submissions(submissions, problems))
+    pp = _tried_problems(submissions).join(catalog(problems), "title_slug")
     per_user = pp.groupBy("username").agg(*[
         x for lv in LEVELS for x in (
-            F.count_if((F.col("level") == lv) & (F.col("a") > 0)).alias(f"{lv}_acc"),
-            F.count_if((F.col("level") == lv) & (F.col("a") == 0)).alias(f"{lv}_fail"))])
+            F.count_if((F.col("level") == lv) & F.col("solved")).alias(f"{lv}_acc"),
+            F.count_if((F.col("level") == lv) & ~F.col("solved")).alias(f"{lv}_fail"))])
     long = per_user.select("username", F.inline(F.array(*[
         F.struct(F.lit(lv).alias("difficulty"), F.col(f"{lv}_acc").cast("long").alias("accepted"),
                  F.col(f"{lv}_fail").cast("long").alias("failed")) for lv in LEVELS])))
@@ -191,16 +197,16 @@ def recent_accepted(submissions: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def _active_days(submissions: DataFrame) -> DataFrame:
-    s = with_time(unique_submissions(submissions)).where(F.col("day").isNotNull())
-    return s.select("username", "day").distinct()
+    """Distinct (user, day) pairs; a user's day is NULL where an epoch can't be read."""
+    return with_time(submissions).select("username", "day").distinct()
 
 
-def _runs(days: DataFrame) -> DataFrame:
-    """Runs of consecutive days per user (gaps and islands). A user's window
+def _runs(days: DataFrame, *keys: str) -> DataFrame:
+    """Runs of consecutive days per key (gaps and islands). A user's window
     holds at most one row per calendar day, so it stays small."""
-    w = Window.partitionBy("username").orderBy("day")
+    w = Window.partitionBy(*keys).orderBy("day")
     grouped = days.withColumn("grp", F.date_sub("day", F.row_number().over(w).cast("int")))
-    return (grouped.groupBy("username", "grp")
+    return (grouped.groupBy(*keys, "grp")
             .agg(F.count(F.lit(1)).alias("length"), F.min("day").alias("start"),
                  F.max("day").alias("end")))
 
@@ -217,21 +223,18 @@ def parse_year(year) -> int:
 
 def year_calendar(submissions: DataFrame, year, badges: DataFrame | None = None) -> DataFrame:
     """Per user: years with activity (all time), and for ``year`` the active
-    days and the longest run of consecutive active days inside the year.
+    days and the longest run of consecutive active days inside the year. A user
+    whose epochs can't be read has no active years.
 
     ``badges`` (username, badge, awarded_on date), when given, adds the
     user's badges awarded in the year, oldest first, as ``badges``."""
     year = parse_year(year)
-    days = _active_days(submissions)
-    years = days.groupBy("username").agg(
-        F.sort_array(F.collect_set(F.year("day"))).alias("active_years"))
-    in_year = days.where(F.year("day") == year)
-    stats = (_runs(in_year).groupBy("username")
-             .agg(F.sum("length").alias("total_active_days"), F.max("length").alias("streak")))
-    out = years.join(stats, "username", "left")
-    out = out.select("username", "active_years",
-                     F.coalesce("total_active_days", F.lit(0)).cast("int").alias("total_active_days"),
-                     F.coalesce("streak", F.lit(0)).cast("int").alias("streak"))
+    runs = _runs(_active_days(submissions).withColumn("year", F.year("day")), "username", "year")
+    length = F.when(F.col("year") == year, F.col("length"))
+    out = runs.groupBy("username").agg(
+        F.sort_array(F.collect_set("year")).alias("active_years"),
+        F.coalesce(F.sum(length), F.lit(0)).cast("int").alias("total_active_days"),
+        F.coalesce(F.max(length), F.lit(0)).cast("int").alias("streak"))
     if badges is None:
         return out
     # A user holds a handful of badges a year, so the per-user list is small.
@@ -245,7 +248,7 @@ def year_calendar(submissions: DataFrame, year, badges: DataFrame | None = None)
 def activity_streaks(submissions: DataFrame) -> DataFrame:
     """Each user's longest run of consecutive active days over all time; the
     earliest run wins a tie."""
-    runs = _runs(_active_days(submissions))
+    runs = _runs(_active_days(submissions).where(F.col("day").isNotNull()), "username")
     best = runs.groupBy("username").agg(
         F.max_by(F.struct("length", "start", "end"),
                  F.struct("length", (-F.unix_date("start")).alias("neg_start"))).alias("b"))
@@ -319,41 +322,35 @@ def problem_acceptance(submissions: DataFrame) -> DataFrame:
 
 def difficulty_funnel(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Per level: users who tried and solved, submissions, accepts, rate."""
-    j = joined_submissions(submissions, problems)
-    out = j.groupBy(F.col("level").alias("difficulty")).agg(
-        F.count_distinct("username").alias("users_tried"),
-        F.count_distinct(F.when(F.col("accepted"), F.col("username"))).alias("users_solved"),
-        F.count(F.lit(1)).alias("submissions"),
-        F.count_if("accepted").alias("accepted_submissions"))
+    per_user = joined_submissions(submissions, problems).groupBy("level", "username").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("a"))
+    out = per_user.groupBy(F.col("level").alias("difficulty")).agg(
+        F.count("username").alias("users_tried"),
+        F.count(F.when(F.col("a") > 0, F.col("username"))).alias("users_solved"),
+        F.sum("n").alias("submissions"), F.sum("a").alias("accepted_submissions"))
     return out.withColumn("acceptance_rate",
                           F.col("accepted_submissions") * F.lit(100.0) / F.col("submissions"))
 
 
 def tag_acceptance(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Per topic tag: submissions and accepts of problems carrying it,
-    distinct solvers and the rate. Events are reduced per problem (and per
-    solver and problem) before tags are exploded."""
-    s = with_time(unique_submissions(submissions))
-    tags = _tag_slugs(problems)
-    per_problem = s.groupBy("title_slug").agg(F.count(F.lit(1)).alias("n"),
-                                             F.count_if("accepted").alias("a"))
-    counts = (per_problem.join(tags, "title_slug").groupBy("tag_slug")
-              .agg(F.sum("n").alias("submissions"), F.sum("a").alias("accepted_submissions")))
-    solver_pairs = s.where("accepted").select("username", "title_slug").distinct()
-    solvers = (solver_pairs.join(tags, "title_slug").groupBy("tag_slug")
-               .agg(F.count_distinct("username").alias("solvers")))
-    out = counts.join(solvers, "tag_slug", "left")
-    return out.select("tag_slug", F.col("submissions").cast("long"),
-                      F.col("accepted_submissions").cast("long"),
-                      F.coalesce("solvers", F.lit(0)).alias("solvers"),
+    distinct solvers and the rate. Events are reduced per user and problem
+    before tags are exploded, then per tag and user."""
+    pairs = (with_time(unique_submissions(submissions)).groupBy("username", "title_slug")
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("a")))
+    per_user = (pairs.join(_tag_slugs(problems), "title_slug").groupBy("tag_slug", "username")
+                .agg(F.sum("n").alias("n"), F.sum("a").alias("a")))
+    out = per_user.groupBy("tag_slug").agg(
+        F.sum("n").alias("submissions"), F.sum("a").alias("accepted_submissions"),
+        F.count(F.when(F.col("a") > 0, F.col("username"))).alias("solvers"))
+    return out.select("tag_slug", "submissions", "accepted_submissions", "solvers",
                       (F.col("accepted_submissions") * F.lit(100.0) / F.col("submissions")).alias("acRate"))
 
 
 def problem_popularity_rank(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Dense rank of problems within their level by distinct solvers."""
-    s = with_time(unique_submissions(submissions))
-    per = (s.groupBy("title_slug")
-           .agg(F.count_distinct(F.when(F.col("accepted"), F.col("username"))).alias("solvers")))
+    per = (_tried_problems(submissions).groupBy("title_slug")
+           .agg(F.count(F.when(F.col("solved"), F.col("username"))).alias("solvers")))
     per = per.join(catalog(problems), "title_slug").withColumnRenamed("level", "difficulty")
     values = per.select("difficulty", "solvers").distinct()
     ranks = values.withColumn("popularity_rank", F.dense_rank().over(
@@ -365,7 +362,7 @@ def problem_popularity_rank(submissions: DataFrame, problems: DataFrame) -> Data
 
 def top_solvers_by_country(submissions: DataFrame, users: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` users per country by distinct accepted problems."""
-    s = with_time(unique_submissions(submissions)).where("accepted")
+    s = with_time(submissions).where("accepted")
     solved = s.groupBy("username").agg(F.count_distinct("title_slug").alias("problems_solved"))
     countries = users.where(usable_name("username")).select("country", "username").distinct()
     joined = solved.join(countries, "username")
@@ -419,16 +416,17 @@ def stats_drift(solved_stats: DataFrame, submissions: DataFrame, problems: DataF
     stored = stored.select("username", F.inline(F.array(*[
         F.struct(F.lit(lv).alias("difficulty"), F.col(lv.lower()).alias("stored_attempted"),
                  F.col("ac_" + lv.lower()).alias("stored_accepted")) for lv in LEVELS])))
-    users = unique_submissions(submissions).select("username").distinct()
-    computed = (submit_stats(submissions, problems).where(F.col("difficulty") != "All")
-                .select("username", "difficulty", F.col("count").alias("computed_attempted"),
-                        F.col("ac_count").alias("computed_accepted")))
-    base = stored.join(users, "username")
-    out = base.join(computed, ["username", "difficulty"], "left")
-    out = out.select("username", "difficulty", "stored_attempted",
-                     F.coalesce("computed_attempted", F.lit(0)).cast("long").alias("computed_attempted"),
-                     "stored_accepted",
-                     F.coalesce("computed_accepted", F.lit(0)).cast("long").alias("computed_accepted"))
+    # Problems outside the catalog have no level; their users still have a row.
+    tried = _tried_problems(submissions).join(catalog(problems), "title_slug", "left")
+    per_user = tried.groupBy("username").agg(*[
+        x for lv in LEVELS for x in (
+            F.count_if(F.col("level") == lv).alias(f"{lv}_tried"),
+            F.count_if((F.col("level") == lv) & F.col("solved")).alias(f"{lv}_solved"))])
+    computed = per_user.select("username", F.inline(F.array(*[
+        F.struct(F.lit(lv).alias("difficulty"), F.col(f"{lv}_tried").alias("computed_attempted"),
+                 F.col(f"{lv}_solved").alias("computed_accepted")) for lv in LEVELS])))
+    out = stored.join(computed, ["username", "difficulty"]).select(
+        "username", "difficulty", "stored_attempted", "computed_attempted", "stored_accepted", "computed_accepted")
     return out.withColumn("matches", F.coalesce(
         (F.col("stored_attempted") == F.col("computed_attempted"))
         & (F.col("stored_accepted") == F.col("computed_accepted")), F.lit(False)))
@@ -500,7 +498,8 @@ FROM k WHERE rn <= 20"""
 _DAYS_CTE = """d AS (SELECT DISTINCT username, day FROM sd WHERE day IS NOT NULL)"""
 
 YEAR_CALENDAR_2025_SQL = f"""WITH {UNIQUE_SUBMISSIONS_CTE}, {_DAYS_CTE},
-y AS (SELECT username, list_sort(list_distinct(list(year(day)))) AS active_years FROM d GROUP BY 1),
+y AS (SELECT username, coalesce(list_sort(list_distinct(list(year(day)) FILTER (WHERE day IS NOT NULL))), []) AS active_years
+      FROM sd GROUP BY 1),
 iy AS (SELECT username, day,
               day - CAST(row_number() OVER (PARTITION BY username ORDER BY day) AS INTEGER) AS grp
        FROM d WHERE year(day) = 2025),

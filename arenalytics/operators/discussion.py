@@ -3,9 +3,11 @@ and engagement per topic and per author."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arenalytics.session import checkpoint_root
+
 COMMENT_ORDERS = ("newest_to_oldest",)
 
 
@@ -71,6 +73,39 @@ def topic_comments(comments: DataFrame, topic_id: int | None = None, order: str
         "vote_count", F.timestamp_seconds("creation_epoch").alias("created"), "is_hidden", "content")
 
 
+def comment_thread_depth(spark: SparkSession, comments: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per topic, how deep the replies below its comments go and how they fan out.
+
+    Every reply points at the post it answers; each round it takes over the
+    pointer of that post, so the distance covered doubles and a thread of any
+    depth needs few rounds. Replies whose parent is missing drop out. Once a
+    round brings no reply to its comment, those left run in circles.
+    """
+    checkpoint_root(spark)
+    comments = comments.select("comment_id", "topic_id").dropDuplicates(["comment_id"])
+    replies = replies.select("reply_id", "parent_id").dropDuplicates(["reply_id"])
+    state = (replies.join(comments, F.col("parent_id") == F.col("comment_id"), "left")
+             .select("reply_id", "parent_id", F.col("parent_id").alias("above"), F.lit(1).alias("depth"), "topic_id")
+             .checkpoint())
+    placed, before = state.where("topic_id IS NOT NULL").count(), 0
+    while placed > before:
+        via = state.select(F.col("reply_id").alias("via"), F.col("above").alias("next"),
+                           F.col("depth").alias("steps"), F.col("topic_id").alias("topic"))
+        moved = (state.where("topic_id IS NULL").join(via, F.col("above") == F.col("via"))
+                 .select("reply_id", "parent_id", F.col("next").alias("above"),
+                         (F.col("depth") + F.col("steps")).alias("depth"), F.col("topic").alias("topic_id")))
+        state = state.where("topic_id IS NOT NULL").unionByName(moved).checkpoint()
+        placed, before = state.where("topic_id IS NOT NULL").count(), placed
+    answered = (state.where("topic_id IS NOT NULL").groupBy("topic_id", "parent_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("depth").alias("depth")))
+    threads = answered.groupBy("topic_id").agg(
+        F.sum("n").alias("replies"), F.max("depth").alias("max_depth"), F.max("n").alias("max_fan_out"),
+        F.avg("n").alias("mean_fan_out"))
+    out = comments.groupBy("topic_id").agg(F.count(F.lit(1)).alias("comments")).join(threads, "topic_id", "left")
+    return out.select("topic_id", "comments", *[F.coalesce(c, F.lit(0)).alias(c) for c in
+                                               ("replies", "max_depth", "max_fan_out")], "mean_fan_out")
+
+
 def topic_engagement(topics: DataFrame, comments: DataFrame) -> DataFrame:
     """Per topic: comments (hidden ones too), hidden comments, distinct
     commenters, first and last comment time and total comment votes."""
@@ -143,3 +178,17 @@ WITH b AS (
 SELECT author, sum(t) AS topics, sum(c) AS comments, coalesce(sum(v), 0) AS votes_received,
        sum(s) AS coin_score
 FROM b GROUP BY 1"""
+
+COMMENT_THREAD_DEPTH_SQL = """
+WITH RECURSIVE r AS (SELECT DISTINCT reply_id, parent_id FROM comment_replies),
+c AS (SELECT DISTINCT comment_id, topic_id FROM comments),
+t AS (SELECT r.reply_id, r.parent_id, c.topic_id, 1 AS depth FROM r JOIN c ON r.parent_id = c.comment_id
+      UNION ALL
+      SELECT r.reply_id, r.parent_id, t.topic_id, t.depth + 1 FROM r JOIN t ON r.parent_id = t.reply_id
+      WHERE r.parent_id NOT IN (SELECT comment_id FROM c)),
+p AS (SELECT topic_id, parent_id, count(*) AS n, max(depth) AS depth FROM t GROUP BY 1, 2),
+s AS (SELECT topic_id, sum(n)::BIGINT AS replies, max(depth) AS max_depth, max(n) AS max_fan_out, avg(n) AS mean_fan_out
+      FROM p GROUP BY 1)
+SELECT topic_id, count(*) AS comments, coalesce(any_value(replies), 0), coalesce(any_value(max_depth), 0),
+       coalesce(any_value(max_fan_out), 0), any_value(mean_fan_out)
+FROM c LEFT JOIN s USING (topic_id) GROUP BY topic_id"""

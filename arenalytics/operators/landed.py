@@ -202,7 +202,8 @@ def full_profiles(responses: DataFrame, totals: DataFrame | None = None) -> Data
         F.col("m.submitStats").alias("matchedUserStats"))
 
 
-def _iso_date(c: Column) -> Column:
+def iso_date(c: Column) -> Column:
+    """Text such as 2025-01-31 to a date; other text gives NULL."""
     return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
 
 
@@ -218,7 +219,7 @@ def daily_problems(responses: DataFrame, date: str | None = None,
         return rows.select("response_id", F.col("doc.data").alias("data"))
     q = d + "question."
     return rows.select(
-        "response_id", _iso_date(F.col(d + "date")).alias("date"),
+        "response_id", iso_date(F.col(d + "date")).alias("date"),
         F.concat(F.lit(base_url.rstrip("/")), F.col(d + "link")).alias("questionLink"),
         F.col(q + "questionId").alias("questionId"), F.col(q + "questionFrontendId").alias("questionFrontendId"),
         F.col(q + "title").alias("questionTitle"), F.col(q + "titleSlug").alias("titleSlug"),
@@ -291,9 +292,29 @@ def landed_year_calendar(responses: DataFrame) -> DataFrame:
         _size_or_null(F.from_json(F.col(c + "submissionCalendar"), "map<string,string>")).alias("calendar_days"))
 
 
-def response_landing(responses: DataFrame) -> DataFrame:
-    """Status, first error message and payload presence of every landed row."""
-    return classify(responses).select("response_id", "family", "req_key", "status", "error_message", "has_data")
+LANDING_COLUMNS = ("response_id", "family", "req_key", "status", "error_message", "has_data")
+
+
+def response_landing(responses: DataFrame, out_dir: str) -> DataFrame:
+    """Sort landed rows into typed tables and a quarantine below ``out_dir``, and
+    return each row's status, first error message and payload presence.
+
+    ``out_dir/classified`` holds every row with its status, ``out_dir/typed/<family>``
+    the usable rows of a family with the payload in ``doc``, and
+    ``out_dir/quarantine`` the failed, malformed and error rows with the reason.
+    The request key stays on every row. Bodies are judged once; the tables are
+    made from the classified rows, stored by family, so each reads its own part.
+    A usable row of a family without a known schema is in ``classified`` only.
+    """
+    spark = responses.sparkSession
+    classify(responses).withColumn("part", F.col("family")).write.partitionBy("part").parquet(f"{out_dir}/classified")
+    rows = spark.read.parquet(f"{out_dir}/classified")
+    for family, schema in SCHEMAS.items():
+        (rows.where((F.col("part") == family) & (F.col("status") == "ok"))
+         .select("response_id", "req_key", "fetched_at", "http_status", F.from_json("body", schema).alias("doc"))
+         .write.parquet(f"{out_dir}/typed/{family}"))
+    rows.where(F.col("status") != "ok").drop("part", "has_data").write.parquet(f"{out_dir}/quarantine")
+    return rows.select(*LANDING_COLUMNS)
 
 
 def response_health_summary(responses: DataFrame) -> DataFrame:
@@ -342,7 +363,7 @@ def daily_question_solvers(responses: DataFrame, accepted_submissions: DataFrame
     ``username``, ``title_slug`` and ``day``."""
     rows = usable(responses, "daily").where(F.col("doc.data.activeDailyCodingChallengeQuestion").isNotNull())
     d = "doc.data.activeDailyCodingChallengeQuestion."
-    days = rows.select(_iso_date(F.col(d + "date")).alias("date"), "fetched_at", "response_id",
+    days = rows.select(iso_date(F.col(d + "date")).alias("date"), "fetched_at", "response_id",
                        F.col(d + "question.titleSlug").alias("title_slug")).where(F.col("date").isNotNull())
     latest = latest_per_key(days, keys=("date",)).select("date", "title_slug")
     hits = (accepted_submissions.join(latest, (accepted_submissions["title_slug"] == latest["title_slug"])

@@ -88,7 +88,8 @@ def enrich_slice(spark: SparkSession, users: DataFrame, solved_flat: DataFrame,
     'languages' responses (one row per response, one per language item);
     ``responses_meta`` gives ``response_id, family, req_key, fetched_at`` so
     the latest response per user can be chosen. A user without a usable
-    solved response gets an all-zero row and no language rows.
+    solved response gets an all-zero row. Language rows come from the user's
+    latest 'languages' response, whatever became of the solved one.
     """
     slots = user_batch(spark, users, start, count)
     meta = responses_meta.select("response_id", "family", "req_key", "fetched_at")

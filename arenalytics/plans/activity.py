@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.operators import activity as A
+from arenalytics.operators import cohorts as C
 from arenalytics.sources.tables import read_table
 
 
@@ -41,7 +42,7 @@ def recent_accepted(spark: SparkSession, data_dir: str, limit: int = 20) -> Data
     return A.recent_accepted(_t(spark, data_dir, "submissions"), limit)
 
 
-def year_calendar(spark: SparkSession, data_dir: str, year=2025) -> DataFrame:
+def year_calendar(spark: SparkSession, data_dir: str, year) -> DataFrame:
     return A.year_calendar(_t(spark, data_dir, "submissions"), year)
 
 
@@ -92,3 +93,11 @@ def country_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.hourly_activity_profile(_t(spark, data_dir, "submissions"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.retention_cohorts(_t(spark, data_dir, "submissions"))
+
+
+def language_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.language_performance(_t(spark, data_dir, "submissions"), _t(spark, data_dir, "submission_metrics"))

@@ -39,14 +39,14 @@ def catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.catalog_counts(read_table(spark, data_dir, "problems"))
 
 
-def filter_problems(spark: SparkSession, data_dir: str, tags: str | None = "array hash-table",
-                    difficulty: str | None = "MEDIUM", match: str = "all") -> DataFrame:
+def filter_problems(spark: SparkSession, data_dir: str, tags: str | None = None,
+                    difficulty: str | None = None, match: str = "all") -> DataFrame:
     df = C.filter_problems(read_table(spark, data_dir, "problems"), tags, difficulty, match)
     return df.select(*C.PROBLEM_COLUMNS)
 
 
-def page_problems(spark: SparkSession, data_dir: str, limit: int | None = 20,
-                  skip: int | None = 20, tags: str | None = None, difficulty: str | None = None,
+def page_problems(spark: SparkSession, data_dir: str, limit: int | None = None,
+                  skip: int | None = None, tags: str | None = None, difficulty: str | None = None,
                   match: str = "all") -> DataFrame:
     return C.page_problems(read_table(spark, data_dir, "problems"), tags, difficulty, match, limit, skip)
 
@@ -64,7 +64,7 @@ def discussion_topics(spark: SparkSession, data_dir: str, topic_id: int | None =
     return D.discussion_topics(read_table(spark, data_dir, "topics"), topic_id)
 
 
-def trending_topics(spark: SparkSession, data_dir: str, first: int = 0) -> DataFrame:
+def trending_topics(spark: SparkSession, data_dir: str, first: int) -> DataFrame:
     return D.trending_topics(read_table(spark, data_dir, "topics"), first)
 
 
@@ -80,3 +80,8 @@ def topic_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.author_engagement(read_table(spark, data_dir, "topics"), read_table(spark, data_dir, "comments"))
+
+
+def comment_thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.comment_thread_depth(spark, read_table(spark, data_dir, "comments"),
+                                  read_table(spark, data_dir, "comment_replies"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalytics.operators import activity as A
+from arenalytics.operators import histories as H
 from arenalytics.operators import landed as L
 from arenalytics.operators.submissions import unique_submissions, with_time
 from arenalytics.plans.community import DEFAULT_SITE_URL
+from arenalytics.session import work_path
 from arenalytics.sources.tables import read_table
 
 
@@ -77,8 +79,10 @@ def landed_year_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.landed_year_calendar(_r(spark, data_dir))
 
 
-def response_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.response_landing(_r(spark, data_dir))
+def response_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write typed tables and a quarantine below ``out_dir`` (a fresh folder by
+    default) and return the status of every landed row."""
+    return L.response_landing(_r(spark, data_dir), out_dir or work_path(spark, "landing"))
 
 
 def response_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +98,23 @@ def daily_question_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     subs = with_time(unique_submissions(read_table(spark, data_dir, "submissions")))
     accepted = subs.where(F.col("accepted") & F.col("day").isNotNull()).select("username", "title_slug", "day")
     return L.daily_question_solvers(_r(spark, data_dir), accepted)
+
+
+def accepted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.accepted_history(read_table(spark, data_dir, "accepted_lists"))
+
+
+def contest_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.contest_careers(_r(spark, data_dir))
+
+
+def daily_challenge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.daily_challenge_archive(_r(spark, data_dir))
+
+
+def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.refetch_worklist(read_table(spark, data_dir, "ranked_users"), _r(spark, data_dir))
+
+
+def streak_calendar_badges(spark: SparkSession, data_dir: str, year) -> DataFrame:
+    return H.streak_calendar_badges(read_table(spark, data_dir, "submissions"), _r(spark, data_dir), year)

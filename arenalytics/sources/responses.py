@@ -62,6 +62,7 @@ SCHEMAS = {
         f"numFailedQuestions:{LEVEL_COUNT},numUntouchedQuestions:{LEVEL_COUNT},"
         "userSessionBeatsPercentage:array<struct<difficulty:string,percentage:double>>>>, "
         f"{ERRORS}"),
+    "accepted": f"data struct<recentAcSubmissionList:array<{SUBMISSION}>>, {ERRORS}",
     "daily": (f"data struct<activeDailyCodingChallengeQuestion:struct<date:string,link:string,"
               f"question:{QUESTION}>>, {ERRORS}"),
     "solution": ("data struct<question:struct<solution:struct<id:string,title:string,content:string,"
@@ -78,6 +79,7 @@ MAIN_MEMBER = {
     "skills": "$.data.matchedUser",
     "contest": "$.data.userContestRankingHistory",
     "progress": "$.data.userProfileUserQuestionProgressV2",
+    "accepted": "$.data.recentAcSubmissionList",
     "daily": "$.data.activeDailyCodingChallengeQuestion",
     "solution": "$.data.question.solution",
 }
@@ -85,6 +87,13 @@ MAIN_MEMBER = {
 STATUSES = ("ok", "error", "failed", "malformed")
 
 
+def _parsed(responses: DataFrame) -> Column:
+    """The body as a VARIANT, NULL when it is not one valid JSON value. An object
+    that repeats a key is valid; the last value counts."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json("body")
+
+
 def _status(v: Column) -> Column:
     n_errors = F.size(F.try_variant_get(v, "$.errors", "array<variant>"))
     return (F.when(F.col("body").isNull(), "failed").when(v.isNull(), "malformed")
@@ -100,7 +109,7 @@ def classify(responses: DataFrame) -> DataFrame:
     """Add ``status``, ``error_message`` (first error, for error rows) and
     ``has_data`` (ok rows whose family's main member is present and not
     null) to every landed row. One parse per body."""
-    return (responses.withColumn("_v", F.try_parse_json("body"))
+    return (responses.withColumn("_v", _parsed(responses))
             .withColumn("status", _status(F.col("_v")))
             .withColumn("error_message", F.when(F.col("status") == "error",
                                                 F.try_variant_get(F.col("_v"), "$.errors[0].message", "string")))
@@ -123,7 +132,7 @@ def family_rows(responses: DataFrame, family: str) -> DataFrame:
     if family not in SCHEMAS:
         raise ValueError(f"unknown family {family!r}")
     rows = responses.where(F.col("family") == family)
-    v = F.try_parse_json("body")
+    v = _parsed(rows)
     return (rows.withColumn("status", _status(v))
             .withColumn("doc", F.from_json("body", SCHEMAS[family])))
 

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("leaderboard_pages", "ranked_users", "language_stats", "solved_stats", "submissions",
-          "problems", "tag_tiers", "contest_entries", "topics", "comments", "api_responses")
+          "problems", "tag_tiers", "contest_entries", "topics", "comments", "api_responses",
+          "accepted_lists", "comment_replies", "submission_metrics")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,7 @@
 import pytest
 
 from arenalytics.operators import activity as A
+from arenalytics.operators import cohorts as C
 from arenalytics.plans import activity as P
 from tests.oracle import assert_same
 
@@ -25,6 +26,8 @@ CASES = [
     ("stats_drift", A.STATS_DRIFT_SQL),
     ("country_activity_summary", A.COUNTRY_ACTIVITY_SUMMARY_SQL),
     ("hourly_activity_profile", A.HOURLY_ACTIVITY_PROFILE_SQL),
+    ("retention_cohorts", C.RETENTION_COHORTS_SQL),
+    ("language_performance", C.LANGUAGE_PERFORMANCE_SQL),
 ]
 
 
@@ -32,4 +35,5 @@ CASES = [
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_activity_matches_sql(spark, data_root, name, sql, which):
     data_dir = f"{data_root}/{which}"
-    assert_same(getattr(P, name)(spark, data_dir), sql, data_dir)
+    options = {"year": 2025} if name == "year_calendar" else {}
+    assert_same(getattr(P, name)(spark, data_dir, **options), sql, data_dir)

@@ -24,13 +24,15 @@ CASES = [
     ("topic_engagement", D.TOPIC_ENGAGEMENT_SQL),
     ("author_engagement", D.AUTHOR_ENGAGEMENT_SQL),
 ]
+OPTIONS = {"filter_problems": {"tags": "array hash-table", "difficulty": "MEDIUM"},
+           "page_problems": {"limit": 20, "skip": 20}, "trending_topics": {"first": 0}}
 
 
 @pytest.mark.parametrize("name,sql", CASES)
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_community_matches_sql(spark, data_root, name, sql, which):
     data_dir = f"{data_root}/{which}"
-    assert_same(getattr(P, name)(spark, data_dir), sql, data_dir)
+    assert_same(getattr(P, name)(spark, data_dir, **OPTIONS.get(name, {})), sql, data_dir)
 
 
 def _families(rows):

@@ -19,7 +19,8 @@ SQL_CASES = [
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_users_match_sql(spark, data_root, name, sql, which):
     data_dir = f"{data_root}/{which}"
-    assert_same(getattr(P, name)(spark, data_dir), sql, data_dir)
+    options = {"table": "solved_stats", "columns": ["username", "easy", "ac_easy"]} if name == "user_lookup" else {}
+    assert_same(getattr(P, name)(spark, data_dir, **options), sql, data_dir)
 
 
 def _strip(s):
