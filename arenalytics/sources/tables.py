@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,3 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Parquet scan, so the reader never selects columns itself.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no rows were ever written.
+    Any other trouble, such as a damaged file, is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -2,8 +2,8 @@
 
 Rows are extracted per page (Python workers, as in the batch job) and a
 streaming aggregate keeps, per username, the row first in (page, position)
-order seen so far; a batch writes only names whose kept row changed, so an
-earlier page arriving late replaces the row kept from a later page.
+order seen so far; a batch writes the names that it touched, as the state holds
+them, so an earlier page arriving late replaces the row kept from a later page.
 """
 
 from __future__ import annotations
@@ -30,14 +30,8 @@ def run_leaderboard_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         flat = batch.select("username", *[F.col("r." + c).alias(c) for c in FIELDS])
-        known = log.current_for(spark, flat)
-        if known is not None:
-            k = known.select("username", F.col("page_no").alias("_kp"), F.col("position").alias("_kq"))
-            flat = (flat.join(k, "username", "left")
-                    .where(F.col("_kp").isNull() | (F.struct("page_no", "position") < F.struct("_kp", "_kq")))
-                    .drop("_kp", "_kq"))
         log.write_batch(flat, batch_id)
     run_available(first.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, "leaderboard_ingest")
-    cur = log.current(spark)
+    cur = log.table(spark, rows.schema)
     return cur.select("page_no", "position", "global_rank", "username", "display_name", "score", "country",
                       "contests_attended")

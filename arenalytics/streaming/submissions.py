@@ -44,7 +44,7 @@ def run_daily_submission_counts(spark: SparkSession, landing_dir: str, out_dir:
     log = UpsertLog(out_dir, ["username", "day"])
     run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert(log)), checkpoint_dir,
                   "daily_submission_counts")
-    return log.current(spark).select("username", "day", "submissions")
+    return log.table(spark, counts.schema).select("username", "day", "submissions")
 
 
 def run_problem_acceptance(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -56,7 +56,7 @@ def run_problem_acceptance(spark: SparkSession, landing_dir: str, out_dir: str,
     log = UpsertLog(out_dir, ["title_slug"])
     run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert(log)), checkpoint_dir,
                   "problem_acceptance")
-    cur = log.current(spark)
+    cur = log.table(spark, counts.schema)
     return cur.select("title_slug", "submitted", "accepted",
                       (F.col("accepted") * F.lit(100.0) / F.col("submitted")).alias("acRate"))
 
@@ -67,32 +67,19 @@ def run_submission_dedupe(spark: SparkSession, landing_dir: str, out_dir: str, c
 
     A streaming aggregate keyed by id keeps the earliest copy seen so far, so
     the result does not depend on which copies share a micro-batch or on
-    arrival order. A batch writes only ids whose earliest copy changed.
+    arrival order. A batch writes the ids that it touched, as the state holds
+    them, and never reads what earlier batches wrote.
     """
     s = read_submissions(spark, landing_dir, files_per_batch)
     cols = [c for c in s.columns if c != "submission_id"]
     first = s.groupBy("submission_id").agg(
-        F.min_by(F.struct(*cols), "landed_at").alias("r"), F.count(F.lit(1)).alias("_copies"))
+        F.min_by(F.struct(*cols), "landed_at").alias("r"))
     log = UpsertLog(out_dir, ["submission_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("submission_id", "r.*", "_copies")
-        known = log.current_for(spark, rows)
-        if known is not None:
-            rows = _changed(rows, known, cols)
-        log.write_batch(rows.drop("_copies"), batch_id)
+        log.write_batch(batch.select("submission_id", "r.*"), batch_id)
     run_available(first.writeStream.outputMode("update").foreachBatch(write), checkpoint_dir, "submission_dedupe")
-    return log.current(spark).select("submission_id", *cols)
-
-
-def _changed(rows: DataFrame, known: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows that are new or differ from the stored row of their id."""
-    k = known.select("submission_id", *[F.col(c).alias(f"_k_{c}") for c in cols])
-    joined = rows.join(k, "submission_id", "left")
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-    return joined.where(F.col("_k_landed_at").isNull() | ~same).select(*rows.columns)
+    return log.table(spark, s.schema).select("submission_id", *cols)
 
 
 def run_recent_submissions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -118,5 +105,6 @@ def run_recent_submissions(spark: SparkSession, landing_dir: str, out_dir: str,
         top = pool.withColumn("recent_rank", F.row_number().over(w)).where(F.col("recent_rank") <= limit)
         log.write_batch(top, batch_id)
     run_available(s.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir, "recent_submissions")
-    return log.current(spark).select("username", F.col("recent_rank").cast("int"), "submission_id", "title_slug",
-                                     "status_display", "lang", F.timestamp_seconds("sec").alias("submitted_at"))
+    cur = log.table(spark, s.withColumn("recent_rank", F.lit(0)).schema)
+    return cur.select("username", F.col("recent_rank").cast("int"), "submission_id", "title_slug",
+                      "status_display", "lang", F.timestamp_seconds("sec").alias("submitted_at"))

@@ -99,3 +99,24 @@ def test_upsert_log_compaction_keeps_current_rows(spark, scratch):
     assert spark.read.parquet(f"{scratch}/log2").select("batch_id").distinct().count() == 1
     new.write_batch(spark.createDataFrame([("b", 3)], "k string, v int"), 2)
     assert sorted(tuple(r) for r in new.current(spark).collect()) == [("a", 2), ("b", 3)]
+
+
+def test_empty_landing_folders_give_empty_tables(spark, scratch):
+    from arenalytics.streaming import leaderboard, submissions
+    jobs = (submissions.run_daily_submission_counts, submissions.run_problem_acceptance, submissions.run_submission_dedupe,
+            submissions.run_recent_submissions, leaderboard.run_leaderboard_ingest)
+    for i, job in enumerate(jobs):
+        landing = os.path.join(scratch, f"landing{i}")
+        os.makedirs(landing)
+        assert job(spark, landing, f"{scratch}/out{i}", f"{scratch}/checkpoint{i}").count() == 0
+
+
+def test_damaged_table_is_an_error(spark, scratch):
+    # Made-up damage: a file that isn't Parquet where a stream keeps its rows.
+    from arenalytics.streaming.sinks import UpsertLog
+    os.makedirs(f"{scratch}/log/batch_id=0")
+    with open(f"{scratch}/log/batch_id=0/part-0.parquet", "w") as f:
+        f.write("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer|read"):
+        UpsertLog(f"{scratch}/log", ["k"]).current(spark)
+    assert UpsertLog(f"{scratch}/none", ["k"]).current(spark) is None
