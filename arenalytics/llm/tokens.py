@@ -35,7 +35,7 @@ CHUNK, OVERLAP = 1 << 16, 1 << 10
 AHEAD = 8
 
 #: Pre-tokens whose ids one worker keeps.
-KEPT = 1 << 19
+KEPT = 1 << 17
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
