@@ -169,6 +169,23 @@ def _encode_long(docs: DataFrame, shared, kind: str, split: str, chunk: int, ove
     return stitched.select("doc_id", "ids").unionByName(rest)
 
 
+class Tokens:
+    """The bytes of each id of a vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.table = np.full(max(ranks.values(), default=-1) + 1, None, object)
+        for token, rank in ranks.items():
+            self.table[rank] = token
+
+    def joined(self, column: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
+        """The ids of each list and their bytes, one after the other; a null list has none."""
+        for own in column:
+            ids = own.values.to_numpy() if own.is_valid else np.zeros(0, np.int32)
+            if len(ids) and ids.min() < 0:
+                raise ValueError(f"No token has the id {ids.min()}")
+            yield ids, b"".join(self.table[ids].tolist())
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], *, ids: str = "ids", to: str = "bytes") -> DataFrame:
     """Add the column ``to``: the bytes of each row's ids, one after the other. Null ids give no bytes.
 
@@ -178,11 +195,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], *, ids: str = "ids", to:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def join(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = Tokens(shared.value)
         for batch in rows:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [b"".join(map(tokens.__getitem__, x or ())) for x in part.column(ids).to_pylist()]
+                found = [text for _, text in tokens.joined(part.column(ids))]
                 keep = [i for i, name in enumerate(part.schema.names) if name != to]
                 yield pa.RecordBatch.from_arrays([*(part.column(i) for i in keep), pa.array(found, pa.binary())],
                                                  [*(part.schema.names[i] for i in keep), to])
@@ -191,22 +208,33 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], *, ids: str = "ids", to:
     return encoded.mapInArrow(join, kept.schema.add(to, "binary"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Encode and decode every document; one row each with its token count and the digests of ids and bytes.
+def digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Decode the ids of each row; return ``doc_id``, ``n_tokens`` and the SHA-256 of ids and decoded bytes.
 
-    ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers.
-    The rank file defaults to the multilingual one in the folder TOKENIZER_DIR.
+    Each text is decoded and digested where it is, so its bytes never leave the
+    worker. ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers.
     """
-    ranks = load_ranks(ranks_path) if ranks_path else default_ranks()
-    encoded = decode(encode(documents.read(spark, data_dir), ranks), ranks)
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def digest(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = Tokens(shared.value)
         for batch in rows:
-            ids, offsets = batch.column("ids").values.to_numpy().astype("<u4"), batch.column("ids").offsets.to_numpy()
+            found = [(len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(text).hexdigest())
+                     for ids, text in tokens.joined(batch.column("ids"))]
+            counts, of_ids, of_bytes = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets).astype(np.int64)),
-                 pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(offsets, offsets[1:])], pa.string()),
-                 batch.column("bytes")], ["doc_id", "n_tokens", "ids_sha256", "bytes"])
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, bytes binary").select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(
+        digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode and decode every document; one row each with its token count and the digests of ids and bytes.
+
+    The rank file defaults to the multilingual one in the folder TOKENIZER_DIR.
+    """
+    ranks = load_ranks(ranks_path) if ranks_path else default_ranks()
+    return digests(encode(documents.read(spark, data_dir), ranks), ranks)
