@@ -172,24 +172,25 @@ def recent_accepted(submissions: DataFrame, limit: int = 20) -> DataFrame:
     """Newest ``limit`` accepted submissions per user, where each run of
     consecutive accepts of one problem keeps only its newest entry.
 
-    The predecessor of each accept is found inside (user, day) partitions; the
-    first accept of a day takes the last accept of the user's previous active
-    day, from a per-day summary. No window ever holds a whole user's history.
+    An accept stays if the next newer one is of another problem. That one is
+    found inside (user, day) partitions; the last accept of a day is compared
+    with the first of the user's next active day, in a window that holds one
+    row per day. No window ever holds a whole user's history.
     """
     limit = _require_limit(limit)
     acc = with_time(submissions).where(F.col("accepted") & F.col("sec").isNotNull())
-    w_day = Window.partitionBy("username", "day").orderBy("sec", "submission_id", "landed_at")
-    acc = (acc.withColumn("prev_id", F.lag("submission_id").over(w_day))
-              .withColumn("prev_slug", F.lag("title_slug").over(w_day))
-              .where(F.col("prev_id").isNull() | (F.col("prev_id") != F.col("submission_id"))))
-    day_last = (acc.groupBy("username", "day")
-                .agg(F.max_by("title_slug", F.struct("sec", "submission_id")).alias("last_slug")))
-    w_user_days = Window.partitionBy("username").orderBy("day")
-    day_prev = day_last.select("username", "day",
-                               F.lag("last_slug").over(w_user_days).alias("prev_day_slug"))
-    acc = acc.join(day_prev, ["username", "day"], "left")
-    prev = F.when(F.col("prev_id").isNull(), F.col("prev_day_slug")).otherwise(F.col("prev_slug"))
-    kept = acc.where(prev.isNull() | (prev != F.col("title_slug")))
+    in_day = Window.partitionBy("username", "day").orderBy("sec", "submission_id", "landed_at")
+    older_id = F.lag("submission_id").over(in_day)
+    acc = acc.withColumn("older_id", older_id).where(F.col("older_id").isNull() | (F.col("older_id") != F.col("submission_id")))
+    acc = acc.withColumns({"ends_day": F.lead("submission_id").over(in_day).isNull(),
+                           "newer_slug": F.lead("title_slug").over(in_day),
+                           "day_opens_with": F.first("title_slug").over(in_day)})
+    acc = acc.where(F.col("ends_day") | ~F.col("newer_slug").eqNullSafe(F.col("title_slug")))
+    # The ends of all days share a partition per user; other accepts stay spread by day.
+    across_days = Window.partitionBy("username", F.when(~F.col("ends_day"), F.col("day"))).orderBy("day")
+    acc = acc.withColumns({"next_day": F.lead("day").over(across_days),
+                           "next_slug": F.lead("day_opens_with").over(across_days)})
+    kept = acc.where(~F.col("ends_day") | F.col("next_day").isNull() | ~F.col("next_slug").eqNullSafe(F.col("title_slug")))
     w = Window.partitionBy("username").orderBy(F.col("sec").desc(), F.col("submission_id").desc())
     ranked = kept.withColumn("recent_rank", F.row_number().over(w)).where(F.col("recent_rank") <= limit)
     return ranked.select("username", F.col("recent_rank").cast("int"), "submission_id", "title_slug",
@@ -488,10 +489,11 @@ SELECT username, rn AS recent_rank, submission_id, title_slug, status_display, l
 FROM r WHERE rn <= 20"""
 
 RECENT_ACCEPTED_SQL = f"""WITH {UNIQUE_SUBMISSIONS_CTE},
-a AS (SELECT *, lag(title_slug) OVER (PARTITION BY username ORDER BY sec, submission_id) AS prev
-      FROM sd WHERE accepted AND sec IS NOT NULL),
+a AS (SELECT *, lag(title_slug) OVER newest_first AS newer_slug, lag(submission_id) OVER newest_first AS newer_id
+      FROM sd WHERE accepted AND sec IS NOT NULL
+      WINDOW newest_first AS (PARTITION BY username ORDER BY sec DESC, submission_id DESC)),
 k AS (SELECT *, row_number() OVER (PARTITION BY username ORDER BY sec DESC, submission_id DESC) AS rn
-      FROM a WHERE prev IS NULL OR prev <> title_slug)
+      FROM a WHERE newer_id IS NULL OR newer_slug IS DISTINCT FROM title_slug)
 SELECT username, rn AS recent_rank, submission_id, title_slug, lang, ts AS submitted_at
 FROM k WHERE rn <= 20"""
 

@@ -37,3 +37,16 @@ def test_activity_matches_sql(spark, data_root, name, sql, which):
     data_dir = f"{data_root}/{which}"
     options = {"year": 2025} if name == "year_calendar" else {}
     assert_same(getattr(P, name)(spark, data_dir, **options), sql, data_dir)
+
+
+def test_runs_of_accepts_keep_their_newest(spark):
+    # Made-up accepts: (id, problem, day, second of the day); runs go on over midnight, and id 5 landed twice.
+    accepts = [(1, "a", 0, 10), (2, "a", 0, 20), (3, "b", 0, 30), (4, "b", 1, 5), (5, "b", 3, 5), (5, "b", 3, 5),
+               (6, "a", 3, 9), (7, "c", 3, 9), (8, "c", 4, 1)]
+    rows = [(i, "ann", slug, "Accepted", "python", str(day * 86400 + sec), n)
+            for n, (i, slug, day, sec) in enumerate(accepts)]
+    submissions = spark.createDataFrame(rows, "submission_id long, username string, title_slug string, status_display string, "
+                                              "lang string, submitted_epoch string, landed_at long")
+    found = A.recent_accepted(submissions).orderBy("recent_rank").collect()
+    assert [(r.recent_rank, r.submission_id) for r in found] == [(1, 8), (2, 6), (3, 5), (4, 2)]
+    assert [r.submission_id for r in A.recent_accepted(submissions, 2).orderBy("recent_rank").collect()] == [8, 6]
