@@ -291,3 +291,103 @@ def year_calendars(rows):
         out.append((rid, key, c.get("activeYears"), c.get("streak"), c.get("totalActiveDays"),
                     len(badges) if isinstance(badges, list) else None, len(cal) if cal is not None else None))
     return out
+
+
+def _usable(rows, family, *path):
+    """(response id, request key, payload, value at path) of usable responses whose value there is not null."""
+    for rid, fam, key, _, body in rows:
+        if fam == family:
+            st, doc = parse(body)
+            if st == "ok" and dig(doc, *path) is not None:
+                yield rid, key, doc, dig(doc, *path)
+
+
+def _pick(item, *fields):
+    return None if item is None else {f: item.get(f) for f in fields}
+
+
+def _all(items, *fields):
+    return None if items is None else [_pick(x, *fields) for x in items]
+
+
+def _count_at(items, i):
+    return (items[i] or {}).get("count") if items is not None and i < len(items) else None
+
+
+BADGE = ("id", "displayName", "icon", "creationDate")
+LEVEL_COUNT = ("difficulty", "count", "submissions")
+LISTED = ("title", "titleSlug", "timestamp", "statusDisplay", "lang")
+
+
+def profiles(rows):
+    out = []
+    for rid, _, _, m in _usable(rows, "profile", "data", "matchedUser"):
+        p = m.get("profile") or {}
+        out.append((rid, m.get("username"), p.get("realName"), p.get("birthday"), p.get("userAvatar"), p.get("ranking"),
+                    p.get("reputation"), m.get("githubUrl"), m.get("twitterUrl"), m.get("linkedinUrl"), p.get("websites"),
+                    p.get("countryName"), p.get("company"), p.get("school"), p.get("skillTags"), p.get("aboutMe")))
+    return out
+
+
+def badges(rows):
+    return [(rid, key, None if m.get("badges") is None else len(m["badges"]), _all(m.get("badges"), *BADGE),
+             _all(m.get("upcomingBadges"), "name", "icon"), _pick(m.get("activeBadge"), *BADGE))
+            for rid, key, _, m in _usable(rows, "profile", "data", "matchedUser")]
+
+
+def solved_summaries(rows):
+    out = []
+    for rid, key, _, m in _usable(rows, "profile", "data", "matchedUser"):
+        accepted = dig(m, "submitStats", "acSubmissionNum")
+        out.append((rid, key, *(_count_at(accepted, i) for i in range(4)),
+                    _all(dig(m, "submitStats", "totalSubmissionNum"), *LEVEL_COUNT), _all(accepted, *LEVEL_COUNT)))
+    return out
+
+
+def submission_lists(rows):
+    return [(rid, i, key, *((x or {}).get(f) for f in LISTED))
+            for rid, key, _, items in _usable(rows, "profile", "data", "recentSubmissionList") for i, x in enumerate(items)]
+
+
+def full_profiles(rows):
+    out = []
+    for rid, key, doc, m in _usable(rows, "profile", "data", "matchedUser"):
+        accepted, catalog = dig(m, "submitStats", "acSubmissionNum"), dig(doc, "data", "allQuestionsCount")
+        total = _all(dig(m, "submitStats", "totalSubmissionNum"), *LEVEL_COUNT)
+        stats = None if m.get("submitStats") is None else {"totalSubmissionNum": total, "acSubmissionNum": _all(accepted, *LEVEL_COUNT)}
+        out.append((rid, key, *(_count_at(items, i) for i in range(4) for items in (accepted, catalog)),
+                    dig(m, "profile", "ranking"), dig(m, "contributions", "points"), dig(m, "profile", "reputation"),
+                    _calendar_of(m.get("submissionCalendar")), _all(dig(doc, "data", "recentSubmissionList"), *LISTED), total, stats))
+    return out
+
+
+def contest_summaries(rows):
+    out = []
+    for rid, key, _, data in _usable(rows, "contest", "data"):
+        k, history = data.get("userContestRanking") or {}, data.get("userContestRankingHistory")
+        attended = None if history is None else [
+            {**_pick(e, "attended", "rating", "ranking", "trendDirection", "problemsSolved", "totalProblems", "finishTimeInSeconds"),
+             "contest": _pick(e.get("contest"), "title", "startTime")} for e in history if e and e.get("attended") is True]
+        out.append((rid, key, *(k.get(f) for f in ("attendedContestsCount", "rating", "globalRanking", "totalParticipants", "topPercentage")),
+                    dig(k, "badge", "name"), None if attended is None else len(attended), attended))
+    return out
+
+
+def daily_problems(rows):
+    out = []
+    for rid, _, _, d in _usable(rows, "daily", "data", "activeDailyCodingChallengeQuestion"):
+        q = d.get("question") or {}
+        out.append((rid, dt.date.fromisoformat(d["date"]) if d.get("date") else None,
+                    None if d.get("link") is None else "https://site.example" + d["link"],
+                    *(q.get(f) for f in ("questionId", "questionFrontendId", "title", "titleSlug", "difficulty", "isPaidOnly",
+                                         "content", "exampleTestcases")),
+                    _all(q.get("topicTags"), "name", "slug", "translatedName"), q.get("hints"),
+                    _pick(q.get("solution"), "id", "canSeeDetail", "paidOnly", "hasVideoSolution", "paidOnlyVideo"),
+                    *(q.get(f) for f in ("companyTagStats", "likes", "dislikes", "similarQuestions"))))
+    return out
+
+
+def solutions(rows):
+    return [(rid, key, *(s.get(f) for f in ("id", "title", "content", "paidOnly")), dig(s, "rating", "count"),
+             dig(s, "rating", "average"), *(dig(s, "topic", f) for f in ("id", "commentCount", "viewCount")))
+            for rid, key, _, s in _usable(rows, "solution", "data", "question", "solution")]

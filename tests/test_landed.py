@@ -26,6 +26,14 @@ CASES = [
     ("contest_history", ref.contest_history),
     ("landed_skill_counts", ref.skills),
     ("landed_question_progress", ref.progress),
+    ("user_profiles", ref.profiles),
+    ("user_badges", ref.badges),
+    ("solved_summary", ref.solved_summaries),
+    ("contest_summary", ref.contest_summaries),
+    ("submission_lists", ref.submission_lists),
+    ("full_profiles", ref.full_profiles),
+    ("daily_problems", ref.daily_problems),
+    ("official_solutions", ref.solutions),
 ]
 
 
@@ -36,15 +44,6 @@ def test_landed_brute_force(spark, data_root, name, fn, which):
     _same(getattr(P, name)(spark, data_dir), fn(_rows(data_dir)))
 
 
-@pytest.mark.parametrize("name", ["user_profiles", "user_badges", "solved_summary", "contest_summary",
-                                  "submission_lists", "full_profiles", "daily_problems", "official_solutions",
-                                  "landed_year_calendar", "response_health_summary", "calendar_consistency",
-                                  "daily_question_solvers"])
-def test_landed_runs(spark, data_root, name):
-    df = getattr(P, name)(spark, f"{data_root}/odd")
-    assert df.count() >= 0
-
-
 def _subs(data_dir):
     return duck(data_dir).execute("SELECT submission_id, username, title_slug, status_display, submitted_epoch, "
                                   "landed_at FROM submissions").fetchall()

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from arenalytics.operators import users as U
 from arenalytics.plans import users as P
@@ -105,6 +106,18 @@ def test_latest_response_upsert_batches(spark, data_root, scratch):
             best[(fam, key)] = (fetched, rid)
     assert {(f, k, rid, seen[(f, k)]) for (f, k), (_, rid) in best.items()} == \
         {(r[0], r[1], r[2], r[4]) for r in one}
+    # Only responses that are new to a merge are written, and a merge without its snapshot counts for nothing.
+    seen = spark.read.parquet(f"{scratch}/b/seen")
+    assert seen.count() == seen.select("response_id").distinct().count() == len({r[0] for r in rows})
+    seen.drop("version").withColumn("version", F.lit(1)).write.partitionBy("version").parquet(f"{scratch}/c/seen")
+    assert {tuple(r) for r in merge_latest_responses(spark, resp, f"{scratch}/c").collect()} == one
+
+
+def test_merging_nothing_gives_an_empty_snapshot(spark, data_root, scratch):
+    from arenalytics.operators.snapshots import merge_latest_responses
+    none = spark.read.parquet(f"{data_root}/odd/api_responses.parquet").where("false")
+    assert merge_latest_responses(spark, none, scratch).count() == 0
+    assert merge_latest_responses(spark, none, scratch).count() == 0
 
 
 @pytest.mark.parametrize("name,sql_name", [("approx_popular_languages", "POPULAR_LANGUAGES_SQL"),
