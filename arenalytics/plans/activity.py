@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenalytics.operators import activity as A
 from arenalytics.operators import cohorts as C
+from arenalytics.operators import suggestions
+from arenalytics.session import checkpoint_root
 from arenalytics.sources.tables import read_table
 
 
@@ -101,3 +103,12 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.language_performance(_t(spark, data_dir, "submissions"), _t(spark, data_dir, "submission_metrics"))
+
+
+def next_problem_suggestions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Unsolved problems that are often solved together with the ones a user has
+    solved. What users solved and the counts per problem pair are stored in the
+    shared folder, since several joins read them."""
+    checkpoint_root(spark)
+    solved = suggestions.solved_problems(_t(spark, data_dir, "submissions")).checkpoint()
+    return suggestions.next_problems(solved, suggestions.solved_together(solved).checkpoint(), limit)

@@ -2,6 +2,7 @@ import pytest
 
 from arenalytics.operators import activity as A
 from arenalytics.operators import cohorts as C
+from arenalytics.operators.suggestions import NEXT_PROBLEMS_SQL
 from arenalytics.plans import activity as P
 from tests.oracle import assert_same
 
@@ -28,6 +29,7 @@ CASES = [
     ("hourly_activity_profile", A.HOURLY_ACTIVITY_PROFILE_SQL),
     ("retention_cohorts", C.RETENTION_COHORTS_SQL),
     ("language_performance", C.LANGUAGE_PERFORMANCE_SQL),
+    ("next_problem_suggestions", NEXT_PROBLEMS_SQL),
 ]
 
 
