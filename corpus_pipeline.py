@@ -15,8 +15,10 @@ from arenalytics.session import work_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told: those with a letter."""
+    """Keep documents whose language can be told: those with a letter. Without any labelled document all of these stay."""
     model = languages.fit(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return languages.identify(docs, model).where(F.col("lang_pred") != languages.UNDETERMINED).select(docs.columns)
 
 

@@ -16,3 +16,8 @@ def test_run_gives_ids_once_for_each_document(spark, odd_dir):
     ids = corpus_pipeline.run(spark, odd_dir)
     assert ids.select("doc_id").distinct().count() == ids.count() > 0
     assert ids.where("size(ids) = 0").count() == 0
+
+
+def test_texts_with_letters_stay_without_any_language(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "漢字", None), (3, None, None), (4, "12 %", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
