@@ -23,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out passages that an earlier document has; a document with hardly a word left goes.
+    """Take out passages that an earlier document has; a document that has no word left after that goes.
 
     A column ``n_chars`` follows the text.
     """
@@ -31,7 +31,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     touched = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.when(touched, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.where(~touched | (passages.words_in(F.col("text")) >= passages.LEAST_WORDS)).select(docs.columns)
+    return found.where(~touched | (passages.words_in(F.col("text")) > 0)).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,3 +21,9 @@ def test_run_gives_ids_once_for_each_document(spark, odd_dir):
 def test_texts_with_letters_stay_without_any_language(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "漢字", None), (3, None, None), (4, "12 %", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_short_documents_outlive_a_shared_notice(spark):
+    notice = " ".join(f"n{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, notice), (2, f"own words\n{notice}"), (3, notice)], "doc_id long, text string")
+    assert {tuple(r) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()} == {(1, notice), (2, "own words")}
