@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalytics.llm import batches, documents, sampling
+from arenalytics.llm import batches, documents
 
 #: Slots into which n-grams are hashed, and their lengths.
 SLOTS, LENGTHS = 1 << 17, (1, 2, 3)
 
-#: Labelled texts that the classifier is fitted on; the counts behind the document frequencies cover all.
-SAMPLE = 8_000
+#: Labelled texts that the classifier is fitted on, about, and how many of them each language has at least, if there are
+#: so many; the counts behind the document frequencies cover all.
+SAMPLE, EACH = 8_000, 100
 
 #: What a text without a letter gets.
 UNDETERMINED = "und"
@@ -126,10 +127,18 @@ class Model:
         return [self.languages[i] for i in chances.argmax(1)], chances.max(1)
 
 
+def sample_of_each(labelled: DataFrame, total: int, sample: int, each: int = EACH) -> DataFrame:
+    """About ``sample`` of the ``total`` rows ``key``, ``text``, ``lang``, chosen by hash; of a rare language about ``each``, or all it has."""
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    place = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 40)) / float(1 << 40)
+    return labelled.join(F.broadcast(counts), "lang").where(
+        (F.col("n") <= each) | (place < F.greatest(F.lit(sample / total), each / F.col("n")))).select("key", "text", "lang")
+
+
 def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = SAMPLE) -> Model | None:
-    """Learn from rows with a language; ``sample`` bounds the texts that weights and temperature are fitted on.
+    """Learn from rows with a language; weights and temperature are fitted on about ``sample`` texts, and more for rare languages.
 
-    Without any labelled row there is no model.
+    Every language that a row has can be predicted. Without any labelled row there is no model.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"),
                                                                                    F.col(lang).alias("lang"))
@@ -145,7 +154,7 @@ def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(slots, pa.list_(pa.int32())),
                                               pa.array(shares, pa.list_(pa.float32()))], ["lang", "slots", "shares"])
 
-    rows = sampling.bounded(labelled, "key", sample).mapInArrow(
+    rows = sample_of_each(labelled, total, sample).mapInArrow(
         vectors, "lang string, slots array<int>, shares array<float>").toArrow()
     names = rows["lang"].to_pylist()
     languages = sorted(set(names))
@@ -154,8 +163,14 @@ def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "
     # Shares are small; a common scale brings the vectors to about unit length.
     scale = 1 / max(1e-9, float(np.median([np.sqrt((v**2).sum()) for _, v in found])))
     found = [(s, v * scale) for s, v in found]
-    aside = np.arange(len(found)) % 5 == 0 if len(found) >= 50 else np.ones(len(found), bool)
-    learn = np.flatnonzero(~aside) if len(found) >= 50 else np.arange(len(found))
+    # Every fifth text of a language is set aside, so that its first ones are always learnt from.
+    order = np.argsort(classes, kind="stable")
+    nth = np.empty(len(found), int)
+    nth[order] = np.arange(len(found)) - np.searchsorted(classes[order], classes[order])
+    aside = nth % 5 == 4
+    learn = np.flatnonzero(~aside)
+    if len(found) < 50 or not aside.any():
+        aside, learn = np.ones(len(found), bool), np.arange(len(found))
     weights = follow_the_leader([found[i] for i in learn], classes[learn], len(languages))
     scores = np.array([found[i][1] @ weights[found[i][0]] for i in np.flatnonzero(aside)])
     factor = temperature(scores, classes[aside])
