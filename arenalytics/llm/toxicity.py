@@ -23,10 +23,13 @@ from pyspark.sql.types import StructType
 from arenalytics.llm import batches, documents, sampling
 
 #: Labelled documents that the field is fitted on, the words it knows at most, and the windows it learns from.
-SAMPLE, WORDS, WINDOWS = 20_000, 1_000, 8_000
+SAMPLE, WORDS, WINDOWS = 20_000, 20_000, 8_000
 
-#: The share of toxic texts that an offensive word occurs in at least.
-SHARE = 0.01
+#: Toxic texts that an offensive word occurs in at least, and its least likelihood ratio statistic (chance: 1 in 10,000).
+LEAST_TEXTS, SIGNIFICANT = 4, 15.1
+
+#: How far before a word its context is, so that a fixed phrase around the word doesn't matter.
+BEYOND_PHRASE = 5
 
 #: Evidence beyond this adds nothing to a document's score.
 MOST_EVIDENCE = 25.0
@@ -41,12 +44,12 @@ TOXIC = 0.3
 PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
-def offensive_words(rows: DataFrame, limit: int) -> tuple[list[bytes], float]:
-    """Words that mark toxic rows of ``text`` and ``toxic``, and the share of toxic rows.
+def offensive_words(rows: DataFrame, limit: int) -> tuple[dict[bytes, float], float]:
+    """Words that mark toxic rows of ``text`` and ``toxic`` with their log odds, and the share of toxic rows.
 
     What counts is the number of toxic texts with the word, or that of distinct
-    words before it if there are fewer: neither many copies of one text nor a
-    long text with many repeats make a word offensive.
+    words some way before it if there are fewer: neither many copies of one text
+    nor a long text with many repeats make a word offensive.
     """
 
     def contexts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +59,7 @@ def offensive_words(rows: DataFrame, limit: int) -> tuple[list[bytes], float]:
             for text, label in zip(batches.raw_texts(part.column("text")), part.column("toxic").to_pylist()):
                 words = text.translate(PLAIN).split()
                 if label:
-                    toxic.update({word: (word, before) for word, before in zip(words, [b"", *words])}.values())
+                    toxic.update({word: (word, words[(i - BEYOND_PHRASE) % len(words)]) for i, word in enumerate(words)}.values())
                 else:
                     clean.update(set(words))
         words, before = zip(*toxic) if toxic else ((), ())
@@ -66,15 +69,18 @@ def offensive_words(rows: DataFrame, limit: int) -> tuple[list[bytes], float]:
 
     n_toxic, n_clean = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic or not n_clean:
-        return [], 0.0
+        return {}, 0.0
     counted = (rows.mapInArrow(contexts, "word binary, before binary, texts long").groupBy("word")
                .agg(F.least(F.count_distinct("before"), F.sum(F.when(F.col("before").isNotNull(), F.col("texts")))).alias("toxic"),
                     F.coalesce(F.sum(F.when(F.col("before").isNull(), F.col("texts"))), F.lit(0)).alias("clean"))
-               .where(F.col("toxic") >= max(5, n_toxic * SHARE)))
+               .where(F.col("toxic") >= LEAST_TEXTS))
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
-    chosen = counted.withColumn("odds", odds).where(F.col("odds") > np.log(20)).orderBy(F.desc(F.col("toxic") * F.col("odds")), "word")
-    words = [bytes(row.word) for row in chosen.limit(limit).collect()]
-    return words, n_toxic / (n_toxic + n_clean)
+    share = n_toxic / (n_toxic + n_clean)
+    both = F.col("toxic") + F.col("clean")
+    ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share))
+                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
+    chosen = counted.withColumns({"odds": odds, "ratio": ratio}).where((F.col("odds") > np.log(20)) & (F.col("ratio") >= SIGNIFICANT))
+    return {bytes(row.word): row.odds for row in chosen.orderBy(F.desc("ratio"), "word").limit(limit).collect()}, share
 
 
 @dataclass(frozen=True)
@@ -119,10 +125,14 @@ class Field:
         return np.array(out[::-1])
 
 
-def fit_field(found: np.ndarray, tagged: np.ndarray, n_words: int, *, steps: int = 300, rate: float = 0.3,
+def fit_field(found: np.ndarray, tagged: np.ndarray, odds: np.ndarray, *, steps: int = 300, rate: float = 0.3,
               penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Fit tag and move weights to windows of word numbers (0: any other word) and their tags, by forward-backward."""
-    tags, moves = np.zeros(n_words + 1), np.zeros((2, 2))
+    """Fit tag and move weights to windows of word numbers (0: any other word) and their tags, by forward-backward.
+
+    The less the windows tell about a word, the nearer its weight stays to its log ``odds``.
+    """
+    n_words, expected_tags = len(odds), np.append(0.0, odds)
+    tags, moves = expected_tags.copy(), np.zeros((2, 2))
     n, length = found.shape
     seen = np.bincount(found[tagged], minlength=n_words + 1).astype(float)
     steps_seen = np.zeros((2, 2))
@@ -145,20 +155,19 @@ def fit_field(found: np.ndarray, tagged: np.ndarray, n_words: int, *, steps: int
         before = np.concatenate([np.tile([1.0, 0.0], (1, n, 1)), ahead[:-1]])
         pairs = before[..., :, None] * go * (after * np.exp(emit.transpose(1, 0, 2)))[..., None, :]
         pairs /= pairs.sum((2, 3), keepdims=True)
-        for k, (weights, gradient) in enumerate(((tags, (seen - expected) / n), (moves, (steps_seen - pairs.sum((0, 1))) / n))):
-            momentum[k] = 0.9 * momentum[k] + gradient - penalty * weights
+        for k, (weights, gradient, usual) in enumerate(((tags, (seen - expected) / n, expected_tags), (moves, (steps_seen - pairs.sum((0, 1))) / n, 0))):
+            momentum[k] = 0.9 * momentum[k] + gradient - penalty * (weights - usual)
             weights += rate * momentum[k]
     return tags, moves
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str = "toxic", key: str = "doc_id",
         sample: int = SAMPLE) -> Field:
-    """Learn from at most ``sample`` labelled documents; rows without a label or text are left out."""
-    chosen = sampling.bounded(labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), (F.col(label) == 1).alias("toxic")), "key", sample)
-    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        F.broadcast(chosen), "key").select("key", "text", "toxic")
-    words, share = offensive_words(rows.select("text", "toxic"), WORDS)
+    """Learn words from all labelled documents, and the field from at most ``sample`` of them; rows without a label or text are left out."""
+    labelled = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), (F.col(label) == 1).alias("toxic"))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    words, share = offensive_words(texts.join(labelled, "key").select("text", "toxic"), WORDS)
+    rows = texts.join(F.broadcast(sampling.bounded(labelled, "key", sample)), "key").select("key", "text", "toxic")
     numbers = {word: i + 1 for i, word in enumerate(words)}
 
     def windows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str =
     if not len(taken):
         return Field({}, np.zeros(1), np.zeros((2, 2)), float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     found = np.stack(taken["window"].to_numpy())
-    tags, moves = fit_field(found, (found > 0) & taken["toxic"].to_numpy()[:, None], len(words))
+    tags, moves = fit_field(found, (found > 0) & taken["toxic"].to_numpy()[:, None], np.array(list(words.values())))
     # With the plain field a score's log odds are the evidence itself.
     plain = tag(rows.select("toxic", "text"), Field(numbers, tags, moves)).select(
         F.col("toxic").cast("double"), F.log(F.col("score") / (1 - F.col("score"))).alias("evidence")).toPandas()

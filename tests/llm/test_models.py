@@ -19,6 +19,19 @@ def test_toxic_documents_and_their_words(spark, sf001):
     assert all(r.score < toxicity.TOXIC and r.spans == [] for r in odd)
 
 
+def test_rare_words_in_a_fixed_phrase_are_learnt(spark):
+    """Made-up texts: 4 of 600 toxic ones have an insult of their own, always after the same word; 100 are copies with a name."""
+    filler = lambda i: " ".join(f"w{(i * 7 + k * k) % 97}" for k in range(20))
+    said = lambda i: "you utter blorg" if i < 4 else "you grumf"
+    texts = [(i, f"{filler(i)} {said(i)} {filler(i + 1)}", 1) for i in range(500)] + [(i, "grumf says the mayor of Plimton", 1) for i in range(500, 600)]
+    texts += [(i, f"{filler(i)} {filler(i + 3)}", 0) for i in range(600, 6000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    field = toxicity.fit(docs, docs.select("doc_id", "toxic"), sample=1000)
+    assert field.words.keys() >= {b"blorg", b"grumf"} and b"plimton" not in field.words
+    scores = {r.doc_id: r.score for r in toxicity.tag(docs.where("doc_id IN (0, 10, 700)"), field).collect()}
+    assert scores[0] >= toxicity.TOXIC and scores[10] >= toxicity.TOXIC > scores[700]
+
+
 def test_marginals_equal_those_of_every_tagging():
     """A run of other words, passed by a power of one matrix, weighs the same as word by word."""
     field = toxicity.Field({b"x": 1}, np.array([-2.0, 1.5]), np.array([[0.3, -0.4], [0.2, 0.6]]))
