@@ -7,9 +7,10 @@ most texts have no candidates at all, and the others few. Sets
 with equal prefixes and sizes form one group; groups are filtered by size and
 by where they first meet, and only then are their members compared.
 
-Within a group of near copies not every pair matters, only what hangs together.
-So every bucket first compares its members with one of them, and a second round
-compares whatever is then still apart.
+To find what hangs together, not every pair matters. So every bucket first
+compares its members with one of them, and a second round compares whatever is
+then still apart. All links lie within the groups found so; to count them, the
+sets of a group are compared block by block, and only counts leave a block.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.llm import batches, documents
 from arenalytics.llm.components import components
+from arenalytics.llm.narrowing import split_by_slot
 from arenalytics.session import work_path
 
 #: Words of a shingle, and the similarity of linked texts in hundredths.
@@ -37,6 +39,9 @@ LEVELS = (1, 4, 64)
 #: At most so many slots are marked altogether, as a power of two; beyond it, shingles share slots, which costs time only.
 MOST_SLOTS = 30
 
+#: Sets in one of the blocks that a group of near copies is compared in, and shingles looked at together there.
+BLOCK, COLUMNS = 1024, 4096
+
 #: Shingles that a task gathers before it passes them on.
 GATHERED = 1 << 21
 
@@ -177,12 +182,68 @@ def _linked(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
     return both.withColumn("common", common).where(100 * F.col("common") >= similar * (total - F.col("common"))).select("x", "y")
 
 
-def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, similar: int = SIMILAR) -> DataFrame:
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each on the right."""
+    values = np.concatenate([*left, *right])
+    owners = np.repeat(np.arange(len(left) + len(right)), [len(own) for own in (*left, *right)])
+    _, columns, counts = np.unique(values, return_inverse=True, return_counts=True)
+    shared = counts > 1  # others can't be in two sets
+    columns, owners = (np.cumsum(shared) - 1)[columns[shared[columns]]], owners[shared[columns]]
+    order = np.argsort(columns, kind="stable")
+    columns, owners = columns[order], owners[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        own = slice(*np.searchsorted(columns, (start, start + COLUMNS)))
+        held = np.zeros((len(left) + len(right), COLUMNS), np.float32)
+        held[owners[own], columns[own] - start] = 1
+        common += held[:len(left)] @ held[len(left):].T
+    return common.astype(np.int64)
+
+
+def link_counts(sets: DataFrame, n_sets: int, similar: int, block: int = BLOCK) -> DataFrame:
+    """Return ``set_id`` and ``linked``, the documents whose sets are similar to it but not equal.
+
+    ``sets`` has ``set_id``, ``component``, ``documents`` (how many have the set)
+    and ``shingles``. Every pair within a component is compared. A large
+    component is dealt to pairs of blocks; small ones share a task.
+    """
+    large = sets.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") > block)
+    dealt = sets.join(F.broadcast(large), "component", "left").withColumn("blocks", F.coalesce(F.ceil(F.col("size") / block), F.lit(1))).withColumn(
+        "block", F.pmod(F.xxhash64("set_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "set_id", "component", "documents", "shingles", "block", (F.col("blocks") > 1).alias("large"), F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
+        F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(n_sets // block + 1))).alias("part"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)  # repeated rows are one set
+        table = table.take(pa.array(first))
+        groups, documents, blocks = (table[name].to_numpy() for name in ("component", "documents", "block"))
+        shingles = [own.values.to_numpy() for own in table["shingles"]]
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        linked = np.zeros(len(ids), np.int64)
+        order = np.argsort(groups, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+            x, y = (rows[blocks[rows] == low], rows[blocks[rows] == high]) if low < high else (rows, rows)
+            if not len(x) or not len(y):
+                continue
+            n, m = (np.array([len(shingles[i]) for i in side]) for side in (x, y))
+            common = common_shingles([shingles[i] for i in x], [shingles[i] for i in y])
+            links = (100 * common >= similar * (n[:, None] + m - common)) & (x[:, None] != y)
+            linked[x] += links @ documents[y]
+            if low < high:
+                linked[y] += documents[x] @ links
+        return pa.table({"set_id": ids, "linked": linked})
+
+    return dealt.groupBy("large", "part", "low", "high").applyInArrow(compare, "set_id long, linked long").groupBy("set_id").agg(F.sum("linked").alias("linked"))
+
+
+def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = WORDS, similar: int = SIMILAR,
+                count_links: bool = False, block: int = BLOCK) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
 
     Texts link if their distinct shingles of ``words`` words have a Jaccard
-    similarity of ``similar`` hundredths or more; no link between different texts
-    is lost. A null or empty text, or one without words, has no shingles and is
+    similarity of ``similar`` hundredths or more. With ``count_links`` a column
+    ``n_links`` tells how many other documents each links to. A null or empty text, or one without words, has no shingles and is
     alone. Rows with one id are one document. Ids are whole numbers.
     """
     spark = docs.sparkSession
@@ -192,7 +253,7 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     rows = spark.read.parquet(path)
 
     # Equal sets are one; the smallest id stands for it.
-    classes = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("set_id")).checkpoint()
+    classes = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("set_id"), F.count_distinct("doc_id").alias("documents")).checkpoint()
     sets = rows.where("size(tokens) > 0").select("doc_id", "n", "own", "rare", "tokens").join(
         classes.select(F.col("set_id").alias("doc_id")), "doc_id").distinct()
     members = sets.withColumn("group", F.xxhash64("n", "own", "tokens")).checkpoint()
@@ -223,11 +284,18 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     more = _linked(untried, rows, similar).checkpoint()
     if not more.isEmpty():
         labels = components(links.union(more))
-    named = classes.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select("a", "b", F.coalesce("component", "set_id").alias("component_id"))
-    return rows.select("doc_id", "n", "a", "b").join(named, ["a", "b"], "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "a", "b", "set_id", "documents", F.coalesce("component", "set_id").alias("component_id"))
+    found = ["doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count_links:
+        likely, _ = split_by_slot(rows.where("size(tokens) > 0").select("doc_id", "a", "b", "shingles"), F.col("doc_id"), labels, F.col("id"))
+        sets = likely.join(named.join(labels.select(F.col("id").alias("set_id")), "set_id").select(
+            F.col("set_id").alias("doc_id"), "a", "b", "documents", F.col("component_id").alias("component")), ["doc_id", "a", "b"]).withColumnRenamed("doc_id", "set_id")
+        named = named.join(link_counts(sets, labels.count(), similar, block), "set_id", "left")
+        found.append(F.coalesce(F.col("documents") - 1 + F.coalesce("linked", F.lit(0)), F.lit(0)).alias("n_links"))
+    return rows.select("doc_id", "n", "a", "b").join(named, ["a", "b"], "left").select(*found)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to."""
-    return near_copies(documents.read(spark, data_dir))
+    """The group of near copies that each document belongs to, and how many of them it links to itself."""
+    return near_copies(documents.read(spark, data_dir), count_links=True)
