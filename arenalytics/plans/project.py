@@ -9,7 +9,7 @@ from arenalytics.operators import landed, leaderboard
 from arenalytics.operators.reports import languages_by_country
 from arenalytics.plans import reports
 from arenalytics.session import checkpoint_root, work_path
-from arenalytics.sources.csv import LANGUAGE_STATS_COLUMNS, SOLVED_STATS_COLUMNS, write_report
+from arenalytics.sources.csv import LANGUAGE_STATS_COLUMNS, SOLVED_STATS_COLUMNS, write_csv
 from arenalytics.sources.responses import latest_per_key
 from arenalytics.sources.tables import read_table, table_path
 
@@ -38,8 +38,9 @@ def raw_to_country_reports(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Under ``out_dir`` the tables ``ranked_users``, ``solved_stats`` and
     ``language_stats`` replace those of an earlier run, so every job that reads
-    such tables runs on that folder; the sorted user list and the reports are
-    CSV beside them. Stats come from each user's latest response; one that is
+    such tables runs on that folder; the reports are
+    CSV beside them, and so is the sorted user list, in part files whose names
+    follow its order. Stats come from each user's latest response; one that is
     missing or unusable gives zeros and no languages."""
     checkpoint_root(spark)
     store = out_dir or work_path(spark, "project")
@@ -47,7 +48,7 @@ def raw_to_country_reports(spark: SparkSession, data_dir: str, out_dir: str | No
     ranked = leaderboard.sort_leaderboard(spark, listed.where(~F.col("username").isin(*NO_NAMES)))
     ranked.write.mode("overwrite").parquet(table_path(store, "ranked_users"))
     users = read_table(spark, store, "ranked_users")
-    write_report(users.orderBy("sort_order"), f"{store}/user_list")
+    write_csv(users.orderBy("sort_order"), f"{store}/user_list", single_file=False)
 
     names = users.select("username")
     responses = latest_per_key(read_table(spark, data_dir, "api_responses").where(F.col("family").isin("solved", "languages")))

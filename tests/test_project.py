@@ -1,4 +1,6 @@
+import csv
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -30,3 +32,14 @@ def test_reports_from_raw_input(spark, data_root, scratch, which):
     assert spark.read.option("header", True).csv(f"{scratch}/user_list").count() == len(listed)
     top = spark.read.option("header", True).csv(f"{scratch}/popular_languages_report").collect()
     assert {r.languagename: int(r.user_count) for r in top} == Counter(name for u, name in languages if u in listed)
+
+
+def test_user_list_is_sorted_across_part_files(spark, sf001, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        project.raw_to_country_reports(spark, sf001, scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(Path(scratch, "user_list").glob("part-*.csv"))
+    places = [int(row["sort_order"]) for part in parts for row in csv.DictReader(part.open(encoding="utf-8", newline=""))]
+    assert len(parts) > 1 and places == sorted(places) and places
