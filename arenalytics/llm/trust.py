@@ -18,8 +18,8 @@ from arenalytics.session import checkpoint_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Steps of the walk, the chance to go on at each, and the steps between two checkpoints.
-STEPS, DAMPING, KEPT = 12, 0.85, 4
+#: The walk ends when all ranks together change by less than this, the chance to go on at each step, and the steps between two checkpoints.
+TOLERANCE, DAMPING, KEPT = 1e-3, 0.85, 4
 
 
 @dataclass(frozen=True)
@@ -76,24 +76,29 @@ def host_edges(pages: DataFrame, hosts: DataFrame, html: str) -> DataFrame:
     return linked.union(both).groupBy(F.col("host").alias("source"), F.col("to").alias("target")).agg(F.sum("n").alias("n"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, *, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, *, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Walk from ``seeds`` (``kind``, ``host``, ``weight``) over ``edges`` (``kind``, ``source``, ``target``, ``n``).
 
-    Returns ``kind``, ``host`` and ``rank``. What a host without edges would pass
+    Returns ``kind``, ``host`` and ``rank``. The walk goes on until it reaches no
+    new host and the ranks change by less than ``tolerance``. What a host without edges would pass
     on is left out, which changes all ranks of a kind by one factor.
     """
     out = edges.groupBy("kind", "source").agg(F.sum("n").alias("total"))
     shares = edges.join(out, ["kind", "source"]).select(
         "kind", F.col("source").alias("host"), "target", (damping * F.col("n") / F.col("total")).alias("share")).checkpoint()
     start = seeds.select("kind", "host", ((1 - damping) * F.col("weight")).alias("rank"))
-    ranks = start
-    for step in range(1, steps + 1):
-        passed = ranks.join(shares, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if step % KEPT == 0 and step < steps:
-            ranks = ranks.checkpoint()
-    return ranks
+    start = ranks = start.checkpoint()
+    while True:
+        before = ranks.withColumnRenamed("rank", "old")
+        for _ in range(KEPT):
+            passed = ranks.join(shares, ["kind", "host"]).select(
+                "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
+            ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        new, change = ranks.join(before, ["kind", "host"], "left").agg(
+            F.count_if(F.col("old").isNull()), F.sum(F.abs(F.col("rank") - F.coalesce("old", F.lit(0.0))))).first()
+        if not new and (change or 0) < tolerance:
+            return ranks
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], *, key: str = "page_id", url: str = "url", html: str = "html",

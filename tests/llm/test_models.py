@@ -92,3 +92,11 @@ def test_verdicts_follow_rules_then_links(spark):
         0: ("", "", None, "allow"), 1: ("", "", None, "allow"), 2: ("a.example.org", "/es/1", "example.org/es/", "block"),
         3: ("example.org", "/x", "org/", "allow"), 4: ("shop.com", "/de/1", "com/de/", "block"), 5: ("friend.net", "/1", None, "allow"),
         6: ("foe.net", "/a/b", None, "block"), 7: ("org", "", None, "allow"), 8: ("notorg", "/fr/", None, "allow")}
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    """Made-up hosts, each with a link to the next; only the last one leads to a blocked page."""
+    hosts = [f"h{i}.net" for i in range(18)] + ["shop.com"]
+    rows = [(i, f"http://{host}/de/1", f'<a href="http://{after}/">x</a>') for i, (host, after) in enumerate(zip(hosts, [*hosts[1:], ""]))]
+    found = trust.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), trust.RULES)
+    assert {r.verdict for r in found.collect()} == {"block"}
