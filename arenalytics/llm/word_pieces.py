@@ -14,12 +14,14 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,8 +34,15 @@ NEVER = np.iinfo(np.int64).max
 #: Symbols of a word from which on it is merged by itself: rounds would go over all of it for each pair.
 LONG = 1 << 11
 
-#: Characters of distinct chunks whose ids one worker keeps.
-KEPT = 1 << 22
+#: Distinct chunks whose ids one worker keeps, and ids decoded together.
+KEPT, DECODED = 1 << 19, 1 << 20
+
+#: The bytes that stand for themselves in byte-level vocabularies; the others follow from 256 on.
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+#: The code of the character that stands for each byte.
+BYTE_CODES = np.zeros(256, np.uint16)
+BYTE_CODES[PRINTED + sorted({*range(256)} - {*PRINTED})] = [*PRINTED, *range(256, 512 - len(PRINTED))]
 
 
 class Vocabulary:
@@ -62,6 +71,10 @@ class Vocabulary:
         names[list(ids.values())] = list(ids)
         return names
 
+    @cached_property
+    def texts(self) -> pa.Array:
+        return pa.array(self.names, pa.string())
+
     @cached_property
     def added(self) -> dict[str, int]:
         return {token["content"]: token["id"] for token in self.parts["added_tokens"]}
@@ -78,6 +91,19 @@ class Vocabulary:
             raise ValueError("The vocabulary must drop white space between words")
         return tokenizer
 
+    @cached_property
+    def special(self) -> re.Pattern:
+        """What only the library splits: added tokens, and characters that not every Unicode version sees alike."""
+        return re.compile("|".join(["[^\x21-\x7e\xa1-\u024f]", *map(re.escape, self.added)]))
+
+    @cached_property
+    def plain(self) -> tuple[dict[int, str], regex.Pattern]:
+        """For all other text: how each character is normalised, and the pattern of a word or a line end."""
+        normalizer = self.library.normalizer
+        codes = [*range(0x21, 0x7f), *range(0xa1, 0x250)]
+        split = next(s for s in self.parts["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
+        return {c: normalizer.normalize_str(chr(c)) for c in codes if normalizer}, regex.compile(rf"\n|{split['pattern']['Regex']}")
+
     @cached_property
     def symbols(self) -> np.ndarray:
         """The ids of each byte's character, inside a word and at its end."""
@@ -115,25 +141,28 @@ class Vocabulary:
 def merge_words(vocabulary: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge words that lie end to end in ``symbols``; return the ids in the same form, and how many each word has."""
     owners = np.repeat(np.arange(len(lengths)), lengths)
-    finished: list[tuple[np.ndarray, np.ndarray]] = []
+    finished = [(owners[:0], symbols[:0])]
+    ranks, made = vocabulary.ranks(symbols, np.append(symbols[1:], 0))
+    ranks[np.cumsum(lengths[lengths > 0]) - 1] = NEVER
     while len(symbols):
-        last = np.append(owners[1:] != owners[:-1], True)
-        ranks, made = vocabulary.ranks(symbols, np.append(symbols[1:], 0))
-        ranks[last] = NEVER
-        starts = np.flatnonzero(np.append(True, last[:-1]))
-        sizes = np.diff(np.append(starts, len(symbols)))
-        lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
+        starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+        lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.append(starts, len(symbols))))
         done = lowest == NEVER
         finished.append((owners[done], symbols[done]))
         chosen = (ranks == lowest) & ~done
-        # Where one symbol repeats, its pairs overlap: every other one counts, from the left.
-        places = np.arange(len(symbols))
-        before = np.maximum.accumulate(np.where(chosen, -1, places))
-        chosen &= (places - before) % 2 == 1
-        symbols = np.where(chosen, made, symbols)
+        if (chosen[1:] & chosen[:-1]).any():
+            # Where one symbol repeats, its pairs overlap: every other one counts, from the left.
+            places = np.arange(len(symbols))
+            chosen &= (places - np.maximum.accumulate(np.where(chosen, -1, places))) % 2 == 1
         kept = ~done & ~np.append(False, chosen[:-1])
-        symbols, owners = symbols[kept], owners[kept]
-    owners, symbols = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*finished) if finished else ((), ())))
+        symbols, ranks = np.where(chosen, made, symbols)[kept], ranks[kept]
+        owners, made, chosen = owners[kept], made[kept], chosen[kept]
+        # Only new symbols and those before them are in new pairs.
+        new = np.flatnonzero(chosen | np.append(chosen[1:], False))
+        after = np.minimum(new + 1, len(symbols) - 1)
+        found, made[new] = vocabulary.ranks(symbols[new], symbols[after])
+        ranks[new] = np.where((after > new) & (owners[after] == owners[new]), found, NEVER)
+    owners, symbols = (np.concatenate(side) for side in zip(*finished))
     return symbols[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(lengths))
 
 
@@ -160,27 +189,75 @@ def merge_long_word(vocabulary: Vocabulary, symbols: np.ndarray) -> list[int]:
     return [symbol for symbol in word if symbol >= 0]
 
 
-class ChunkIds(dict):
-    """Ids of the chunks between spaces and line ends; starts afresh when full, so that memory stays bounded."""
+class Numbers(dict):
+    """Numbers of keys, given as they are met."""
+
+    def __missing__(self, key: bytes | str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+def gathered(values: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` with the given numbers, one after the other, and the length of each; ``ends`` starts with zero."""
+    lengths = (ends[1:] - ends[:-1])[numbers]
+    shift = ends[numbers] - (np.cumsum(lengths) - lengths)
+    return values[np.repeat(shift, lengths) + np.arange(lengths.sum())], lengths
+
+
+class Encoder:
+    """Ids of the chunks between white space; starts afresh when full, so that memory stays bounded."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary, self.size = vocabulary, 0
-
-    def learn(self, chunks: Iterable[str]) -> None:
-        """Add the ids of all ``chunks`` not known yet, merging their words together."""
-        if self.size > KEPT:
-            self.clear()
-            self.size = 0
-        new = [chunk for chunk in set(chunks) if chunk not in self]
-        self.size += sum(map(len, new))
-        # A part is the text of a word, or the id of an added token.
-        parts = [list(self.parts_of(chunk)) for chunk in new]
-        words = list({part for found in parts for part in found if isinstance(part, str)})
-        ids = dict(zip(words, self.ids_of_words(words)))
-        for chunk, found in zip(new, parts):
-            self[chunk] = list(chain.from_iterable(ids[part] if isinstance(part, str) else (part,) for part in found))
+        self.vocabulary = vocabulary
+        self.forget()
+
+    def forget(self) -> None:
+        self.chunks, self.ids, self.ends = Numbers(), np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has."""
+        if len(self.chunks) > KEPT:
+            self.forget()
+        split = [text.split() for text in texts]
+        known = len(self.chunks)
+        numbers = np.fromiter(map(self.chunks.__getitem__, chain.from_iterable(split)), np.int64)
+        self.learn([chunk.decode() for chunk in islice(self.chunks, known, None)])
+        ids, lengths = gathered(self.ids, self.ends, numbers)
+        return ids, np.diff(np.append(0, np.cumsum(lengths))[np.cumsum([0, *map(len, split)])])
+
+    def learn(self, chunks: list[str]) -> None:
+        """Add the ids of new chunks, merging all their words together."""
+        vocabulary, words = self.vocabulary, Numbers()
+        cases, pattern = vocabulary.plain
+        special = [vocabulary.special.search(chunk) is not None for chunk in chunks]
+        line = "\n".join("" if other else chunk for chunk, other in zip(chunks, special)).translate(cases)
+        found = np.fromiter((words[word] if word != "\n" else -1 for word in pattern.findall(line)), np.int64)
+        # The library gives words in characters that stand for bytes; an added token counts as a word below zero.
+        n_plain, others = len(words), Numbers()
+        parts = {i: [-2 - part if isinstance(part, int) else n_plain + others[part] for part in self.parts_of(chunks[i])]
+                 for i in np.flatnonzero(special).tolist()}
+        codes = [BYTE_CODES[np.frombuffer("".join(words).encode(), np.uint8)], np.frombuffer("".join(others).encode("utf-16-le"), np.uint16)]
+        lengths = np.array([*(len(word.encode()) for word in words), *map(len, others)], np.int64)
+        ids, counts = self.ids_of_words(np.concatenate(codes), lengths)
+        added = np.arange(len(vocabulary.names))  # behind the words, each id of an added token by itself
+        ids, ends = np.append(ids, added), np.cumsum(np.concatenate([[0], counts, np.ones(len(added), np.int64)]))
+
+        own = np.bincount(np.cumsum(found == -1)[found >= 0], minlength=len(chunks)) if len(chunks) else np.zeros(0, np.int64)
+        order = found[found >= 0]
+        if parts:
+            own[list(parts)] = list(map(len, parts.values()))
+            numbers = np.zeros(own.sum(), np.int64)
+            of_other = np.repeat(np.array(special), own)
+            numbers[~of_other] = order
+            numbers[of_other] = list(chain.from_iterable(parts.values()))
+            order = np.where(numbers < 0, len(lengths) - 2 - numbers, numbers)
+        new, sizes = gathered(ids, ends, order)
+        per_chunk = np.diff(np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(own))])
+        self.ids = np.concatenate([self.ids, new.astype(np.int32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(per_chunk)])
 
     def parts_of(self, chunk: str) -> Iterator[str | int]:
+        """The words of a chunk by the library, and the ids of its added tokens."""
         library, added = self.vocabulary.library, self.vocabulary.added
         for text in self.vocabulary.added_pattern.split(chunk) if self.vocabulary.added_pattern else [chunk]:
             if text in added:
@@ -189,30 +266,19 @@ class ChunkIds(dict):
                 plain = library.normalizer.normalize_str(text) if library.normalizer else text
                 yield from (word for word, _ in library.pre_tokenizer.pre_tokenize_str(plain))
 
-    def ids_of_words(self, words: list[str]) -> Iterator[list[int]]:
-        """The ids of each word, given in the characters that stand for its bytes."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        codes = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
-        ends = np.zeros(len(codes), np.int64)
-        ends[np.cumsum(lengths) - 1] = 1
-        symbols = self.vocabulary.symbols[ends, codes]
+    def ids_of_words(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, given end to end in the codes that stand for their bytes, and how many each has."""
+        ends = np.cumsum(lengths)
+        last = np.zeros(len(codes), np.int64)
+        last[ends - 1] = 1
+        symbols = self.vocabulary.symbols[last, codes]
         long = lengths > LONG
-        short, counts = merge_words(self.vocabulary, symbols[~np.repeat(long, lengths)], lengths[~long])
-        short, bounds = short.tolist(), iter(np.cumsum(counts).tolist())
-        start = 0
-        for i, end in enumerate(np.cumsum(lengths).tolist()):
-            if long[i]:
-                yield merge_long_word(self.vocabulary, symbols[end - lengths[i]:end])
-            else:
-                stop = next(bounds)
-                yield short[start:stop]
-                start = stop
-
-    def of(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; a null has none."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self.learn(chain.from_iterable(split))
-        return [np.fromiter(chain.from_iterable(map(self.__getitem__, chunks)), np.int32) for chunks in split]
+        ids, counts = merge_words(self.vocabulary, symbols[~np.repeat(long, lengths)], np.where(long, 0, lengths))
+        for i in np.flatnonzero(long).tolist():
+            merged = merge_long_word(self.vocabulary, symbols[ends[i] - lengths[i]:ends[i]])
+            ids = np.insert(ids, counts[:i].sum(), merged)
+            counts[i] = len(merged)
+        return ids, counts
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -231,23 +297,37 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, doc_id: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def apply(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = ChunkIds(shared.value)
+        encoder = Encoder(shared.value)
         for part in batches.pieces(rows, "text"):
-            ids = known.of(part.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            ids, counts = encoder.encode(batches.raw_texts(part.column("text")))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return source.mapInArrow(apply, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
-def joined(vocabulary: Vocabulary, column: pa.Array) -> Iterator[tuple[np.ndarray, str]]:
-    """The ids of each list and their texts, with a space between two; a null list has none."""
-    for own in column:
-        ids = own.values.to_numpy() if own.is_valid else np.zeros(0, np.int32)
-        names = vocabulary.names[ids].tolist() if not len(ids) or ids.min() >= 0 else [None]
-        if None in names:
-            raise ValueError("An id is not in the vocabulary")
-        yield ids, " ".join(names)
+def decoded(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
+    """The texts of each list's ids, with a space between two; a null list has none."""
+    column = pc.fill_null(column, pa.scalar([], column.type))
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    if len(ids) and (ids.min() < 0 or ids.max() >= len(vocabulary.names)):
+        raise ValueError("An id is not in the vocabulary")
+    texts = vocabulary.texts.take(pa.array(ids))
+    if texts.null_count:
+        raise ValueError("An id is not in the vocabulary")
+    ends = np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), texts), " ")
+
+
+def slices(rows: Iterator[pa.RecordBatch], ids: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with a bounded number of ids; a single longer list makes a run of its own."""
+    for batch in rows:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // DECODED, prepend=0))
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids", to: str = "decoded") -> DataFrame:
@@ -258,10 +338,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids", to:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def join(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            keep = [i for i, name in enumerate(batch.schema.names) if name != to]
-            texts = pa.array([text for _, text in joined(shared.value, batch.column(ids))], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in keep), texts], [*(batch.schema.names[i] for i in keep), to])
+        for part in slices(rows, ids):
+            keep = [i for i, name in enumerate(part.schema.names) if name != to]
+            yield pa.RecordBatch.from_arrays([*(part.column(i) for i in keep), decoded(shared.value, part.column(ids))],
+                                             [*(part.schema.names[i] for i in keep), to])
 
     return encoded.mapInArrow(join, encoded.drop(to).schema.add(to, "string"))
 
@@ -274,12 +354,12 @@ def digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def digest(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            found = [(len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
-                     for ids, text in joined(shared.value, batch.column("ids"))]
-            counts, of_ids, of_texts = zip(*found) if found else ((), (), ())
+        sha = lambda data: hashlib.sha256(data).hexdigest()
+        for part in slices(rows, "ids"):
+            ids = [own.values.to_numpy().astype("<u4") if own.is_valid else np.zeros(0, "<u4") for own in part.column("ids")]
+            texts = batches.raw_texts(decoded(shared.value, part.column("ids")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())],
+                [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(map(sha, ids), pa.string()), pa.array(map(sha, texts), pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

@@ -13,7 +13,7 @@ from arenalytics.llm import word_pieces
 # Made-up texts with odd spacing, scripts, repeated letters, added tokens and very long words.
 ODD = [None, "", " \n\t ", "a", "aaaaaaa AAAA aaaaaaaaaaa", "Don't  RE-do it's 12345 %%%", "İstanbul ΑΣ ΣΑΣ été ́x ÜBER",
        "漢字🙂🙂 a b c　d\x00e", "x<|endoftext|>y <|startoftext|> <|endoftext|<|endoftext|>", "the quick brown fox " * 50,
-       "abcab" * 900, "z" * 5000, "漢字かな" * 800, "thethethe" * 400 + "'s"]
+       "abcab" * 900, "z" * 5000, "漢字かな" * 800, "漢字 " + "x" * 3000 + "Σ ok <|endoftext|>" + "y" * 2100, "thethethe" * 400 + "'s"]
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +36,15 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, vocabulary, lib
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
-@settings(max_examples=200, deadline=None)
+def ids_of(encoder, texts):
+    ids, counts = encoder.encode([text.encode() for text in texts])
+    return [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] if texts else []
+
+
+@settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"])) | st.text("abcth e'sS\n"), max_size=5))
 def test_any_text_gets_the_ids_of_the_library(vocabulary, library, texts):
-    found = word_pieces.ChunkIds(vocabulary).of(texts)
-    assert [ids.tolist() for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids_of(word_pieces.Encoder(vocabulary), texts) == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize("word", ["abcab" * 5, "aaaaaaa", "internationalisation", "q"])
@@ -50,11 +54,11 @@ def test_long_words_merge_as_short_ones(vocabulary, word):
 
 
 def test_what_is_kept_stays_bounded(vocabulary, library, monkeypatch):
-    monkeypatch.setattr(word_pieces, "KEPT", 10)
-    known = word_pieces.ChunkIds(vocabulary)
+    monkeypatch.setattr(word_pieces, "KEPT", 2)
+    encoder = word_pieces.Encoder(vocabulary)
     for text in ("some words here", "other words there", "some words here"):
-        assert known.of([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
-        assert len(known) <= 3
+        assert ids_of(encoder, [text]) == [library.encode(text, add_special_tokens=False).ids]
+        assert len(encoder.chunks) <= 3
 
 
 def test_digests(spark, vocabulary):
