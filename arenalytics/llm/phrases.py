@@ -6,16 +6,17 @@ places of one phrase; extending it by a word to the left or right gives the
 longer phrases with their counts, for all phrases of a length at once. Counts
 of equal phrases are then summed across shards.
 
-No part of a frequent phrase is rarer than the phrase. So words are counted
-first, then pairs of frequent words, and only what consists of frequent pairs
-is extended further. What is frequent is known in the shards from a bit map of
-bounded size; when it fills up, more is counted than needs to be.
+No part of a frequent phrase is rarer than the phrase. So the hashes of words
+are counted first, then those of pairs of frequent words, and only runs of
+frequent pairs are indexed. What is frequent is known in the shards from bit
+maps of bounded size; when one fills up, more is indexed than needs to be.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -42,32 +43,29 @@ SHARD = 1 << 20
 #: Slots of the bit map of frequent phrases, and those of one part of it (as powers of two).
 SLOTS, PART_SLOTS = 27, 19
 
-#: Lower case for A-Z, a space for a tab, and a line end for each sign that ends a piece of text.
-PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
+#: Lower case for A-Z, a space for a tab, and a byte that no text has for each sign that ends a piece.
+PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slots(hashes: list[np.ndarray]) -> np.ndarray:
-    """The slot of each phrase, from the hashes of its first words, its second ones and so on."""
-    found = np.zeros(len(hashes[0]), np.uint64)
-    for own in hashes:
-        found = (found ^ (found >> np.uint64(29))) * _STEP + own
-    return ((found ^ (found >> np.uint64(32))) * _STEP) >> np.uint64(64 - SLOTS)
-
-
 def word_hash(lang: str, word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang))
 
 
+def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = ((first ^ (first >> np.uint64(29))) * _STEP + second) * _STEP
+    return (mixed ^ (mixed >> np.uint64(32))) * _STEP
+
+
 class BitMap:
-    """The slots of frequent phrases of one length."""
+    """Which hashes are frequent, by their first bits."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
-    def holds(self, hashes: list[np.ndarray]) -> np.ndarray:
-        found = slots(hashes)
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        found = hashes >> np.uint64(64 - SLOTS)
         return (self.bits[found >> np.uint64(3)] >> (found & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -104,7 +102,8 @@ class WordIndex:
 
     def words(self) -> Phrases:
         starts = self.left.starts
-        return Phrases([np.arange(1, len(starts) - 1)], np.diff(starts)[1:], starts[1:-1], starts[1:-1])
+        found = Phrases([np.arange(1, len(starts) - 1)], np.diff(starts)[1:], starts[1:-1], starts[1:-1])
+        return found.where(found.counts > 0)
 
     def extend(self, phrases: Phrases, to_left: bool) -> Phrases:
         """All phrases that are one word longer on one side."""
@@ -125,124 +124,123 @@ class WordIndex:
         return longer.where(added > 0)
 
 
-def phrases_of(text: np.ndarray, hashes: np.ndarray, frequent: list[BitMap], longest: int) -> Iterator[Phrases]:
-    """Phrases of a shard with one word more than those in ``frequent``, up to ``longest`` words.
+@dataclass(frozen=True)
+class Shard:
+    """Texts as the numbers of their words, with zero after each piece; and the language, text and hash of each number."""
 
-    ``frequent`` tells of one word, of two and so on. Every part of a phrase of
-    such a length is in it.
-    """
-    if longest == 1:
-        counts = np.bincount(text, minlength=len(hashes))[1:]
-        yield Phrases([np.arange(1, len(hashes))], counts, counts, counts)
-        return
-    if frequent:
-        text = np.where(np.append(False, frequent[0].holds([hashes[1:]]))[text], text, 0)
-    index = WordIndex(text)
-    found = index.words()
-    found = found.where(found.counts > 0)
-    for length in range(1, longest + 1):
-        if length > 1:
-            found = index.extend(found, to_left=length % 2 == 1)
-        for k, known in enumerate(frequent[1:], 2):
-            if length >= k:
-                ends = found.words[:k], found.words[-k:]
-                found = found.where(np.logical_and(*(known.holds([hashes[own] for own in side]) for side in ends)))
-        if length > len(frequent):
-            yield found
-
-
-def phrase_counts(docs: DataFrame, longest: int, frequent: list[BitMap], least: int, *, text: str, lang: str) -> DataFrame:
-    """Return ``lang``, ``phrase``, its number of ``words`` and ``n``, for phrases longer than those in ``frequent``
-    that occur ``least`` times. Where words are counted, a null phrase has the number of all words."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def count_shard(parts: list[np.ndarray], names: dict[tuple[str, bytes], int]) -> Iterator[pa.RecordBatch]:
-        langs, words = zip(*names) if names else ((), ())
-        hashes = np.array([0, *map(word_hash, langs, words)], np.uint64)
-        langs, words = pa.array([None, *langs], pa.string()), pa.array([None, *words], pa.binary()).cast(pa.string())
-        text = np.concatenate([np.zeros(0, np.int64), *parts])
-        if not shared.value:
-            total = pa.table({"lang": langs, "n": np.bincount(text, minlength=len(langs))}).slice(1).group_by("lang").aggregate([("n", "sum")])
-            yield pa.RecordBatch.from_arrays([total["lang"].combine_chunks(), pa.nulls(len(total), pa.string()), pa.array([0] * len(total), pa.int32()),
-                                              total["n_sum"].combine_chunks()], ["lang", "phrase", "words", "n"])
-        for found in phrases_of(text, hashes, shared.value, longest):
-            phrase = pc.binary_join_element_wise(*(words.take(pa.array(own)) for own in found.words), " ")
-            yield pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(found.words[0])), phrase, pa.array(np.full(len(phrase), len(found.words), np.int32)), pa.array(found.counts)],
-                ["lang", "phrase", "words", "n"])
-
-    def count_texts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[tuple[str, bytes], int] = {}
-        by_lang: dict[str, WordNumbers] = {}
-        parts, size, number = [], 0, count(1)
-        for part in batches.pieces(rows, "text"):
-            for lang, raw in zip(part.column("lang").to_pylist(), batches.raw_texts(part.column("text"))):
-                numbers = by_lang.setdefault(lang, WordNumbers(number))
-                own = np.fromiter(map(numbers.__getitem__, filter(None, raw.translate(PIECES).replace(b"\n", b" \n ").split(b" "))), np.int64)
-                parts += [own, np.zeros(1, np.int64)]
-                size += len(own)
-                if size >= SHARD:
-                    names = {(lang, word): k for lang, own in by_lang.items() for word, k in own.items() if k}
-                    yield from count_shard(parts, dict(sorted(names.items(), key=lambda item: item[1])))
-                    by_lang, parts, size, number = {}, [], 0, count(1)
-        names = {(lang, word): k for lang, own in by_lang.items() for word, k in own.items() if k}
-        yield from count_shard(parts, dict(sorted(names.items(), key=lambda item: item[1])))
+    text: np.ndarray
+    langs: list[str | None]
+    words: list[bytes | None]
 
-    source = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    found = source.mapInArrow(count_texts, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return found.where((F.col("n") >= least) | F.col("phrase").isNull())
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return np.array([0, *map(word_hash, self.langs[1:], self.words[1:])], np.uint64)
 
+    def pairs(self, words: BitMap) -> tuple[np.ndarray, np.ndarray]:
+        """Where two frequent words follow each other, and the hash of each such pair."""
+        known = np.append(False, words.holds(self.hashes[1:]))[self.text]
+        at = np.flatnonzero(known[:-1] & known[1:])
+        return at, pair_hash(self.hashes[self.text[at]], self.hashes[self.text[at + 1]])
 
-class WordNumbers(dict):
+    def runs(self, words: BitMap, pairs: BitMap) -> np.ndarray:
+        """The text without what is in no frequent pair, and with zero wherever a pair isn't frequent."""
+        at, hashes = self.pairs(words)
+        goes_on = np.zeros(len(self.text), bool)
+        goes_on[at[pairs.holds(hashes)]] = True
+        kept = goes_on | np.append(False, goes_on[:-1])
+        return np.insert(self.text[kept], np.flatnonzero(~goes_on[kept]) + 1, 0)
+
+
+class Words(dict):
     """The numbers of one language's words in a shard, given as they are met; the end of a piece is zero."""
 
-    def __init__(self, numbers: Iterator[int]):
-        super().__init__({b"\n": 0})
-        self.numbers = numbers
+    def __init__(self, lang: str, shard: Shard):
+        super().__init__({b"\xff": 0})
+        self.lang, self.shard = lang, shard
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = next(self.numbers)
+        self[word] = number = len(self.shard.words)
+        self.shard.words.append(word)
+        self.shard.langs.append(self.lang)
         return number
 
 
-def bit_map(phrases: DataFrame) -> BitMap:
-    """The slots of all ``phrase`` in a table with ``lang``. Parts of it are made in Spark; its size is fixed."""
-
-    def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in rows:
-            split = [[word_hash(lang, word) for word in phrase.split(b" ")]
-                     for lang, phrase in zip(part.column("lang").to_pylist(), batches.raw_texts(part.column("phrase")))]
-            found = slots(list(np.array(split, np.uint64).T)) if split else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array((found >> np.uint64(PART_SLOTS)).astype(np.int32)),
-                                              pa.array((found & np.uint64((1 << PART_SLOTS) - 1)).astype(np.int32))], ["part", "slot"])
+def shards(rows: Iterator[pa.RecordBatch], words: int) -> Iterator[Shard]:
+    """Gather texts with their languages into shards of so many words."""
+    parts, size, by_lang, shard = [], 0, {}, Shard(np.zeros(0, np.int64), [None], [None])
+    for part in batches.pieces(rows, "text"):
+        for lang, raw in zip(part.column("lang").to_pylist(), batches.raw_texts(part.column("text"))):
+            if lang not in by_lang:
+                by_lang[lang] = Words(lang, shard)
+            found = (raw.translate(PIECES) + b"\xff").replace(b"\xff", b" \xff ").split(b" ")
+            parts.append(np.fromiter(map(by_lang[lang].__getitem__, filter(None, found)), np.int64))
+            size += len(parts[-1])
+            if size >= words:
+                yield replace(shard, text=np.concatenate(parts))
+                parts, size, by_lang, shard = [], 0, {}, Shard(shard.text, [None], [None])
+    if parts:
+        yield replace(shard, text=np.concatenate(parts))
+
+
+def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_words: int) -> BitMap:
+    """The hashes of words, or of pairs of frequent ``words``, that occur ``least`` times in all of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(rows, shard_words):
+            found, counts = (np.unique(shard.pairs(shared.value)[1], return_counts=True) if shared.value
+                             else (shard.hashes[1:], np.bincount(shard.text, minlength=len(shard.words))[1:]))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
     def mark(table: pa.Table) -> pa.Table:
         held = np.zeros(1 << PART_SLOTS, bool)
-        held[table["slot"].to_numpy()] = True
+        held[table["slot"].to_numpy() & (1 << PART_SLOTS) - 1] = True
         return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())})
 
-    marked = phrases.select("lang", "phrase").mapInArrow(place, "part int, slot int").distinct().groupBy("part").applyInArrow(mark, "part int, bits binary")
+    found = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slots = found.select(F.shiftrightunsigned("hash", 64 - SLOTS).alias("slot")).distinct()
+    marked = slots.withColumn("part", F.shiftright("slot", PART_SLOTS)).groupBy("part").applyInArrow(mark, "part long, bits binary")
     bits = np.zeros((1 << SLOTS - PART_SLOTS, 1 << PART_SLOTS - 3), np.uint8)
     for row in marked.toLocalIterator():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return BitMap(bits.ravel())
 
 
-def frequent_phrases(docs: DataFrame, *, longest: int = LONGEST, least: int = LEAST, text: str = "text", lang: str = "lang") -> DataFrame:
+def frequent_phrases(docs: DataFrame, *, longest: int = LONGEST, least: int = LEAST, text: str = "text", lang: str = "lang",
+                     shard_words: int = SHARD) -> DataFrame:
     """Every phrase of at most ``longest`` words that occurs ``least`` times in its language, as ``lang``, ``phrase``,
     ``words`` and ``n``, stored in the work folder; and for each language one row with a null phrase and all its words."""
+    source = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
+    words = frequent_hashes(source, None, least, shard_words)
+    shared = docs.sparkSession.sparkContext.broadcast((words, frequent_hashes(source, words, least, shard_words)))
+
+    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = shared.value
+        for shard in shards(rows, shard_words):
+            langs, names = pa.array(shard.langs, pa.string()), pa.array(shard.words, pa.binary()).cast(pa.string())
+            counts = np.bincount(shard.text, minlength=len(shard.words))
+            total = pa.table({"lang": langs, "n": counts}).slice(1).group_by("lang").aggregate([("n", "sum")]).combine_chunks()
+            yield pa.RecordBatch.from_arrays([*(total[name].combine_chunks() for name in ("lang", "n_sum")), pa.nulls(len(total), pa.string()),
+                                              pa.array([0] * len(total), pa.int32())], ["lang", "n", "phrase", "words"])
+            known = np.flatnonzero(np.append(False, words.holds(shard.hashes[1:])))
+            index = WordIndex(shard.runs(words, pairs))
+            longer = index.words()
+            for length in range(1, longest + 1):
+                if length > 1:
+                    longer = index.extend(longer, to_left=length % 2 == 1)
+                columns, n = (longer.words, longer.counts) if length > 1 else ([known], counts[known])
+                phrase = pc.binary_join_element_wise(*(names.take(pa.array(own)) for own in columns), " ")
+                yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0])), pa.array(n), phrase, pa.array(np.full(len(n), length, np.int32))],
+                                                 ["lang", "n", "phrase", "words"])
+
     path = work_path(docs.sparkSession, "phrases")
-    frequent: list[BitMap] = []
-    for length in sorted({1, min(2, longest), longest}):
-        phrase_counts(docs, length, frequent, least, text=text, lang=lang).write.mode("append").parquet(path)
-        stored = docs.sparkSession.read.parquet(path)
-        if length < longest:
-            frequent.append(bit_map(stored.where(F.col("words") == length)))
-    return stored
+    found = source.mapInArrow(count, "lang string, n long, phrase string, words int").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    found.where((F.col("n") >= least) | F.col("phrase").isNull()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def collocations(docs: DataFrame, *, longest: int = LONGEST, least: int = LEAST, listed: int = LISTED,
-                 text: str = "text", lang: str = "lang") -> DataFrame:
+                 text: str = "text", lang: str = "lang", shard_words: int = SHARD) -> DataFrame:
     """The first ``listed`` phrases of each language by how well their words stick together.
 
     A phrase has ``a`` occurrences. Cut in two, its parts have ``l`` and ``r``,
@@ -252,7 +250,7 @@ def collocations(docs: DataFrame, *, longest: int = LONGEST, least: int = LEAST,
     out. Ties go to the more frequent phrase, then by name. A null language is
     ``und``; a null or empty text has no words, and repeated rows count each.
     """
-    counts = frequent_phrases(docs, longest=longest, least=least, text=text, lang=lang)
+    counts = frequent_phrases(docs, longest=longest, least=least, text=text, lang=lang, shard_words=shard_words)
     phrases = counts.where("words > 1").select("lang", "phrase", "words", F.col("n").alias("a"))
     shorter = F.array(F.expr("substr(phrase, length(substring_index(phrase, ' ', 1)) + 2)"),
                       F.expr("substr(phrase, 1, length(phrase) - length(substring_index(phrase, ' ', -1)) - 1)"))

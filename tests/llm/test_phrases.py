@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from arenalytics.llm import phrases
@@ -45,22 +46,25 @@ def made_up_rows(seed, size=160):
     return rows + [(size, None, "en"), (size + 1, "", None), (size + 2, " \n.", "xx"), (0, rows[0][1], "en")]
 
 
-@pytest.mark.parametrize("seed,shard,slots", [(1, 1 << 20, 27), (2, 100, 27), (3, 500, 20)])
-def test_phrases_equal_those_counted_one_by_one(spark, monkeypatch, seed, shard, slots):
-    monkeypatch.setattr(phrases, "SHARD", shard)
+@pytest.mark.parametrize("seed,shard_words", [(1, 1 << 20), (2, 100), (3, 500)])
+def test_phrases_equal_those_counted_one_by_one(spark, seed, shard_words):
     rows = made_up_rows(seed)
     docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, lang string, phrase string, n int").repartition(3)
     for listed in (2000, 5):
-        found = sorted(map(tuple, phrases.collocations(docs, least=6, listed=listed).collect()))
+        found = sorted(map(tuple, phrases.collocations(docs, least=6, listed=listed, shard_words=shard_words).collect()))
         assert found == expected(rows, 6, listed)
     assert len(found) > 10
 
 
-def test_a_full_bit_map_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases.BitMap, "holds", lambda self, hashes: np.ones(len(hashes[0]), bool))
-    rows = made_up_rows(4)
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert sorted(map(tuple, phrases.collocations(docs, least=6).collect())) == expected(rows, 6, 2000)
+def test_a_full_bit_map_leaves_all_phrases():
+    texts = [text for _, text, lang in made_up_rows(4) if text and lang == "en"]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    full = phrases.BitMap(np.full(1 << phrases.SLOTS - 3, 255, np.uint8))
+    shard, = phrases.shards([batch], 1 << 20)
+    index = phrases.WordIndex(shard.runs(full, full))
+    found = index.extend(index.extend(index.words(), False), True)
+    want = Counter(tuple(words[i:i + 3]) for text in texts for words in pieces(text) for i in range(len(words) - 2))
+    assert {tuple(shard.words[i].decode() for i in own): n for *own, n in zip(*found.words, found.counts.tolist())} == want
 
 
 def test_intervals_agree_in_both_directions():
