@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 _EPOCH_TEXT = r"^[+-]?[0-9]+$"
 
+#: The first and last second of the years that dates and timestamps can hold (1 to 9999).
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
 
 def epoch_seconds(c: Column | str) -> Column:
-    """Epoch seconds held as text, read only when the text is an integer."""
-    c = F.col(c) if isinstance(c, str) else c
-    if isinstance(c, Column):
-        return F.when(c.cast("string").rlike(_EPOCH_TEXT), c.cast("string").try_cast("bigint"))
-    return c
+    """Epoch seconds held as text. Text that is no integer, or lies outside the
+    years 1 to 9999 (such as an epoch in microseconds), gives NULL."""
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    seconds = F.when(text.rlike(_EPOCH_TEXT), text.try_cast("bigint"))
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
 def epoch_ts(seconds: Column) -> Column:

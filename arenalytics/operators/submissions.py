@@ -65,6 +65,7 @@ UNIQUE_SUBMISSIONS_CTE = """
 s AS (
   SELECT *,
          CASE WHEN regexp_full_match(submitted_epoch, '[+-]?[0-9]+')
+               AND TRY_CAST(submitted_epoch AS BIGINT) BETWEEN -62135596800 AND 253402300799
               THEN TRY_CAST(submitted_epoch AS BIGINT) END AS sec,
          coalesce(status_display = 'Accepted', false) AS accepted
   FROM submissions

@@ -9,12 +9,13 @@ drops no late row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalytics.functions.time import epoch_day, epoch_seconds
+from arenalytics.streaming.recent import NewestSubmissions, newest_in_batches
 from arenalytics.streaming.schemas import SUBMISSIONS
-from arenalytics.streaming.sinks import UpsertLog, run_available
+from arenalytics.streaming.sinks import UpsertLog, rocksdb_state, run_available
 
 
 def read_submissions(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -86,25 +87,20 @@ def run_recent_submissions(spark: SparkSession, landing_dir: str, out_dir: str,
                            limit: int = 20, files_per_batch: int | None = None) -> DataFrame:
     """The newest ``limit`` submissions of every user, kept current.
 
-    Per micro-batch, the new rows of each touched user are ranked together
-    with that user's stored list; copies of a submission collapse to the
-    first-landed one in the same step, so no per-id state is needed and the
-    state per user never exceeds ``limit`` rows. An old late row ranks out.
+    The state store holds at most ``limit`` rows per user. A batch writes the
+    lists of the users it touched, as the state holds them, and never reads
+    what earlier batches wrote. Each task passes on only rows that can still be
+    among a user's newest, so that an account with very many submissions
+    doesn't gather in one task.
     """
     s = read_submissions(spark, landing_dir, files_per_batch).select(
-        "username", "submission_id", "title_slug", "status_display", "lang", "landed_at",
+        "username", "submission_id", "title_slug", "status_display", "lang", F.unix_micros("landed_at").alias("landed"),
         epoch_seconds("submitted_epoch").alias("sec"))
+    likely = s.mapInArrow(newest_in_batches(limit), s.schema)
+    newest = likely.groupBy("username").transformWithState(
+        NewestSubmissions(limit), f"username string, recent_rank int, {NewestSubmissions.ROW}", "Update", "None")
     log = UpsertLog(out_dir, ["username"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        stored = log.current_for(spark, batch.select("username"))
-        pool = batch if stored is None else batch.unionByName(stored.drop("recent_rank"))
-        first_copy = Window.partitionBy("username", "submission_id").orderBy("landed_at")
-        pool = pool.withColumn("_c", F.row_number().over(first_copy)).where(F.col("_c") == 1).drop("_c")
-        w = Window.partitionBy("username").orderBy(F.col("sec").desc_nulls_last(), F.col("submission_id").desc())
-        top = pool.withColumn("recent_rank", F.row_number().over(w)).where(F.col("recent_rank") <= limit)
-        log.write_batch(top, batch_id)
-    run_available(s.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir, "recent_submissions")
-    cur = log.table(spark, s.withColumn("recent_rank", F.lit(0)).schema)
-    return cur.select("username", F.col("recent_rank").cast("int"), "submission_id", "title_slug",
-                      "status_display", "lang", F.timestamp_seconds("sec").alias("submitted_at"))
+    with rocksdb_state(spark):
+        run_available(newest.writeStream.outputMode("update").foreachBatch(_upsert(log)), checkpoint_dir, "recent_submissions")
+    return log.table(spark, newest.schema).select(
+        "username", "recent_rank", "submission_id", "title_slug", "status_display", "lang", F.timestamp_seconds("sec").alias("submitted_at"))

@@ -120,3 +120,41 @@ def test_damaged_table_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="(?i)parquet|footer|read"):
         UpsertLog(f"{scratch}/log", ["k"]).current(spark)
     assert UpsertLog(f"{scratch}/none", ["k"]).current(spark) is None
+
+
+def test_recent_submissions_equal_the_batch_job_in_any_order(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    want = rows_of_spark(A.recent_submissions(read_table(spark, data_dir, "submissions"), limit=5))
+    for reverse in (False, True):
+        got = _two_runs(spark, "submissions", data_dir, f"{scratch}/{reverse}", "landed_at",
+                        lambda d: SS.run_recent_submissions(spark, d, f"{d}-out", f"{d}-ck", limit=5, files_per_batch=1), reverse)
+        assert rows_of_spark(got) == want
+
+
+def test_recent_submissions_never_read_what_was_written(spark, data_root, scratch):
+    from arenalytics.streaming.sinks import UpsertLog
+    data_dir, out = f"{data_root}/odd", f"{scratch}/out"
+    run = lambda d: SS.run_recent_submissions(spark, d, out, f"{scratch}/ck")
+    landing = os.path.join(scratch, "landing")
+    paths = land(os.path.join(data_dir, "submissions.parquet"), landing, "landed_at", 2)
+    arrive(paths[:1], landing)
+    run(landing)
+    spark.createDataFrame([], UpsertLog(out, ["username"]).current(spark).schema).write.mode("overwrite").parquet(out)
+    arrive(paths[1:], landing)
+    want = {tuple(r) for r in A.recent_submissions(read_table(spark, data_dir, "submissions")).collect()}
+    assert {tuple(r) for r in run(landing).collect()} <= want
+
+
+def test_an_epoch_in_microseconds_counts_as_no_time(spark, scratch):
+    # Made-up events; the second one's time is far outside the calendar.
+    rows = [(1, "ann", "Two Sum", "two-sum", "Accepted", "cpp", epoch, "True", None) for epoch in ("1700000000", "1700000000000000", "9" * 18)]
+    rows = [(i, *row[1:-1]) for i, row in enumerate(rows)]
+    events = spark.createDataFrame(rows, "submission_id long, username string, title string, title_slug string, status_display string, "
+                                         "lang string, submitted_epoch string, is_accepted string").selectExpr("*", "timestamp'2026-01-01' AS landed_at")
+    landing = f"{scratch}/landing"
+    events.write.parquet(landing)
+    assert [r.submissions for r in A.daily_submission_counts(events).collect()] == [1]
+    assert [r.submissions for r in SS.run_daily_submission_counts(spark, landing, f"{scratch}/a", f"{scratch}/b").collect()] == [1]
+    for recent in (A.recent_submissions(events), SS.run_recent_submissions(spark, landing, f"{scratch}/c", f"{scratch}/d")):
+        assert [(r.submission_id, r.submitted_at is None) for r in recent.orderBy("recent_rank").collect()] == [(0, False), (2, True), (1, True)]
+    assert A.year_calendar(events, 2023).count() == 1
