@@ -62,7 +62,16 @@ def _level_struct(level: str | None, count, subs, ac_count, ac_subs):
 def submit_stats(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Per user and level (plus All): distinct problems tried and accepted,
     submissions made and accepted. Levels without activity give zeros."""
-    pp = _per_problem(joined_submissions(submissions, problems))
+    return _stats_by_level(_per_problem(joined_submissions(submissions, problems)))
+
+
+def submit_stats_from_status(status: DataFrame, problems: DataFrame) -> DataFrame:
+    """The same statistics from the stored standing of every user on every problem."""
+    return _stats_by_level(status.join(catalog(problems), "title_slug").select(
+        "username", "level", F.col("submissions").alias("n"), F.col("accepted_submissions").alias("a")))
+
+
+def _stats_by_level(pp: DataFrame) -> DataFrame:
     aggs = []
     for lv in LEVELS:
         here = F.col("level") == lv
@@ -130,7 +139,12 @@ def question_progress(submissions: DataFrame, problems: DataFrame) -> DataFrame:
     """Per user and level: problems accepted, failed (tried, never accepted),
     untouched (rest of the catalog level) and percent of users beaten.
     Law: accepted + failed + untouched = catalog count of the level."""
-    pp = _tried_problems(submissions).join(catalog(problems), "title_slug")
+    return question_progress_from_status(_tried_problems(submissions), problems)
+
+
+def question_progress_from_status(status: DataFrame, problems: DataFrame) -> DataFrame:
+    """The same progress from the standing of every user on every problem: ``username``, ``title_slug``, ``solved``."""
+    pp = status.join(catalog(problems), "title_slug")
     per_user = pp.groupBy("username").agg(*[
         x for lv in LEVELS for x in (
             F.count_if((F.col("level") == lv) & F.col("solved")).alias(f"{lv}_acc"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.functions.text import usable_name
 from arenalytics.functions.time import epoch_seconds
+from arenalytics.operators.ordering import running_total
 
 
 def latest_ratings(entries: DataFrame) -> DataFrame:
@@ -34,12 +35,8 @@ def contest_ranking(entries: DataFrame) -> DataFrame:
     strictly higher), rated participants and top percentage."""
     users = latest_ratings(entries)
     hist = users.where(F.col("rating").isNotNull()).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    # One row per distinct rating value; the running count needs one ordered pass.
-    w = Window.orderBy(F.col("rating").desc())
-    ranks = hist.select(
-        "rating",
-        (F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
-        .alias("global_ranking"))
+    ranks = running_total(entries.sparkSession, hist, F.col("rating").desc(), "n", "higher").select(
+        "rating", (F.col("higher") + 1).alias("global_ranking"))
     total = hist.agg(F.sum("n")).scalar()
     out = users.join(ranks, "rating", "left")
     out = out.select("username", F.col("attended_contests").cast("long"), "rating",

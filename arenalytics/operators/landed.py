@@ -305,15 +305,16 @@ def response_landing(responses: DataFrame, out_dir: str) -> DataFrame:
     The request key stays on every row. Bodies are judged once; the tables are
     made from the classified rows, stored by family, so each reads its own part.
     A usable row of a family without a known schema is in ``classified`` only.
+    Tables of an earlier run are replaced.
     """
     spark = responses.sparkSession
-    classify(responses).withColumn("part", F.col("family")).write.partitionBy("part").parquet(f"{out_dir}/classified")
+    classify(responses).withColumn("part", F.col("family")).write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/classified")
     rows = spark.read.parquet(f"{out_dir}/classified")
     for family, schema in SCHEMAS.items():
         (rows.where((F.col("part") == family) & (F.col("status") == "ok"))
          .select("response_id", "req_key", "fetched_at", "http_status", F.from_json("body", schema).alias("doc"))
-         .write.parquet(f"{out_dir}/typed/{family}"))
-    rows.where(F.col("status") != "ok").drop("part", "has_data").write.parquet(f"{out_dir}/quarantine")
+         .write.mode("overwrite").parquet(f"{out_dir}/typed/{family}"))
+    rows.where(F.col("status") != "ok").drop("part", "has_data").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return rows.select(*LANDING_COLUMNS)
 
 

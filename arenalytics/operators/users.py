@@ -14,6 +14,10 @@ from arenalytics.operators.ordering import number_rows
 USER_COLUMNS = ("global_rank", "username", "display_name", "score", "country", "contests_attended",
                 "page", "position")
 LIST_ORDER = ("page", "position", "global_rank", "username")
+
+#: Slots of the stored user list in one part.
+PART_SLOTS = 100_000
+
 LANGUAGE_HEADER = {"username": "username", "languagename": "languageName", "problemssolved": "problemsSolved"}
 
 
@@ -29,18 +33,27 @@ def _list_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in LIST_ORDER]
 
 
-def user_batch(spark: SparkSession, users: DataFrame, start: int = 0, count: int | None = None) -> DataFrame:
-    """Slots ``start`` .. ``start + count - 1`` (0-based) of the list in
-    (page, position, rank, name) order; names are stripped, and blank slots
-    keep their number but are dropped. ``count=None`` runs to the end."""
+def numbered_users(spark: SparkSession, users: DataFrame) -> DataFrame:
+    """Every slot (0-based) of the list in (page, position, rank, name) order, with its stripped name."""
+    numbered = number_rows(spark, users.select(*LIST_ORDER), _list_order(), "n")
+    return numbered.select((F.col("n") - 1).alias("slot"), strip_ws("username").alias("username"))
+
+
+def store_slots(spark: SparkSession, users: DataFrame, path: str) -> None:
+    """Number the user list once and store it in parts of ``PART_SLOTS`` slots, so that a slice needs only its own parts."""
+    (numbered_users(spark, users).withColumn("part", F.floor(F.col("slot") / PART_SLOTS)).repartition("part")
+     .write.partitionBy("part").parquet(path))
+
+
+def stored_slice(slots: DataFrame, start: int = 0, count: int | None = None) -> DataFrame:
+    """Slots ``start`` .. ``start + count - 1`` of a stored list. Blank slots keep their number but are dropped;
+    ``count=None`` runs to the end."""
     if start < 0 or (count is not None and count < 0):
         raise ValueError("start and count must not be negative")
-    numbered = number_rows(spark, users.select(*LIST_ORDER), _list_order(), "n")
-    slots = numbered.select((F.col("n") - 1).alias("slot"), strip_ws("username").alias("username"))
-    slots = slots.where(F.col("slot") >= start)
+    wanted = (F.col("part") >= start // PART_SLOTS) & (F.col("slot") >= start)
     if count is not None:
-        slots = slots.where(F.col("slot") < start + count)
-    return slots.where(F.col("username").isNotNull() & (F.col("username") != ""))
+        wanted &= (F.col("part") <= (start + count) // PART_SLOTS) & (F.col("slot") < start + count)
+    return slots.where(wanted & (F.col("username") != "")).select("slot", "username")
 
 
 def user_lookup(table: DataFrame, username: str | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -80,9 +93,9 @@ def merge_batches(*batches: DataFrame, drop_repeated_headers: bool = True) -> Da
         "username", "languagename", int_text("problemssolved").alias("problemssolved"))
 
 
-def enrich_slice(spark: SparkSession, users: DataFrame, solved_flat: DataFrame, language_flat: DataFrame,
-                 responses_meta: DataFrame, start: int = 0, count: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Solved and language stats rows for one slice of the user list.
+def enrich_slice(slots: DataFrame, solved_flat: DataFrame, language_flat: DataFrame,
+                 responses_meta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Solved and language stats rows for one slice of the user list (``slot``, ``username``).
 
     ``solved_flat`` and ``language_flat`` are the flattened 'solved' and
     'languages' responses (one row per response, one per language item);
@@ -91,7 +104,6 @@ def enrich_slice(spark: SparkSession, users: DataFrame, solved_flat: DataFrame,
     solved response gets an all-zero row. Language rows come from the user's
     latest 'languages' response, whatever became of the solved one.
     """
-    slots = user_batch(spark, users, start, count)
     meta = responses_meta.select("response_id", "family", "req_key", "fetched_at")
 
     def latest(family):

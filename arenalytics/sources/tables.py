@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def store_by_user(df: DataFrame, path: str, user: str = "username", row_group_bytes: int = 32 << 20) -> None:
+    """Store a table so that looking up one user passes over most of it.
+
+    Rows lie in the order of ``user``, so the bounds of a row group tell whether
+    a name can be in it, and a Bloom filter rules out most groups that the
+    bounds don't. A user with very many rows gets several files.
+    """
+    (df.repartitionByRange(F.col(user), F.xxhash64(*df.columns)).sortWithinPartitions(user).write.mode("overwrite")
+     .option(f"parquet.bloom.filter.enabled#{user}", True).option("parquet.block.size", row_group_bytes).parquet(path))
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where no rows were ever written.
     Any other trouble, such as a damaged file, is an error."""

@@ -109,6 +109,8 @@ def test_empty_landing_folders_give_empty_tables(spark, scratch):
         landing = os.path.join(scratch, f"landing{i}")
         os.makedirs(landing)
         assert job(spark, landing, f"{scratch}/out{i}", f"{scratch}/checkpoint{i}").count() == 0
+    found = SE.run_incremental_enrichment(spark, landing, f"{scratch}/solved", f"{scratch}/languages", f"{scratch}/checkpoint")
+    assert found.count() == 0 and found.columns[-1] == "ac_hard"
 
 
 def test_damaged_table_is_an_error(spark, scratch):

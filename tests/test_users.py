@@ -1,12 +1,16 @@
+import glob
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from arenalytics.operators import users as U
 from arenalytics.plans import users as P
+from arenalytics.sources import slices
+from arenalytics.sources.tables import read_table, store_by_user
 from tests import landed_expected as ref
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of_spark
 
 SQL_CASES = [
     ("user_lookup", U.USER_LOOKUP_SOLVED_SQL),
@@ -147,3 +151,43 @@ def test_approx_percent_beaten_matches_exact(spark, data_root):
     assert set(got) == set(exact)
     for k, (acc, pct) in exact.items():
         assert got[k][0] == acc and abs(got[k][1] - float(pct)) <= 1.0
+
+
+def test_enrichment_slices_may_run_again_and_overlap(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    out, whole = {}, {}
+    for name, target in (("slices", out), ("whole", whole)):
+        target.update(solved_out=f"{scratch}/{name}/solved", language_out=f"{scratch}/{name}/languages", slots_dir=f"{scratch}/slots")
+    for start, count in ((10, 40), (10, 40), (0, 30), (45, None), (45, None), (10**6, 5)):
+        P.user_stats_enrichment(spark, data_dir, start, count, **out)
+    P.user_stats_enrichment(spark, data_dir, **whole)
+    for key in ("solved_out", "language_out"):
+        got, want = (rows_of_spark(spark.read.parquet(target[key])) for target in (out, whole))
+        assert got == want and len(got) > 50
+
+
+@pytest.mark.parametrize("ranges,want", [([], [(3, 9)]), ([(0, 4), (6, 7)], [(4, 6), (7, 9)]), ([(0, 20)], []), ([(1, 3), (2, 5), (9, 12)], [(5, 9)])])
+def test_slots_still_missing(ranges, want):
+    assert slices.missing(ranges, 3, 9) == want
+
+
+def test_a_slice_reads_only_its_own_parts(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(U, "PART_SLOTS", 50)
+    data_dir = f"{data_root}/odd"
+    part = P.user_batch(spark, data_dir, 60, 30, slots_dir=f"{scratch}/slots")
+    assert len(part.inputFiles()) > 1
+    assert part.select(F.input_file_name()).distinct().count() == 1
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
+    assert rows_of_spark(part) == rows_of_spark(P.user_batch(spark, data_dir, 60, 30))
+
+
+def test_looking_up_one_user_passes_over_most_row_groups(spark, data_root, scratch):
+    submissions = read_table(spark, f"{data_root}/sf0.01", "submissions")
+    store_by_user(submissions, f"{scratch}/submissions.parquet", row_group_bytes=1 << 16)
+    files = [pq.ParquetFile(path) for path in glob.glob(f"{scratch}/submissions.parquet/*.parquet")]
+    names = [file.metadata.row_group(i).column(1).statistics for file in files for i in range(file.num_row_groups)]
+    user = submissions.where("username <> 'kestrel_prime'").agg(F.max_by("username", "submission_id")).first()[0]
+    assert len(names) > 8 and sum(s.min <= user <= s.max for s in names) <= 2
+    found = P.user_lookup(spark, scratch, "submissions", user)
+    assert rows_of_spark(found) == rows_of_spark(submissions.where(F.col("username") == user)) != []
