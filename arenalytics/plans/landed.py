@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenalytics.operators import activity as A
+from arenalytics.operators import fields
 from arenalytics.operators import histories as H
 from arenalytics.operators import landed as L
 from arenalytics.operators.submissions import unique_submissions, with_time
 from arenalytics.plans.community import DEFAULT_SITE_URL
-from arenalytics.session import work_path
+from arenalytics.session import checkpoint_root, work_path
+from arenalytics.sources.csv import write_report
 from arenalytics.sources.tables import read_table
 
 
@@ -118,3 +120,16 @@ def refetch_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streak_calendar_badges(spark: SparkSession, data_dir: str, year) -> DataFrame:
     return H.streak_calendar_badges(read_table(spark, data_dir, "submissions"), _r(spark, data_dir), year)
+
+
+def solved_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.solved_stats_history(_r(spark, data_dir))
+
+
+def response_field_inventory(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """List every field of the landed responses, and write a report of those that the typed tables leave out."""
+    checkpoint_root(spark)
+    inventory = fields.response_field_inventory(_r(spark, data_dir)).checkpoint()
+    left_out = fields.untyped_fields(spark, inventory).withColumn("types", F.array_join("types", " ")).orderBy("family", "path")
+    write_report(left_out, out_path or work_path(spark, "reports", "untyped_fields"))
+    return inventory

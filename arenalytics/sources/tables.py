@@ -31,6 +31,11 @@ def store_by_user(df: DataFrame, path: str, user: str = "username", row_group_by
      .option(f"parquet.bloom.filter.enabled#{user}", True).option("parquet.block.size", row_group_bytes).parquet(path))
 
 
+def store_in_buckets(df: DataFrame, table: str, buckets: int, key: str = "username") -> None:
+    """Store a catalog table in so many buckets of ``key``. Tables with equal buckets join on it without a shuffle."""
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None where no rows were ever written.
     Any other trouble, such as a damaged file, is an error."""

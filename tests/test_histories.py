@@ -8,8 +8,10 @@ import pytest
 from arenalytics.operators import discussion as D
 from arenalytics.operators import histories as H
 from arenalytics.operators import landed as L
-from arenalytics.plans import community, users
-from tests.oracle import assert_same
+from arenalytics.operators import fields
+from arenalytics.plans import community, landed, users
+from tests import landed_expected as ref
+from tests.oracle import assert_same, duck
 
 RESPONSES = "response_id long, family string, req_key string, fetched_at timestamp, http_status int, body string"
 
@@ -125,3 +127,54 @@ def test_lookup_returns_every_column_by_default(spark, data_root):
     data_dir = f"{data_root}/odd"
     for table in ("language_stats", "solved_stats"):
         assert users.user_lookup(spark, data_dir, table).columns == spark.read.parquet(f"{data_dir}/{table}.parquet").columns
+
+
+def test_solved_counts_keep_every_version(spark):
+    def solved(easy, accepted=0):
+        return {"totalSubmissionNum": [{"difficulty": "Easy", "count": easy}], "acSubmissionNum": [{"difficulty": "Easy", "count": accepted}]}
+    rows = _landed(spark, ("solved", "ann", solved(1)), ("solved", "ann", solved(1)), ("solved", "ann", None), ("solved", "ann", "{"),
+                   ("solved", "ann", solved(2)), ("solved", "bob", solved(0)), ("solved", "ann", solved(1)), ("solved", "ann", solved(1, 1)),
+                   ("languages", "ann", solved(9)), ("solved", "ann", {"errors": [{"message": "busy"}], **solved(8)}))
+    got = sorted((r.username, r.version, r.easy, r.ac_easy, r.valid_from, r.valid_to, r.responses)
+                 for r in H.solved_stats_history(rows.orderBy("http_status", "body")).collect())
+    assert got == [("ann", 1, 1, 0, _at(0), _at(4), 2), ("ann", 2, 2, 0, _at(4), _at(6), 1), ("ann", 3, 1, 0, _at(6), _at(7), 1),
+                   ("ann", 4, 1, 1, _at(7), None, 1), ("bob", 1, 0, 0, _at(5), None, 1)]
+
+
+def test_solved_count_versions_of_all_users(spark, data_root):
+    rows = duck(f"{data_root}/odd").execute("SELECT response_id, family, req_key, fetched_at, body FROM api_responses ORDER BY fetched_at, response_id").fetchall()
+    counts, want = {r[0]: r[2:] for r in ref.solved(rows)}, {}
+    for rid, family, user, at, body in rows:
+        if family == "solved" and ref.parse(body)[0] == "ok":
+            versions = want.setdefault(user, [])
+            if not versions or versions[-1][0] != counts[rid]:
+                versions.append([counts[rid], 0])
+            versions[-1][1] += 1
+    got = landed.solved_stats_history(spark, f"{data_root}/odd").collect()
+    assert sorted((r.username, r.version, tuple(r)[2:8], r.responses) for r in got) == sorted(
+        (user, i, own, n) for user, versions in want.items() for i, (own, n) in enumerate(versions, 1))
+
+
+def test_every_field_is_listed_and_new_ones_are_reported(spark, scratch):
+    rows = _landed(spark, ("profile", "ann", {"data": {"matchedUser": {"badges": [{"id": "1"}, {"id": None, "new": [[1.5]]}], "username": "ann"}}}),
+                   ("profile", "bob", {"data": {"matchedUser": None}}), ("profile", "x", '{"data"'), ("odd", "x", "[true]"),
+                   ("profile", "x", {"errors": [{"message": "busy"}], "lost": 1}), ("profile", "cy", {"data": {}, "errors": []}))
+    found = fields.response_field_inventory(rows)
+    got = {(r.family, r.path): (r.types, r.responses, r.first_seen_at, r.last_seen_at) for r in found.collect()}
+    user = "data.matchedUser"
+    assert got == {
+        ("profile", "data"): (["object"], 3, _at(0), _at(5)), ("profile", user): (["null", "object"], 2, _at(0), _at(1)),
+        ("profile", f"{user}.badges"): (["array"], 1, _at(0), _at(0)), ("profile", f"{user}.badges[]"): (["object"], 1, _at(0), _at(0)),
+        ("profile", f"{user}.badges[].id"): (["null", "string"], 1, _at(0), _at(0)), ("profile", f"{user}.username"): (["string"], 1, _at(0), _at(0)),
+        ("profile", f"{user}.badges[].new"): (["array"], 1, _at(0), _at(0)), ("profile", f"{user}.badges[].new[]"): (["array"], 1, _at(0), _at(0)),
+        ("profile", f"{user}.badges[].new[][]"): (["number"], 1, _at(0), _at(0)), ("profile", "errors"): (["array"], 1, _at(5), _at(5)),
+        ("odd", "[]"): (["boolean"], 1, _at(3), _at(3))}
+    assert {r.path for r in fields.untyped_fields(spark, found).collect()} == {
+        "[]", *(f"{user}.badges[].new{items}" for items in ("", "[]", "[][]"))}
+
+
+def test_inventory_job_writes_what_the_typed_tables_leave_out(spark, data_root, scratch):
+    found = landed.response_field_inventory(spark, f"{data_root}/odd", f"{scratch}/report")
+    left_out = spark.read.option("header", True).csv(f"{scratch}/report")
+    assert left_out.columns == found.columns
+    assert 0 < left_out.count() < found.count()

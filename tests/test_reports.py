@@ -2,6 +2,8 @@ import pytest
 
 from arenalytics.operators import reports as R
 from arenalytics.plans import reports as P
+from arenalytics.sources.csv import scan_table
+from arenalytics.sources.tables import read_table, store_in_buckets
 from tests.oracle import assert_same
 
 CASES = [
@@ -11,6 +13,7 @@ CASES = [
     ("languages_with_country", R.LANGUAGES_WITH_COUNTRY_SQL),
     ("solved_with_country", R.SOLVED_WITH_COUNTRY_SQL),
     ("language_share_by_country", R.LANGUAGE_SHARE_BY_COUNTRY_SQL),
+    ("sql_report", R.LANGUAGES_TOGETHER_SQL),
 ]
 
 
@@ -32,3 +35,37 @@ def test_report_order_and_file(spark, data_root, scratch):
     back = spark.read.option("header", True).csv(out)
     assert back.count() == len(rows)
     assert back.rdd.getNumPartitions() == 1
+
+
+def test_any_sql_over_stored_tables_replaces_the_report(spark, data_root, scratch):
+    data_dir, before = f"{data_root}/odd", spark.catalog.currentDatabase()
+    P.sql_report(spark, data_dir, out_path=f"{scratch}/report")
+    text = "SELECT country, count(*) AS n FROM ranked_users JOIN solved_stats USING (username) GROUP BY country ORDER BY n DESC, country NULLS LAST"
+    answer = P.sql_report(spark, data_dir, text, ("ranked_users", "solved_stats"), f"{scratch}/report")
+    assert_same(answer, text, data_dir)
+    back = spark.read.option("header", True).csv(f"{scratch}/report")
+    assert back.columns == ["country", "n"] and [int(r.n) for r in back.collect()] == [r.n for r in answer.collect()]
+    assert spark.catalog.currentDatabase() == before
+
+
+def test_scan_table_reads_a_name_or_a_query(spark, data_root):
+    spark.read.parquet(f"{data_root}/odd/tag_tiers.parquet").createOrReplaceTempView("tiers")
+    assert scan_table(spark, " tiers ").count() == 43
+    assert scan_table(spark, "SELECT DISTINCT tier\nFROM tiers").count() == 3
+
+
+def test_tables_in_buckets_join_without_a_shuffle(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS bucketed LOCATION '{scratch}/bucketed'")
+    for name in ("ranked_users", "language_stats"):
+        store_in_buckets(read_table(spark, data_dir, name), f"bucketed.{name}", 4)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        joined = R.languages_with_country(spark.table("bucketed.language_stats"), spark.table("bucketed.ranked_users"))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert_same(joined, R.LANGUAGES_WITH_COUNTRY_SQL, data_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        spark.sql("DROP DATABASE bucketed CASCADE")
