@@ -1,6 +1,7 @@
 import pytest
 
 from arenalytics.operators import reports as R
+from arenalytics.operators import user_sets as S
 from arenalytics.plans import reports as P
 from arenalytics.sources.csv import scan_table
 from arenalytics.sources.tables import read_table, store_in_buckets
@@ -14,6 +15,7 @@ CASES = [
     ("solved_with_country", R.SOLVED_WITH_COUNTRY_SQL),
     ("language_share_by_country", R.LANGUAGE_SHARE_BY_COUNTRY_SQL),
     ("sql_report", R.LANGUAGES_TOGETHER_SQL),
+    ("language_reach", S.LANGUAGE_REACH_SQL),
 ]
 
 
@@ -69,3 +71,15 @@ def test_tables_in_buckets_join_without_a_shuffle(spark, data_root, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         spark.sql("DROP DATABASE bucketed CASCADE")
+
+
+def test_user_sets_of_two_runs_unite(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    stats, users = (read_table(spark, data_dir, name) for name in ("language_stats", "ranked_users"))
+    first, second = (stats.where(f"length(username) % 3 {sign} 0") for sign in ("=", "<>"))
+    numbers = S.number_users(spark, first)
+    more = S.number_users(spark, stats, numbers)
+    assert more.select("number").distinct().count() == more.count() == more.agg({"number": "max"}).first()[0]
+    early = S.language_user_sets(first, users, numbers)
+    merged = S.merge_user_sets(early, S.language_user_sets(second, users, more), early)
+    assert_same(S.language_reach(merged), S.LANGUAGE_REACH_SQL, data_dir)
