@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arenalytics.llm import batches, documents, sampling
+from arenalytics.llm.narrowing import split_by_slot
 
-#: Labelled documents that the field is fitted on, the words it knows at most, and the windows it learns from.
-SAMPLE, WORDS, WINDOWS = 20_000, 20_000, 8_000
+#: Labelled documents that the field is fitted on, the words it knows at most (a bound on its memory, beyond the size of
+#: any language's stock of insults), and the windows it learns from.
+SAMPLE, WORDS, WINDOWS = 20_000, 1 << 18, 8_000
 
 #: Toxic texts that an offensive word occurs in at least, and its least likelihood ratio statistic (chance: 1 in 10,000).
 LEAST_TEXTS, SIGNIFICANT = 4, 15.1
@@ -166,7 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str =
     """Learn words from all labelled documents, and the field from at most ``sample`` of them; rows without a label or text are left out."""
     labelled = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), (F.col(label) == 1).alias("toxic"))
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    words, share = offensive_words(texts.join(labelled, "key").select("text", "toxic"), WORDS)
+    likely, _ = split_by_slot(texts, F.xxhash64("key"), labelled, F.xxhash64("key"))
+    words, share = offensive_words(likely.join(labelled, "key").select("text", "toxic"), WORDS)
     rows = texts.join(F.broadcast(sampling.bounded(labelled, "key", sample)), "key").select("key", "text", "toxic")
     numbers = {word: i + 1 for i, word in enumerate(words)}
 
