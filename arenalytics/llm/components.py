@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenalytics.session import checkpoint_root
+from arenalytics.llm.documents import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,14 +14,14 @@ def components(links: DataFrame) -> DataFrame:
     Each id takes the smallest label around it and then that label's own, so
     chains shorten by half in each pass; labels only fall, so the passes end.
     """
-    checkpoint_root(links.sparkSession)
-    both = links.select(F.col("x").alias("id"), F.col("y").alias("next")).union(links.select("y", "x")).where("id <> next").distinct().checkpoint()
-    labels = both.groupBy("id").agg(F.least(F.col("id"), F.min("next")).alias("component")).checkpoint()
+    both = links.select(F.col("x").alias("id"), F.col("y").alias("next")).union(links.select("y", "x")).where("id <> next").distinct()
+    both = stored(both, "links")
+    labels = stored(both.groupBy("id").agg(F.least(F.col("id"), F.min("next")).alias("component")), "labels")
     while True:
         around = both.join(labels.select(F.col("id").alias("next"), F.col("component").alias("least")), "next").groupBy("id").agg(F.min("least").alias("least"))
         nearer = labels.join(around, "id").select("id", F.col("component").alias("old"), F.least("component", "least").alias("now"))
-        jumped = nearer.join(labels.select(F.col("id").alias("now"), F.col("component").alias("beyond")), "now").select(
-            "id", "old", F.least("now", "beyond").alias("component")).checkpoint()
+        jumped = stored(nearer.join(labels.select(F.col("id").alias("now"), F.col("component").alias("beyond")), "now").select(
+            "id", "old", F.least("now", "beyond").alias("component")), "labels")
         labels = jumped.select("id", "component")
         if jumped.where("component < old").isEmpty():
             return labels

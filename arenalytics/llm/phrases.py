@@ -201,7 +201,7 @@ def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_wor
     slots = found.select(F.shiftrightunsigned("hash", 64 - SLOTS).alias("slot")).distinct()
     marked = slots.withColumn("part", F.shiftright("slot", PART_SLOTS)).groupBy("part").applyInArrow(mark, "part long, bits binary")
     bits = np.zeros((1 << SLOTS - PART_SLOTS, 1 << PART_SLOTS - 3), np.uint8)
-    for row in marked.toLocalIterator():
+    for row in marked.collect():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)
     return BitMap(bits.ravel())
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from arenalytics.llm import batches, documents
 from arenalytics.llm.components import components
+from arenalytics.llm.documents import stored
 from arenalytics.llm.narrowing import split_by_slot
 from arenalytics.session import work_path
 
@@ -42,6 +43,9 @@ MOST_SLOTS = 30
 #: Sets in one of the blocks that a group of near copies is compared in, and shingles looked at together there.
 BLOCK, COLUMNS = 1024, 4096
 
+#: Parts that the marks come to the driver in, each by a job of its own.
+FETCHED = 4
+
 #: Shingles that a task gathers before it passes them on.
 GATHERED = 1 << 21
 
@@ -136,7 +140,7 @@ def shared_marks(docs: DataFrame, text: str, words: int) -> tuple[np.ndarray, in
         return pa.table({"part": table["part"][:1], "slots": pa.array([packed.tobytes()], pa.binary())})
 
     marked = docs.select(text).mapInArrow(deal, "part int, hashes binary, counts binary").where(
-        "length(hashes) > 0").groupBy("part").applyInArrow(mark, "part int, slots binary")
+        "length(hashes) > 0").groupBy("part").applyInArrow(mark, "part int, slots binary").repartition(FETCHED)
     marks = np.zeros((1 << parts, 1 << bits - parts - 2), np.uint8)
     for row in marked.toLocalIterator():
         marks[row.part] = np.frombuffer(row.slots, np.uint8)
@@ -253,37 +257,41 @@ def near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     rows = spark.read.parquet(path)
 
     # Equal sets are one; the smallest id stands for it.
-    classes = rows.where("n > 0").groupBy("a", "b").agg(F.min("doc_id").alias("set_id"), F.count_distinct("doc_id").alias("documents")).checkpoint()
+    classes = stored(rows.where("n > 0").groupBy("a", "b").agg(
+        F.min("doc_id").alias("set_id"), F.count_distinct("doc_id").alias("documents")), "sets")
     sets = rows.where("size(tokens) > 0").select("doc_id", "n", "own", "rare", "tokens").join(
         classes.select(F.col("set_id").alias("doc_id")), "doc_id").distinct()
-    members = sets.withColumn("group", F.xxhash64("n", "own", "tokens")).checkpoint()
-    leaders = members.groupBy("group").agg(F.min("doc_id").alias("leader"), F.min("n").alias("n"), F.min("own").alias("own"), F.min("rare").alias("rare"), F.first("tokens").alias("tokens"))
-    at = (F.posexplode("tokens").alias("k", "token"), "n", "own", "rare")
-    entries = leaders.select("group", "leader", *at).withColumn("place", F.col("own") + F.col("k"))
+    grouped = stored(sets.withColumn("group", F.xxhash64("n", "own", "tokens")), "members")
+    members = grouped.select("group", "doc_id")
+    groups = stored(grouped.groupBy("group").agg(F.min("doc_id").alias("leader"), *(F.min(c).alias(c) for c in ("n", "own", "rare")), F.first("tokens").alias("tokens")), "groups")
+    entries = groups.select("group", "leader", F.posexplode("tokens").alias("k", "token"), "n", "own", "rare").withColumn("place", F.col("own") + F.col("k"))
 
     # First round: in each bucket, everything against the group with the fewest rare shingles, which is nearest to the rest.
     hubs = entries.groupBy("token").agg(F.min(F.struct("rare", "group", "leader", "n", "place")).alias("hub"), F.count("*").alias("held")).where(
         "held > 1").select("token", "hub.*")
     near = entries.alias("e").join(hubs.alias("h"), "token").where((F.col("e.group") != F.col("h.group")) & _may_link("e", "h", similar)).select(
         F.col("e.group").alias("group"), F.col("h.leader").alias("y")).distinct()
-    within = leaders.select("group", F.col("leader").alias("y"))
-    tried = members.select("group", F.col("doc_id").alias("x")).join(near.union(within), "group").where("x <> y").select("x", "y").distinct().checkpoint()
-    links = _linked(tried, rows, similar).checkpoint()
+    first = entries.where("k = 0")
+    within = first.alias("e").where(_may_link("e", "e", similar)).select("group", F.col("leader").alias("y"))
+    tried = stored(members.withColumnRenamed("doc_id", "x").join(near.union(within), "group").where("x <> y").select("x", "y").distinct(), "pairs")
+    links = stored(_linked(tried, rows, similar), "links")
     labels = components(links)
 
-    # Second round: what shares a bucket but not yet a component, and was not compared.
-    placed = members.select("doc_id", *at).withColumn("place", F.col("own") + F.col("k")).join(
-        labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("token").agg(F.min(F.struct("rare", "doc_id", "component")).component.alias("main"), F.min("component").alias("low"),
-                                        F.max("component").alias("high")).where("low < high").select("token", "main")
-    apart = placed.join(mixed, "token").checkpoint()
-    left = apart.where("component <> main").alias("s").join(apart.alias("o"), "token").where(
-        (F.col("s.component") != F.col("o.component")) & ((F.col("o.component") == F.col("o.main")) | (F.col("s.doc_id") < F.col("o.doc_id")))
-        & _may_link("s", "o", similar)).select(F.col("s.doc_id").alias("x"), F.col("o.doc_id").alias("y")).distinct()
+    # Second round: pairs of groups that share a bucket and aren't all in one component; of their members, what is apart and was not compared.
+    placed = stored(members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "members")
+    spread = entries.join(placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")), "group")
+    mixed = spread.groupBy("token").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most").select("token")
+    apart = stored(spread.join(mixed, "token"), "entries")
+    meet = apart.alias("s").join(apart.alias("o"), "token").where(
+        (F.col("s.group") <= F.col("o.group")) & (F.least("s.low", "o.low") < F.greatest("s.high", "o.high")) & _may_link("s", "o", similar))
+    pairs = meet.select(F.col("s.group").alias("group"), F.col("o.group").alias("other")).distinct()
+    side = lambda group, name: placed.select(F.col("group").alias(group), F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}"))
+    left = pairs.join(side("group", "x"), "group").join(side("other", "y"), "other").where(
+        (F.col("of_x") != F.col("of_y")) & ((F.col("group") != F.col("other")) | (F.col("x") < F.col("y")))).select("x", "y")
     untried = left.join(tried, ["x", "y"], "left_anti").join(tried.select(F.col("x").alias("y"), F.col("y").alias("x")), ["x", "y"], "left_anti")
-    more = _linked(untried, rows, similar).checkpoint()
+    more = stored(_linked(untried, rows, similar), "links")
     if not more.isEmpty():
-        labels = components(links.union(more))
+        labels = components(labels.select(F.col("id").alias("x"), F.col("component").alias("y")).union(more))
     named = classes.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "a", "b", "set_id", "documents", F.coalesce("component", "set_id").alias("component_id"))
     found = ["doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")]
