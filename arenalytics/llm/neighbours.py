@@ -89,11 +89,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "
     id. A row is no neighbour of a query with its id. Vectors that are null or
     zero or hold anything but finite numbers take no part, and vectors of
     different lengths are no neighbours. Fewer vectors give fewer rows, empty
-    tables none. ``relax`` above one trades recall for time.
+    tables none. Repeated rows count once; of queries with one id, the vector
+    that comes first in order is searched. ``relax`` above one trades recall for time.
     """
     points, asked = (rows.where(usable(vector) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.size(vector).alias("length"))
         for rows in (vectors, queries))
+    asked = asked.groupBy("id", "length").agg(F.min("vector").alias("vector"))
     shards, blocks = (max(1, math.ceil(rows.count() / most)) for rows, most in ((points, shard), (asked, block)))
     place = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -105,7 +107,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, *, key: str = "
             return pa.table({name: pa.array([], t) for name, t in (("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64()))})
         rows = lambda table: (table["id"].to_numpy(), table["vector"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1))
         query_ids, query_vectors = rows(queries)
-        found, ids = Tree(*rows(own)).search(query_ids, query_vectors, k, relax)
+        ids, points = rows(own)
+        if len(np.unique(ids)) < len(ids):
+            once = np.unique(np.column_stack([ids.view(np.float64), points]).view(np.int64), axis=0, return_index=True)[1]
+            ids, points = ids[once], points[once]
+        found, ids = Tree(ids, points).search(query_ids, query_vectors, k, relax)
         real = np.isfinite(found)
         return pa.table({"query_id": np.repeat(query_ids, k).reshape(-1, k)[real], "vec_id": ids[real], "score": found[real]})
 

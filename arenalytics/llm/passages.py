@@ -82,8 +82,9 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
         F.array_sort(F.collect_list(gap)).alias("gaps"), F.max("end").alias("end")).checkpoint()
     docs = docs.drop("n_removed")
     touched, others = split_by_slot(docs, version, removed, F.col("version"))
-    rest = touched.withColumn("version", version).alias("d").join(
-        removed.alias("r"), F.col(f"d.{doc_id}").eqNullSafe(F.col("r.id")) & (F.col("d.version") == F.col("r.version")), "left")
+    # The document stays whole in one column, so that its own columns may have any name.
+    rest = touched.select(F.struct("*").alias("d"), version.alias("text_version")).join(
+        removed.alias("r"), F.col(f"d.{doc_id}").eqNullSafe(F.col("r.id")) & (F.col("text_version") == F.col("r.version")), "left")
     left = F.transform(F.array(F.split(F.col(f"d.{text}"), "\n", -1)), lambda lines: F.concat(
         F.flatten(F.transform("r.gaps", lambda gap: F.slice(lines, gap.start + 1, gap.n))), F.slice(lines, F.col("r.end") + 2, F.size(lines))))[0]
     kept_lines = F.aggregate("r.gaps", F.lit(0), lambda n, gap: n + gap.n)

@@ -100,3 +100,10 @@ def test_distrust_reaches_the_end_of_a_long_chain(spark):
     rows = [(i, f"http://{host}/de/1", f'<a href="http://{after}/">x</a>') for i, (host, after) in enumerate(zip(hosts, [*hosts[1:], ""]))]
     found = trust.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), trust.RULES)
     assert {r.verdict for r in found.collect()} == {"block"}
+
+
+def test_repeated_vectors_count_once(spark):
+    points = [(i, [float(i), 1.0]) for i in range(12)]
+    rows = spark.createDataFrame(points * 2 + points[:1] * 5, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id = 0"), 4).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id, r.score) for r in found] == [(i, i, float(i)) for i in range(1, 5)]

@@ -27,3 +27,9 @@ def test_short_documents_outlive_a_shared_notice(spark):
     notice = " ".join(f"n{i}" for i in range(60))
     docs = spark.createDataFrame([(1, notice), (2, f"own words\n{notice}"), (3, notice)], "doc_id long, text string")
     assert {tuple(r) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()} == {(1, notice), (2, "own words")}
+
+
+def test_one_of_several_rows_with_one_id_stays(spark):
+    docs = spark.createDataFrame([(1, "same text"), (1, "same text"), (2, "other"), (None, "no id"), (None, "no id"), (3, "b"), (3, "a")], "doc_id long, text string")
+    found = corpus_pipeline.without_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, "same text"), (2, "other"), (3, "a"), (None, "no id"), (None, "no id")]
