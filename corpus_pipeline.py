@@ -7,7 +7,7 @@ stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenalytics.llm import contamination, documents, languages, passages, similarity, tokens
@@ -35,9 +35,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and every row without an id."""
+    """Keep the document with the smallest id of each group of near copies, and every row without an id.
+
+    Of several rows with one id, the first in order of their values stays.
+    """
     others = similarity.near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = documents.stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*docs.columns))
+    one_of_each = kept.join(repeated, "doc_id", "left_semi").withColumn("_place", place).where("_place = 1").select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one_of_each)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
