@@ -24,6 +24,9 @@ SLOTS, LENGTHS = 1 << 17, (1, 2, 3)
 #: so many; the counts behind the document frequencies cover all.
 SAMPLE, EACH = 8_000, 100
 
+#: Bytes of text whose n-grams are held at once, as they take some fifty times their room.
+PIECE = 1 << 20
+
 #: What a text without a letter gets.
 UNDETERMINED = "und"
 
@@ -59,7 +62,7 @@ def document_frequencies(docs: DataFrame, text: str) -> tuple[int, np.ndarray]:
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(SLOTS + 1, np.int64)
-        for part in batches.pieces(rows, text):
+        for part in batches.pieces(rows, text, PIECE):
             for found, _ in _vectors(part.column(text)):
                 seen[found] += 1
                 seen[SLOTS] += 1
@@ -186,7 +189,7 @@ def identify(docs: DataFrame, model: Model | None, *, text: str = "text") -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches.pieces(rows, text):
+        for part in batches.pieces(rows, text, PIECE):
             column = part.column(text)
             names, scores = shared.value.predict(column) if shared.value else ([UNDETERMINED] * part.num_rows, np.zeros(part.num_rows))
             data, offsets = batches.byte_view(column)
