@@ -8,8 +8,9 @@ of equal phrases are then summed across shards.
 
 No part of a frequent phrase is rarer than the phrase. So the hashes of words
 are counted first, then those of pairs of frequent words, and only runs of
-frequent pairs are indexed. What is frequent is known in the shards from bit
-maps of bounded size; when one fills up, more is indexed than needs to be.
+frequent pairs are indexed. Hashes are counted by their first bits, in a fixed
+number of slots, and the shards know the frequent slots from a bit map. When
+many hashes share a slot, more is indexed than needs to be, never less.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ LISTED, HIGHEST = 2000, 1_000_000
 SHARD = 1 << 20
 
 #: Slots of the bit map of frequent phrases, and those of one part of it (as powers of two).
-SLOTS, PART_SLOTS = 27, 19
+SLOTS, PART_SLOTS = 27, 16
 
 #: Lower case for A-Z, a space for a tab, and a byte that no text has for each sign that ends a piece.
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -182,6 +183,21 @@ def shards(rows: Iterator[pa.RecordBatch], words: int) -> Iterator[Shard]:
         yield replace(shard, text=np.concatenate(parts))
 
 
+def packed(hashes: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
+    """The counts by slot, one row for each part of the bit map. A count of ``least`` stands for all higher ones."""
+    order = np.argsort(hashes)
+    slots = hashes[order] >> np.uint64(64 - SLOTS)
+    first = np.flatnonzero(np.diff(slots, prepend=np.uint64(1 << SLOTS)))
+    slots, sums = slots[first], np.minimum(np.add.reduceat(counts[order], first) if len(first) else counts, least)
+    parts = slots >> np.uint64(PART_SLOTS)
+    starts = np.flatnonzero(np.diff(parts, prepend=np.uint64(1 << SLOTS)))
+    places = np.split((slots & np.uint64((1 << PART_SLOTS) - 1)).astype(np.uint16), starts[1:])
+    sums = np.split(sums.astype(np.min_scalar_type(least)), starts[1:])
+    rows = range(len(starts))
+    return pa.RecordBatch.from_arrays([pa.array(parts[starts].astype(np.int32)), pa.array([places[i].tobytes() for i in rows], pa.binary()),
+                                       pa.array([sums[i].tobytes() for i in rows], pa.binary())], ["part", "places", "counts"])
+
+
 def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_words: int) -> BitMap:
     """The hashes of words, or of pairs of frequent ``words``, that occur ``least`` times in all of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
@@ -190,16 +206,20 @@ def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_wor
         for shard in shards(rows, shard_words):
             found, counts = (np.unique(shard.pairs(shared.value)[1], return_counts=True) if shared.value
                              else (shard.hashes[1:], np.bincount(shard.text, minlength=len(shard.words))[1:]))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
-
-    def mark(table: pa.Table) -> pa.Table:
-        held = np.zeros(1 << PART_SLOTS, bool)
-        held[table["slot"].to_numpy() & (1 << PART_SLOTS) - 1] = True
-        return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(held, bitorder="little").tobytes()], pa.binary())})
-
-    found = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slots = found.select(F.shiftrightunsigned("hash", 64 - SLOTS).alias("slot")).distinct()
-    marked = slots.withColumn("part", F.shiftright("slot", PART_SLOTS)).groupBy("part").applyInArrow(mark, "part long, bits binary")
+            yield packed(found, counts, least)
+
+    def mark(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the parts of the bit map that meet in this task; all of them together have one small number a slot."""
+        sums: dict[int, np.ndarray] = {}
+        for batch in rows:
+            for part, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                held = sums.setdefault(part, np.zeros(1 << PART_SLOTS, np.min_scalar_type(2 * least)))
+                at = np.frombuffer(places, np.uint16)
+                held[at] = np.minimum(held[at] + np.frombuffer(counts, np.min_scalar_type(least)), least)
+        bits = [np.packbits(held >= least, bitorder="little").tobytes() for held in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
+
+    marked = docs.mapInArrow(count, "part int, places binary, counts binary").repartition("part").mapInArrow(mark, "part int, bits binary")
     bits = np.zeros((1 << SLOTS - PART_SLOTS, 1 << PART_SLOTS - 3), np.uint8)
     for row in marked.collect():
         bits[row.part] = np.frombuffer(row.bits, np.uint8)

@@ -67,6 +67,20 @@ def test_a_full_bit_map_leaves_all_phrases():
     assert {tuple(shard.words[i].decode() for i in own): n for *own, n in zip(*found.words, found.counts.tolist())} == want
 
 
+@pytest.mark.parametrize("least", [3, 200, 1000])
+def test_frequent_slots_are_those_of_all_shards_together(spark, least):
+    draw = random.Random(least)
+    texts = [" ".join(f"w{int(draw.expovariate(0.02))}" for _ in range(400)) for _ in range(60)]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").repartition(3)
+    found = phrases.frequent_hashes(docs, None, least, 900)
+    slots = Counter()
+    for word, n in Counter(" ".join(texts).split()).items():
+        slots[phrases.word_hash("en", word.encode()) >> 64 - phrases.SLOTS] += n
+    want = {slot for slot, n in slots.items() if n >= least}
+    assert set(np.flatnonzero(np.unpackbits(found.bits, bitorder="little")).tolist()) == want
+    assert bool(want) == (least < 1000)
+
+
 def test_intervals_agree_in_both_directions():
     text = np.random.default_rng(1).integers(0, 5, 400)
     index = phrases.WordIndex(text)
