@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,43 +47,98 @@ TOXIC = 0.3
 PLAIN = bytes(b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
-def offensive_words(rows: DataFrame, limit: int) -> tuple[dict[bytes, float], float]:
-    """Words that mark toxic rows of ``text`` and ``toxic`` with their log odds, and the share of toxic rows.
+def toxic_words(rows: DataFrame) -> DataFrame:
+    """Each ``word`` of toxic rows of ``text`` with ``toxic``, the number of texts with it, stored; and for a null word that of all texts.
 
-    What counts is the number of toxic texts with the word, or that of distinct
-    words some way before it if there are fewer: neither many copies of one text
-    nor a long text with many repeats make a word offensive.
+    If a word follows fewer distinct words, some way before it, than it has texts,
+    their number counts: neither many copies of one text nor a long text with many
+    repeats make a word offensive.
     """
 
     def contexts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic: Counter[tuple[bytes, bytes]] = Counter()
-        clean: Counter[bytes] = Counter()
+        found: Counter[tuple[bytes | None, bytes]] = Counter()
         for part in batches.pieces(parts, "text"):
-            for text, label in zip(batches.raw_texts(part.column("text")), part.column("toxic").to_pylist()):
+            for text in batches.raw_texts(part.column("text")):
                 words = text.translate(PLAIN).split()
-                if label:
-                    toxic.update({word: (word, words[(i - BEYOND_PHRASE) % len(words)]) for i, word in enumerate(words)}.values())
-                else:
-                    clean.update(set(words))
-        words, before = zip(*toxic) if toxic else ((), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([*words, *clean], pa.binary()), pa.array([*before, *[None] * len(clean)], pa.binary()),
-             pa.array([*toxic.values(), *clean.values()], pa.int64())], ["word", "before", "texts"])
-
-    n_toxic, n_clean = rows.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    if not n_toxic or not n_clean:
+                found.update({word: (word, words[(i - BEYOND_PHRASE) % len(words)]) for i, word in enumerate(words)}.values())
+                found[None, b""] += 1
+        words, before = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(before, pa.binary()), pa.array(found.values(), pa.int64())],
+                                         ["word", "before", "texts"])
+
+    texts = F.sum("texts")
+    toxic = F.when(F.col("word").isNull(), texts).otherwise(F.least(F.count_distinct("before"), texts))
+    return documents.stored(rows.mapInArrow(contexts, "word binary, before binary, texts long").groupBy("word").agg(toxic.alias("toxic"))
+                            .where(F.col("word").isNull() | (F.col("toxic") >= LEAST_TEXTS)), "toxic-words")
+
+
+def texts_with(words: list[bytes], texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """How many of the ``texts`` with these ``keys`` have each ``word``, as ``clean``; and for a null word the number of all of them.
+
+    Only the numbers of a text's known words move to meet its key.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+    kind = np.min_scalar_type(len(words))
+
+    def known(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {word: i for i, word in enumerate(shared.value)}
+        for part in batches.pieces(parts, "text"):
+            found = (numbers.keys() & text.translate(PLAIN).split() for text in batches.raw_texts(part.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), pa.array([np.array(sorted(map(numbers.get, own)), kind).tobytes() for own in found], pa.binary())], ["key", "found"])
+
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, counts = 0, np.zeros(len(shared.value), np.int64)
+        for part in parts:
+            n += part.num_rows
+            counts += np.bincount(np.frombuffer(b"".join(part.column("found").to_pylist()), kind), minlength=len(counts))
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array([None, *(shared.value[i] for i in held)], pa.binary()), pa.array([n, *counts[held]], pa.int64())],
+                                         ["word", "clean"])
+
+    numbered = texts.mapInArrow(known, StructType([texts.schema["key"], *StructType.fromDDL("found binary").fields]))
+    return numbered.join(keys, "key").select("found").mapInArrow(add_up, "word binary, clean long").groupBy("word").agg(F.sum("clean").alias("clean"))
+
+
+def offensive_words(texts: DataFrame, labelled: DataFrame, limit: int) -> tuple[dict[bytes, float], float]:
+    """Words that mark toxic texts with their log odds, and the share of toxic texts among the labelled ones.
+
+    Toxic texts are few, so they move to meet their labels. The words found there
+    are then counted in the others, in blocks of about ``limit`` words.
+    """
+
+    def with_label(toxic: bool) -> tuple[DataFrame, DataFrame]:
+        keys = labelled.where(F.col("toxic") == toxic).select("key")
+        return split_by_slot(texts, F.xxhash64("key"), keys, F.xxhash64("key"))[0], keys
+
+    likely, keys = with_label(True)
+    found = toxic_words(likely.join(keys, "key").select("text"))
+    total, words = found.where(F.col("word").isNull()), found.where(F.col("word").isNotNull())
+    n_toxic = total.agg(F.sum("toxic")).first()[0]
+    if not n_toxic:
         return {}, 0.0
-    counted = (rows.mapInArrow(contexts, "word binary, before binary, texts long").groupBy("word")
-               .agg(F.least(F.count_distinct("before"), F.sum(F.when(F.col("before").isNotNull(), F.col("texts")))).alias("toxic"),
-                    F.coalesce(F.sum(F.when(F.col("before").isNull(), F.col("texts"))), F.lit(0)).alias("clean"))
-               .where(F.col("toxic") >= LEAST_TEXTS))
+    blocks = -(-words.count() // limit) or 1
+    block = F.pmod(F.xxhash64("word"), F.lit(blocks))
+    chosen, n_clean = [], 0
+    for i in range(blocks):
+        own = words.where(block == i)
+        clean = documents.stored(texts_with([bytes(row.word) for row in own.select("word").collect()], *with_label(False)), "clean-words")
+        n_clean = clean.where(F.col("word").isNull()).agg(F.sum("clean")).first()[0]
+        if not n_clean:
+            return {}, 0.0
+        chosen.append(significant(own.join(clean, "word", "left").select("word", "toxic", F.coalesce("clean", F.lit(0)).alias("clean")), n_toxic, n_clean))
+    best = reduce(DataFrame.unionAll, chosen).orderBy(F.desc("ratio"), "word").limit(limit)
+    return {bytes(row.word): row.odds for row in best.collect()}, n_toxic / (n_toxic + n_clean)
+
+
+def significant(counted: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """The words far more frequent in toxic texts than chance has it, with their log ``odds`` and likelihood ``ratio``."""
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     share = n_toxic / (n_toxic + n_clean)
     both = F.col("toxic") + F.col("clean")
     ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / (both * share))
                  + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (both * (1 - share)))).otherwise(0))
-    chosen = counted.withColumns({"odds": odds, "ratio": ratio}).where((F.col("odds") > np.log(20)) & (F.col("ratio") >= SIGNIFICANT))
-    return {bytes(row.word): row.odds for row in chosen.orderBy(F.desc("ratio"), "word").limit(limit).collect()}, share
+    return counted.withColumns({"odds": odds, "ratio": ratio}).where((F.col("odds") > np.log(20)) & (F.col("ratio") >= SIGNIFICANT))
 
 
 @dataclass(frozen=True)
@@ -168,8 +224,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", label: str =
     """Learn words from all labelled documents, and the field from at most ``sample`` of them; rows without a label or text are left out."""
     labelled = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), (F.col(label) == 1).alias("toxic"))
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    likely, _ = split_by_slot(texts, F.xxhash64("key"), labelled, F.xxhash64("key"))
-    words, share = offensive_words(likely.join(labelled, "key").select("text", "toxic"), WORDS)
+    words, share = offensive_words(texts, labelled, WORDS)
     rows = texts.join(F.broadcast(sampling.bounded(labelled, "key", sample)), "key").select("key", "text", "toxic")
     numbers = {word: i + 1 for i, word in enumerate(words)}
 
