@@ -5,6 +5,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from arenalytics.operators import activity as A
 from arenalytics.operators import catalog as C
@@ -80,6 +81,23 @@ def test_csv_missing_tokens(spark, scratch):
     assert tuple(rows[1]) == ("-", " spaced ", 'say "hi"\nthere', None, "中国", None, 1, 2)
 
 
+@pytest.mark.parametrize("cell,shared", [('"a, ""b"""', True), ('6" disk', True), ('"a\nb"', False), ('"a\rb"', False), ("a\rb", False)])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_tasks_share_a_csv_file_without_line_breaks_in_cells(spark, scratch, cell, shared, end):
+    with open(f"{scratch}/t.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(end.join(["id,name", *(f"{i},{cell}" for i in range(4000)), ""]))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8k")
+    try:
+        got = read_csv_table(spark, f"{scratch}/t.csv", "id int, name string").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(size, before)
+    name = cell[1:-1].replace('""', '"') if cell[0] == '"' else cell
+    assert sorted((r.id, r.name) for r in got) == [(i, name) for i in range(4000)]
+    assert (len({r.task for r in got}) > 1) == shared
+
+
 def test_csv_types_keep_every_value(spark, scratch):
     # Made-up ids and codes that look like numbers but would not survive as such.
     with open(f"{scratch}/t.csv", "w", encoding="utf-8") as f:
