@@ -1,64 +1,77 @@
-"""The newest submissions of each user as keyed state."""
+"""The newest submissions of each user as keyed state.
+
+Users are dealt to a fixed number of groups, and all users of a group are
+updated at once. One call for each user would take most of the time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-#: Stands for a missing time, which is older than any other.
-NO_TIME = np.iinfo(np.int64).min
+#: Groups of users. A checkpoint is bound to this number.
+GROUPS = 1 << 11
 
+#: Stands for a missing number. As a time, it is older than any other.
+MISSING = np.iinfo(np.int64).min
 
-class NewestSubmissions(StatefulProcessor):
-    """Holds the newest ``limit`` submissions of a user, newest first, and gives the whole list whenever rows arrive.
 
-    Of copies of one submission the first-landed stays. Those without a time
+def newest(rows: pa.Table | pa.RecordBatch, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the newest ``limit`` submissions of every user are, newest first, and the place of each from 1.
+
+    Of copies of one submission the first-landed counts. Those without a time
     come last; equal times go to the larger id.
     """
+    users = pa.chunked_array([rows.column("username")]) if isinstance(rows, pa.RecordBatch) else rows.column("username")
+    users = users.combine_chunks().dictionary_encode("encode").indices.to_numpy(zero_copy_only=False)
+    landed, seconds, ids = (rows.column(name).to_numpy() for name in ("landed", "sec", "submission_id"))
+    changes = lambda values: np.append(True, values[1:] != values[:-1])[:len(values)]
+    order = np.lexsort((landed, ids, users))
+    order = order[changes(users[order]) | changes(ids[order])]
+    order = order[np.lexsort((ids[order], seconds[order], users[order]))[::-1]]
+    at = np.arange(len(order))
+    places = at - np.maximum.accumulate(np.where(changes(users[order]), at, 0)) + 1
+    return order[places <= limit], places[places <= limit]
 
-    ROW = "submission_id bigint, title_slug string, status_display string, lang string, landed bigint, sec bigint"
-    FIELDS = tuple(column.split()[0] for column in ROW.split(", "))
 
-    def __init__(self, limit: int):
-        self.limit = limit
+def newest_in_batches(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep, of each Arrow batch, every user's newest ``limit`` submissions in it."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.newest = handle.getListState("newest", self.ROW)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pa.array(np.sort(newest(batch, limit)[0])))
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        stored = [tuple(row) for row in self.newest.get()] if self.newest.exists() else []
-        newest = self.merge(stored, (tuple(row[name] for name in self.FIELDS) for row in rows))
-        self.newest.put(newest)
-        for rank, values in enumerate(newest, 1):
-            yield Row(username=key[0], recent_rank=rank, **dict(zip(self.FIELDS, values)))
+    return keep
 
-    def merge(self, stored: list[tuple], arrived: Iterable[tuple]) -> list[tuple]:
-        landed = self.FIELDS.index("landed")
-        by_id = {row[0]: row for row in stored}
-        for row in arrived:
-            known = by_id.get(row[0])
-            if known is None or row[landed] < known[landed]:
-                by_id[row[0]] = row
-        return sorted(by_id.values(), key=lambda row: (row[-1] is not None, row[-1], row[0]), reverse=True)[:self.limit]
 
+class NewestSubmissions(StatefulProcessor):
+    """Holds the newest ``limit`` submissions of each user of a group, and gives a user's whole list whenever rows of that
+    user arrive."""
 
-def newest_in_batches(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Keep, of each Arrow batch, the rows of every user's newest ``limit`` submissions in it, copies included."""
+    SCHEMA = pa.schema([("username", pa.string()), ("submission_id", pa.int64()), ("title_slug", pa.string()), ("status_display", pa.string()),
+                        ("lang", pa.string()), ("landed", pa.int64()), ("sec", pa.int64())])
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            users = batch.column("username").dictionary_encode("encode").indices.to_numpy(zero_copy_only=False)
-            seconds, ids = (pc.fill_null(batch.column(name), NO_TIME).to_numpy() for name in ("sec", "submission_id"))
-            order = np.lexsort((ids, seconds, users))[::-1]
-            new_user = np.diff(users[order], prepend=-1) != 0
-            new_one = new_user | (np.diff(ids[order], prepend=0) != 0) | (np.diff(seconds[order], prepend=0) != 0)
-            place = np.cumsum(new_one)
-            first = np.maximum.accumulate(np.where(new_user, place, 0))
-            yield batch.take(pa.array(np.sort(order[place - first < limit])))
+    def __init__(self, limit: int):
+        self.limit = limit
 
-    return keep
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.lists = handle.getValueState("lists", "rows binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pa.concat_tables(pa.Table.from_pandas(part, self.SCHEMA, preserve_index=False) for part in rows)
+        stored = self.lists.get()
+        known = pa.ipc.open_stream(stored[0]).read_all() if stored else self.SCHEMA.empty_table()
+        together = pa.concat_tables([known, arrived])
+        kept, places = newest(together, self.limit)
+        lists = together.take(pa.array(kept))
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, self.SCHEMA) as writer:
+            writer.write_table(lists)
+        self.lists.update((sink.getvalue().to_pybytes(),))
+        touched = pc.is_in(lists.column("username"), arrived.column("username"))
+        yield lists.append_column("recent_rank", pa.array(places, pa.int32())).filter(touched).to_pandas()

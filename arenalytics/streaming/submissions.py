@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from arenalytics.functions.time import epoch_day, epoch_seconds
-from arenalytics.streaming.recent import NewestSubmissions, newest_in_batches
+from arenalytics.streaming.recent import GROUPS, MISSING, NewestSubmissions, newest_in_batches
 from arenalytics.streaming.schemas import SUBMISSIONS
 from arenalytics.streaming.sinks import UpsertLog, rocksdb_state, run_available
 
@@ -93,14 +94,17 @@ def run_recent_submissions(spark: SparkSession, landing_dir: str, out_dir: str,
     among a user's newest, so that an account with very many submissions
     doesn't gather in one task.
     """
+    number = lambda column, name: F.coalesce(column, F.lit(MISSING)).alias(name)
     s = read_submissions(spark, landing_dir, files_per_batch).select(
-        "username", "submission_id", "title_slug", "status_display", "lang", F.unix_micros("landed_at").alias("landed"),
-        epoch_seconds("submitted_epoch").alias("sec"))
+        "username", number(F.col("submission_id"), "submission_id"), "title_slug", "status_display", "lang",
+        number(F.unix_micros("landed_at"), "landed"), number(epoch_seconds("submitted_epoch"), "sec"))
     likely = s.mapInArrow(newest_in_batches(limit), s.schema)
-    newest = likely.groupBy("username").transformWithState(
-        NewestSubmissions(limit), f"username string, recent_rank int, {NewestSubmissions.ROW}", "Update", "None")
+    groups = likely.withColumn("user_group", F.pmod(F.xxhash64("username"), F.lit(GROUPS))).groupBy("user_group")
+    newest = groups.transformWithStateInPandas(
+        NewestSubmissions(limit), T.StructType([*s.schema, T.StructField("recent_rank", T.IntegerType())]), "Update", "None")
     log = UpsertLog(out_dir, ["username"])
     with rocksdb_state(spark):
         run_available(newest.writeStream.outputMode("update").foreachBatch(_upsert(log)), checkpoint_dir, "recent_submissions")
     return log.table(spark, newest.schema).select(
-        "username", "recent_rank", "submission_id", "title_slug", "status_display", "lang", F.timestamp_seconds("sec").alias("submitted_at"))
+        "username", "recent_rank", F.nullif("submission_id", F.lit(MISSING)).alias("submission_id"), "title_slug", "status_display", "lang",
+        F.timestamp_seconds(F.nullif("sec", F.lit(MISSING))).alias("submitted_at"))

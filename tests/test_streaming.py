@@ -160,3 +160,31 @@ def test_an_epoch_in_microseconds_counts_as_no_time(spark, scratch):
     for recent in (A.recent_submissions(events), SS.run_recent_submissions(spark, landing, f"{scratch}/c", f"{scratch}/d")):
         assert [(r.submission_id, r.submitted_at is None) for r in recent.orderBy("recent_rank").collect()] == [(0, False), (2, True), (1, True)]
     assert A.year_calendar(events, 2023).count() == 1
+
+
+def test_one_call_updates_all_users_of_a_group():
+    import pandas as pd
+    from arenalytics.streaming.recent import MISSING, NewestSubmissions
+
+    class Lists:
+        value = None
+
+        def getValueState(self, *_):
+            return self
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    job = NewestSubmissions(2)
+    job.init(Lists())
+    # Made-up submissions: id, user, landed, time.
+    rows = lambda *found: pd.DataFrame([(user, i, "two-sum", "Accepted", None, landed, sec) for i, user, landed, sec in found], columns=job.SCHEMA.names)
+    update = lambda *parts: sorted((r.username, r.recent_rank, r.submission_id, r.sec) for part in job.handleInputRows((7,), iter(parts), None)
+                                   for r in part.itertuples())
+    assert update(rows((1, "ann", 5, 10), (2, "bob", 5, MISSING)), rows((3, "ann", 6, 10), (1, "ann", 4, 11))) == [
+        ("ann", 1, 1, 11), ("ann", 2, 3, 10), ("bob", 1, 2, MISSING)]
+    assert update(rows((4, "bob", 7, 1), (2, "bob", 8, 9))) == [("bob", 1, 4, 1), ("bob", 2, 2, MISSING)]
+    assert update(rows((5, "ann", 9, 12))) == [("ann", 1, 5, 12), ("ann", 2, 1, 11)]
