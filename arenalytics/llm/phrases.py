@@ -8,16 +8,19 @@ of equal phrases are then summed across shards.
 
 No part of a frequent phrase is rarer than the phrase. So the hashes of words
 are counted first, then those of pairs of frequent words, and only runs of
-frequent pairs are indexed. Hashes are counted by their first bits, in a fixed
-number of slots, and the shards know the frequent slots from a bit map. When
-many hashes share a slot, more is indexed than needs to be, never less.
+frequent pairs are indexed. Last come the hashes of longer phrases in these
+runs, so that a shard gives only phrases that are frequent in all shards
+together. Hashes are counted by their first bits, in a fixed number of slots,
+and the shards know the frequent slots from a bit map. When many hashes share a
+slot, more is counted than needs to be, never less.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +44,11 @@ LISTED, HIGHEST = 2000, 1_000_000
 #: Words of a shard; a single longer text makes a shard of its own.
 SHARD = 1 << 20
 
-#: Slots of the bit map of frequent phrases, and those of one part of it (as powers of two).
-SLOTS, PART_SLOTS = 27, 16
+#: Slots of the bit maps of frequent words and pairs, of that of longer phrases, and of one part of a map (as powers of two).
+SLOTS, LONGER_SLOTS, PART_SLOTS = 27, 29, 16
+
+#: Tasks that add up the parts of a map; each holds its share of them, with one small number a slot.
+MARKERS = 64
 
 #: Lower case for A-Z, a space for a tab, and a byte that no text has for each sign that ends a piece.
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -60,13 +66,20 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class BitMap:
-    """Which hashes are frequent, by their first bits."""
+    """Which hashes are frequent, by their first bits. As few are, it is sent compressed."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
+        self.unused = np.uint64(64 - (8 * len(bits)).bit_length() + 1)
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits, 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.__init__(np.frombuffer(zlib.decompress(state), np.uint8))
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        found = hashes >> np.uint64(64 - SLOTS)
+        found = hashes >> self.unused
         return (self.bits[found >> np.uint64(3)] >> (found & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -143,6 +156,21 @@ class Shard:
         at = np.flatnonzero(known[:-1] & known[1:])
         return at, pair_hash(self.hashes[self.text[at]], self.hashes[self.text[at + 1]])
 
+    def longer(self, words: BitMap, pairs: BitMap, longest: int) -> np.ndarray:
+        """The hash of every phrase of 3 to ``longest`` words whose pairs are all frequent."""
+        at, hashes = self.pairs(words)
+        frequent = pairs.holds(hashes)
+        at, hashes = at[frequent], hashes[frequent]
+        goes_on = np.zeros(len(self.text), bool)
+        goes_on[at] = True
+        found = [hashes[:0]]
+        for length in range(2, longest):
+            kept = goes_on[at + length - 1]
+            at = at[kept]
+            hashes = pair_hash(hashes[kept], self.hashes[self.text[at + length]])
+            found.append(hashes)
+        return np.concatenate(found)
+
     def runs(self, words: BitMap, pairs: BitMap) -> np.ndarray:
         """The text without what is in no frequent pair, and with zero wherever a pair isn't frequent."""
         at, hashes = self.pairs(words)
@@ -183,30 +211,33 @@ def shards(rows: Iterator[pa.RecordBatch], words: int) -> Iterator[Shard]:
         yield replace(shard, text=np.concatenate(parts))
 
 
-def packed(hashes: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
-    """The counts by slot, one row for each part of the bit map. A count of ``least`` stands for all higher ones."""
-    order = np.argsort(hashes)
-    slots = hashes[order] >> np.uint64(64 - SLOTS)
-    first = np.flatnonzero(np.diff(slots, prepend=np.uint64(1 << SLOTS)))
-    slots, sums = slots[first], np.minimum(np.add.reduceat(counts[order], first) if len(first) else counts, least)
-    parts = slots >> np.uint64(PART_SLOTS)
-    starts = np.flatnonzero(np.diff(parts, prepend=np.uint64(1 << SLOTS)))
-    places = np.split((slots & np.uint64((1 << PART_SLOTS) - 1)).astype(np.uint16), starts[1:])
+def packed(hashes: np.ndarray, slots: int, least: int) -> pa.RecordBatch:
+    """How many hashes are in each slot, one row for each part of the bit map. ``least`` stands for all higher numbers."""
+    found = np.sort((hashes >> np.uint64(64 - slots)).astype(np.uint32))
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+    slots, sums = found[first], np.minimum(np.diff(np.append(first, len(found))), least)
+    parts = slots >> PART_SLOTS
+    starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[:len(parts)])
+    places = np.split(slots.astype(np.uint16), starts[1:])
     sums = np.split(sums.astype(np.min_scalar_type(least)), starts[1:])
     rows = range(len(starts))
     return pa.RecordBatch.from_arrays([pa.array(parts[starts].astype(np.int32)), pa.array([places[i].tobytes() for i in rows], pa.binary()),
                                        pa.array([sums[i].tobytes() for i in rows], pa.binary())], ["part", "places", "counts"])
 
 
-def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_words: int) -> BitMap:
-    """The hashes of words, or of pairs of frequent ``words``, that occur ``least`` times in all of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_words: int, pairs: BitMap | None = None,
+                    longest: int = LONGEST) -> BitMap:
+    """The hashes of words, of pairs of frequent ``words``, or of longer phrases of frequent ``pairs``, that occur ``least``
+    times in all of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    slots = LONGER_SLOTS if pairs else SLOTS
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = shared.value
         for shard in shards(rows, shard_words):
-            found, counts = (np.unique(shard.pairs(shared.value)[1], return_counts=True) if shared.value
-                             else (shard.hashes[1:], np.bincount(shard.text, minlength=len(shard.words))[1:]))
-            yield packed(found, counts, least)
+            found = (shard.longer(words, pairs, longest) if pairs else shard.pairs(words)[1] if words
+                     else shard.hashes[shard.text[shard.text > 0]])
+            yield packed(found, slots, least)
 
     def mark(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the parts of the bit map that meet in this task; all of them together have one small number a slot."""
@@ -216,13 +247,13 @@ def frequent_hashes(docs: DataFrame, words: BitMap | None, least: int, shard_wor
                 held = sums.setdefault(part, np.zeros(1 << PART_SLOTS, np.min_scalar_type(2 * least)))
                 at = np.frombuffer(places, np.uint16)
                 held[at] = np.minimum(held[at] + np.frombuffer(counts, np.min_scalar_type(least)), least)
-        bits = [np.packbits(held >= least, bitorder="little").tobytes() for held in sums.values()]
+        bits = [zlib.compress(np.packbits(held >= least, bitorder="little"), 1) for held in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(bits, pa.binary())], ["part", "bits"])
 
-    marked = docs.mapInArrow(count, "part int, places binary, counts binary").repartition("part").mapInArrow(mark, "part int, bits binary")
-    bits = np.zeros((1 << SLOTS - PART_SLOTS, 1 << PART_SLOTS - 3), np.uint8)
+    marked = docs.mapInArrow(count, "part int, places binary, counts binary").repartition(MARKERS, "part").mapInArrow(mark, "part int, bits binary")
+    bits = np.zeros((1 << slots - PART_SLOTS, 1 << PART_SLOTS - 3), np.uint8)
     for row in marked.collect():
-        bits[row.part] = np.frombuffer(row.bits, np.uint8)
+        bits[row.part] = np.frombuffer(zlib.decompress(row.bits), np.uint8)
     return BitMap(bits.ravel())
 
 
@@ -232,10 +263,11 @@ def frequent_phrases(docs: DataFrame, *, longest: int = LONGEST, least: int = LE
     ``words`` and ``n``, stored in the work folder; and for each language one row with a null phrase and all its words."""
     source = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     words = frequent_hashes(source, None, least, shard_words)
-    shared = docs.sparkSession.sparkContext.broadcast((words, frequent_hashes(source, words, least, shard_words)))
+    pairs = frequent_hashes(source, words, least, shard_words)
+    shared = docs.sparkSession.sparkContext.broadcast((words, pairs, frequent_hashes(source, words, least, shard_words, pairs, longest)))
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = shared.value
+        words, pairs, phrases = shared.value
         for shard in shards(rows, shard_words):
             langs, names = pa.array(shard.langs, pa.string()), pa.array(shard.words, pa.binary()).cast(pa.string())
             counts = np.bincount(shard.text, minlength=len(shard.words))
@@ -248,6 +280,8 @@ def frequent_phrases(docs: DataFrame, *, longest: int = LONGEST, least: int = LE
             for length in range(1, longest + 1):
                 if length > 1:
                     longer = index.extend(longer, to_left=length % 2 == 1)
+                if length > 2:
+                    longer = longer.where(phrases.holds(reduce(pair_hash, (shard.hashes[own] for own in longer.words))))
                 columns, n = (longer.words, longer.counts) if length > 1 else ([known], counts[known])
                 phrase = pc.binary_join_element_wise(*(names.take(pa.array(own)) for own in columns), " ")
                 yield pa.RecordBatch.from_arrays([langs.take(pa.array(columns[0])), pa.array(n), phrase, pa.array(np.full(len(n), length, np.int32))],

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,20 @@ def test_frequent_slots_are_those_of_all_shards_together(spark, least):
     assert bool(want) == (least < 1000)
 
 
+def test_longer_phrases_are_counted_in_all_shards_together(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{int(draw.expovariate(0.3))}" for _ in range(100)) for _ in range(40)]
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").repartition(3)
+    full = phrases.BitMap(np.full(1 << phrases.SLOTS - 3, 255, np.uint8))
+    found = phrases.frequent_hashes(docs, full, 20, 500, full)
+    hashed = lambda words: reduce(phrases.pair_hash, (np.array([phrases.word_hash("en", word.encode())], np.uint64) for word in words))
+    split = [text.split() for text in texts]
+    counts = Counter(tuple(words[i:i + k]) for words in split for k in (3, 4) for i in range(len(words) - k + 1))
+    frequent = [words for words, n in counts.items() if n >= 20]
+    assert {len(words) for words in frequent} == {3, 4} and all(found.holds(hashed(words))[0] for words in frequent)
+    assert int(np.unpackbits(found.bits).sum()) == len(frequent)
+
+
 def test_intervals_agree_in_both_directions():
     text = np.random.default_rng(1).integers(0, 5, 400)
     index = phrases.WordIndex(text)
